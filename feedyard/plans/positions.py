@@ -261,3 +261,136 @@ def position_day_over_day_change(history: DataFrame) -> DataFrame:
               .otherwise("changed"))
     return both.select("feed", "business_date", "firm_identifier", "prev_qty", "current_qty",
                        change.alias("change"), status.alias("status"))
+
+
+# Reference SQL (DuckDB dialect) for the position analytics, over the delivered
+# position_lines table. It restates the latest-delivery choice and the parsing
+# rules independently of the DataFrame code above; tests compare the two.
+POSITION_HISTORY_SQL = r"""
+WITH _files AS (
+  SELECT feed, sender, business_date, version, file_name, delivered_at,
+         row_number() OVER (PARTITION BY feed, sender, business_date
+                            ORDER BY version DESC, delivered_at, file_name) AS rk
+  FROM (SELECT DISTINCT feed, sender, business_date, version, file_name, delivered_at
+        FROM position_lines)
+),
+_latest AS (
+  SELECT p.* FROM position_lines p
+  JOIN _files f ON p.file_name = f.file_name AND p.delivered_at = f.delivered_at AND f.rk = 1
+),
+_split AS (
+  SELECT line_id, feed, sender, business_date, string_split(line, ',') AS f FROM _latest
+),
+_typed AS (
+  SELECT line_id, feed, sender, business_date,
+    f[2] AS firm_identifier, f[3] AS book_name, f[15] AS isin, upper(trim(f[4])) AS currency,
+    CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END AS open_qty,
+    CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS current_qty,
+    CASE WHEN regexp_full_match(f[12], '[+-]?[0-9]+') THEN TRY_CAST(f[12] AS BIGINT) END AS face_qty,
+    CASE WHEN regexp_full_match(f[21], '[+-]?[0-9]+') THEN TRY_CAST(f[21] AS INTEGER) END AS buy_trades,
+    CASE WHEN regexp_full_match(f[22], '[+-]?[0-9]+') THEN TRY_CAST(f[22] AS INTEGER) END AS sell_trades,
+    CASE WHEN regexp_full_match(f[23], '[+-]?[0-9]+') THEN TRY_CAST(f[23] AS INTEGER) END AS total_trades,
+    CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(f[8] AS DOUBLE) END AS bid,
+    CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(f[9] AS DOUBLE) END AS ask,
+    CASE WHEN regexp_full_match(f[13], '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(f[13] AS DOUBLE) END AS unrealized,
+    CASE WHEN regexp_full_match(f[14], '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(f[14] AS DOUBLE) END AS realized,
+    COALESCE(
+      CASE WHEN regexp_full_match(f[26], '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(f[26], '%m/%d/%Y') AS DATE) END,
+      CASE WHEN regexp_full_match(f[26], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(f[26], '%Y-%m-%d') AS DATE) END
+    ) AS next_coupon_date,
+    COALESCE(
+      CASE WHEN regexp_full_match(f[29], '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(f[29], '%m/%d/%Y') AS DATE) END,
+      CASE WHEN regexp_full_match(f[29], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(f[29], '%Y-%m-%d') AS DATE) END
+    ) AS transaction_date
+  FROM _split
+  WHERE len(f) >= 29 AND lower(f[1]) <> 'security_identifier_flag'
+),
+history AS (
+  SELECT *, (bid + ask) / 2 AS mid, current_qty * ((bid + ask) / 2) AS market_value FROM _typed
+)
+"""
+
+BOOK_EXPOSURE_DAILY_SQL = POSITION_HISTORY_SQL + """
+SELECT business_date, book_name, count(*) AS positions, CAST(sum(current_qty) AS BIGINT) AS net_qty,
+       sum(market_value) AS market_value, sum(abs(market_value)) AS gross_value,
+       count(*) FILTER (WHERE market_value IS NULL) AS unpriced
+FROM history GROUP BY business_date, book_name
+"""
+
+CURRENCY_EXPOSURE_SQL = POSITION_HISTORY_SQL + """
+SELECT business_date, currency, count(*) AS positions, sum(market_value) AS market_value,
+       sum(abs(market_value)) AS gross_value
+FROM history GROUP BY business_date, currency
+"""
+
+BOOK_PNL_DAILY_SQL = POSITION_HISTORY_SQL + """
+SELECT business_date, book_name, sum(realized) AS realized, sum(unrealized) AS unrealized,
+       CASE WHEN sum(realized) IS NULL AND sum(unrealized) IS NULL THEN NULL
+            ELSE coalesce(sum(realized), 0) + coalesce(sum(unrealized), 0) END AS total,
+       count(*) AS positions
+FROM history GROUP BY business_date, book_name
+"""
+
+BOOK_TRADE_ACTIVITY_SQL = POSITION_HISTORY_SQL + """
+SELECT business_date, book_name, CAST(sum(buy_trades) AS BIGINT) AS buys,
+       CAST(sum(sell_trades) AS BIGINT) AS sells, CAST(sum(total_trades) AS BIGINT) AS trades,
+       count(*) FILTER (WHERE total_trades > 0) AS traded_positions, count(*) AS positions
+FROM history GROUP BY business_date, book_name
+"""
+
+INTRADAY_POSITION_CHANGE_SQL = POSITION_HISTORY_SQL + """
+SELECT business_date, book_name, count(*) AS positions, CAST(sum(open_qty) AS BIGINT) AS open_total,
+       CAST(sum(current_qty) AS BIGINT) AS current_total,
+       CAST(sum(current_qty) - sum(open_qty) AS BIGINT) AS change,
+       count(*) FILTER (WHERE current_qty <> open_qty) AS moved
+FROM history WHERE open_qty IS NOT NULL AND current_qty IS NOT NULL
+GROUP BY business_date, book_name
+"""
+
+TRADE_COUNT_BREAKS_SQL = POSITION_HISTORY_SQL + """
+SELECT line_id, feed, business_date, firm_identifier, buy_trades, sell_trades, total_trades,
+       total_trades - buy_trades - sell_trades AS difference
+FROM history
+WHERE buy_trades IS NOT NULL AND sell_trades IS NOT NULL AND total_trades IS NOT NULL
+  AND buy_trades + sell_trades <> total_trades
+"""
+
+STALE_POSITION_DATES_SQL = POSITION_HISTORY_SQL + """
+SELECT line_id, feed, business_date, book_name, transaction_date,
+       CAST(business_date - transaction_date AS INTEGER) AS days_stale
+FROM history WHERE transaction_date IS NOT NULL AND transaction_date < business_date
+"""
+
+BID_ASK_SPREAD_BY_SECURITY_SQL = POSITION_HISTORY_SQL + """
+SELECT business_date, isin, count(*) AS quotes, avg(ask - bid) AS avg_spread,
+       max(ask - bid) AS max_spread, avg(mid) AS avg_mid
+FROM history WHERE bid IS NOT NULL AND ask IS NOT NULL GROUP BY business_date, isin
+"""
+
+COUPON_CALENDAR_SQL = POSITION_HISTORY_SQL + """
+SELECT line_id, business_date, book_name, isin, next_coupon_date,
+       CAST(next_coupon_date - business_date AS INTEGER) AS days_to_coupon, face_qty
+FROM history
+WHERE next_coupon_date IS NOT NULL AND next_coupon_date >= business_date
+  AND next_coupon_date - business_date <= 30
+"""
+
+TOP_BOOKS_BY_EXPOSURE_SQL = POSITION_HISTORY_SQL + """
+, books AS (
+  SELECT business_date, book_name, sum(abs(market_value)) AS gross_value
+  FROM history GROUP BY business_date, book_name
+)
+SELECT business_date, CAST(rank AS INTEGER) AS rank, book_name, gross_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY business_date ORDER BY gross_value DESC, book_name) AS rank
+  FROM books WHERE gross_value IS NOT NULL) WHERE rank <= 10
+"""
+
+BOOK_CONCENTRATION_HHI_SQL = POSITION_HISTORY_SQL + """
+, v AS (
+  SELECT business_date, book_name, isin, abs(sum(market_value)) AS v
+  FROM history WHERE market_value IS NOT NULL GROUP BY business_date, book_name, isin
+)
+SELECT business_date, book_name, count(*) AS securities,
+       CASE WHEN sum(v) = 0 THEN NULL ELSE sum(v * v) / (sum(v) * sum(v)) END AS hhi
+FROM v GROUP BY business_date, book_name
+"""

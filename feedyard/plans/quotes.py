@@ -180,3 +180,51 @@ def approx_price_quantiles(history: DataFrame, accuracy: int = 10000) -> DataFra
 
 def report_folder(root: str, name: str) -> str:
     return join_path(root, "reports", name) + "/run="
+
+
+# Reference SQL (DuckDB dialect) over quote_lines; tests compare it with the
+# DataFrame plans above.
+TICKER_AVERAGE_SQL = r"""
+SELECT f[1] AS Ticker, avg(CAST(trim(f[10]) AS DOUBLE)) AS avg_price
+FROM (SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM quote_lines)
+GROUP BY f[1]
+"""
+
+QUOTE_HISTORY_SQL = r"""
+WITH _q AS (
+  SELECT min(line_id) AS line_id, line FROM quote_lines GROUP BY file_name, delivered_at, line
+),
+_s AS (
+  SELECT line_id, CASE WHEN regexp_replace(line, ',+$', '') = '' AND line <> '' THEN []
+                       ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+  FROM _q
+),
+_t AS (
+  SELECT line_id, upper(trim(f[1])) AS ticker,
+    COALESCE(
+      CASE WHEN regexp_full_match(f[2], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(f[2], '%Y-%m-%d') AS DATE) END,
+      CASE WHEN regexp_full_match(f[2], '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(f[2], '%m/%d/%Y') AS DATE) END
+    ) AS quote_date,
+    CASE WHEN regexp_full_match(trim(f[10]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(f[10]) AS DOUBLE) END AS price
+  FROM _s WHERE len(f) >= 10
+),
+quote_history AS (
+  SELECT * FROM _t WHERE quote_date IS NOT NULL AND price IS NOT NULL
+)
+"""
+
+QUOTE_HISTORY_ROWS_SQL = QUOTE_HISTORY_SQL + "SELECT line_id, ticker, quote_date, price FROM quote_history"
+
+TICKER_DAILY_STATS_SQL = QUOTE_HISTORY_SQL + """
+SELECT ticker, quote_date, count(*) AS quotes, min(price) AS low, max(price) AS high,
+       avg(price) AS daily_price
+FROM quote_history GROUP BY ticker, quote_date
+"""
+
+TICKER_MOVING_AVERAGE_SQL = QUOTE_HISTORY_SQL + """
+, d AS (SELECT ticker, quote_date, avg(price) AS p FROM quote_history GROUP BY ticker, quote_date)
+SELECT ticker, quote_date,
+       CAST(count(*) OVER w AS INTEGER) AS window_days, avg(p) OVER w AS ma20
+FROM d WINDOW w AS (PARTITION BY ticker ORDER BY quote_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""

@@ -484,3 +484,11 @@ def duplicate_client_names(clients: DataFrame) -> DataFrame:
     sizes = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("group_size")) \
         .where(F.col("group_size") > 1)
     return keyed.join(sizes, "name_key").select("client_id", "name_key", "group_size")
+
+
+# Reference SQL (DuckDB dialect) for the country table.
+LOAD_COUNTRIES_SQL = r"""
+SELECT f[1] AS country_id, f[2] AS country_name, f[3] AS isd_code, f[4] AS currency_name,
+       f[5] AS currency_symbol
+FROM (SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM country_lines)
+"""
