@@ -119,18 +119,29 @@ def land_lines(spark: SparkSession, lines: DataFrame, layout: FeedLayout, root:
 
 def land_feed_days(spark: SparkSession, lines: DataFrame, layout: FeedLayout, root: str,
                    days: list[_dt.date] | None = None, raise_on_failure: bool = True) -> LandingResult:
-    """Land the latest deliveries of ``layout`` for ``days`` (default: every day present)."""
-    chosen = feed_lines(lines, layout)
+    """Land the latest deliveries of ``layout`` for ``days`` (default: every day present).
+
+    The day filter is applied before the delivery choice, so only those days'
+    files are considered and the scan reads only their row groups.
+    """
     if days is not None:
-        chosen = chosen.where(F.col("business_date").isin(list(days)))
-    return land_lines(spark, chosen, layout, root, raise_on_failure)
+        lines = lines.where(F.col("business_date").isin(list(days)))
+    return land_lines(spark, feed_lines(lines, layout), layout, root, raise_on_failure)
 
 
 def land_day(spark: SparkSession, lines: DataFrame, layout: FeedLayout, root: str,
-             run_date: RunDate | str) -> LandingResult:
-    """Land one run date; an empty delivery empties that day's partition."""
+             run_date: RunDate | str, chosen: bool = False) -> LandingResult:
+    """Land one run date; an empty delivery empties that day's partition.
+
+    With ``chosen`` the lines are already that day's latest deliveries.
+    """
     rd = RunDate.parse(run_date)
-    result = land_feed_days(spark, lines, layout, root, [rd.day])
+    if chosen:
+        if layout.feed_code is not None:
+            lines = lines.where(F.col("feed") == F.lit(layout.feed_code))
+        result = land_lines(spark, lines, layout, root)
+    else:
+        result = land_feed_days(spark, lines, layout, root, [rd.day])
     if result.input_lines == 0:
         clear_day_partition(spark, landing_path(root, layout), landing_schema(layout),
                             rd.year, rd.month, rd.dom)
@@ -222,6 +233,13 @@ def day_text_lines(lines: DataFrame, layout: FeedLayout, run_date: RunDate | str
     return latest_lines(day)
 
 
+def latest_day_lines(tables: dict[str, DataFrame], run_date: RunDate | str) -> dict[str, DataFrame]:
+    """Each table's latest deliveries of one business date, chosen once per table."""
+    rd = RunDate.parse(run_date)
+    return {name: latest_lines(df.where(F.col("business_date") == F.lit(rd.day)))
+            for name, df in tables.items()}
+
+
 def read_snapshot(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     return spark.read.parquet(snapshot_path(root, dataset))
 
@@ -284,17 +302,18 @@ def daily_load(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     run_id = new_run_id()
     counts: list[tuple[str, int]] = []
     log: list[tuple] = []
+    day_lines = latest_day_lines(tables, rd)
     for i, (dataset, kind, layout) in enumerate(DAILY_STEPS):
         if stop_after is not None and i >= stop_after:
             break
-        lines = tables[TABLE_OF_FEED[layout.name]]
+        lines = day_lines[TABLE_OF_FEED[layout.name]]
         if kind == "land":
-            res = land_day(spark, lines, layout, root, rd)
+            res = land_day(spark, lines, layout, root, rd, chosen=True)
             counts.append((dataset, res.input_lines))
             log.append((run_id, dataset, rd.day, res.input_lines, res.input_lines))
         elif kind == "text":
             order = ("date", "month", "year") if layout is SECURITIES else ("year", "month", "date")
-            res = standardize_text_day(spark, day_text_lines(lines, layout, rd), layout, root, rd, order)
+            res = standardize_text_day(spark, lines, layout, root, rd, order)
             counts.append((dataset, res.rows))
             log.append((run_id, dataset, rd.day, res.input_lines, res.rows))
         else:
