@@ -470,3 +470,20 @@ def query_quotes_sql(spark, tables_dir, sql: str = DEFAULT_QUOTES_SQL):
 
 def single_ticker_drawdown(spark, tables_dir):
     return T.single_ticker_drawdown(load_ticker_quotes(spark, tables_dir))
+
+
+# --- models ----------------------------------------------------------------------------
+
+def ticker_price_forecast(spark, tables_dir, horizon: int = 5):
+    from feedyard.plans import models as M
+    return M.ticker_price_forecast(_daily(spark, tables_dir), horizon)
+
+
+def position_anomaly_scores(spark, tables_dir):
+    from feedyard.plans import models as M
+    return M.position_anomaly_scores(_history(spark, tables_dir))
+
+
+def ticker_return_clusters(spark, tables_dir, k: int = 4):
+    from feedyard.plans import models as M
+    return M.ticker_return_clusters(Q.ticker_daily_returns(_daily(spark, tables_dir)), k)
