@@ -28,4 +28,24 @@ def oracle_queries() -> dict[str, str]:
         "ticker_moving_average": quotes.TICKER_MOVING_AVERAGE_SQL,
         "count_data_rows": deliveries.COUNT_DATA_ROWS_SQL,
         "load_countries": reference.LOAD_COUNTRIES_SQL,
+        "top_securities_by_holding": positions.TOP_SECURITIES_BY_HOLDING_SQL,
+        "position_day_over_day_change": positions.POSITION_DAY_OVER_DAY_CHANGE_SQL,
+        "orphan_books": reference.ORPHAN_BOOKS_SQL,
+        "client_country_check": reference.CLIENT_COUNTRY_CHECK_SQL,
+        "book_master_upsert": reference.BOOK_MASTER_UPSERT_SQL,
+        "rating_distribution": reference.RATING_DISTRIBUTION_SQL,
+        "security_additions_removals": reference.SECURITY_ADDITIONS_REMOVALS_SQL,
+        "client_master_scd2": reference.CLIENT_MASTER_SCD2_SQL,
+        "client_exposure": reference.CLIENT_EXPOSURE_SQL,
+        "country_risk_exposure": reference.COUNTRY_RISK_EXPOSURE_SQL,
+        "unmatched_position_securities": reference.UNMATCHED_POSITION_SECURITIES_SQL,
+        "client_domicile_exposure": reference.CLIENT_DOMICILE_EXPOSURE_SQL,
+        "latest_deliveries": deliveries.LATEST_DELIVERIES_SQL,
+        "late_deliveries": deliveries.LATE_DELIVERIES_SQL,
+        "dedupe_position_lines": deliveries.DEDUPE_POSITION_LINES_SQL,
+        "validate_position_lines": deliveries.VALIDATE_POSITION_LINES_SQL,
+        "ticker_daily_returns": quotes.TICKER_DAILY_RETURNS_SQL,
+        "ticker_volatility": quotes.TICKER_VOLATILITY_SQL,
+        "monthly_ticker_summary": quotes.MONTHLY_TICKER_SUMMARY_SQL,
+        "quote_gaps": quotes.QUOTE_GAPS_SQL,
     }

@@ -32,6 +32,7 @@ def position_history(position_lines: DataFrame) -> DataFrame:
     f = split_keep_empty("line")
     df = lines.select("line_id", "feed", "sender", "business_date", "line", f.alias("_f"))
     df = df.where((F.size("_f") >= POSITION_WIDTH) & ~header_like(F.col("_f")[0], "security_identifier_flag"))
+
     def g(i: int) -> Column:
         return F.col("_f")[i]
 
@@ -254,7 +255,10 @@ def position_day_over_day_change(history: DataFrame) -> DataFrame:
         .select("feed", F.col("_next").alias("business_date"), "firm_identifier",
                 F.col("qty").alias("prev_qty"), F.lit(True).alias("_before"))
     both = cur.drop("prev_date").join(prev, ["feed", "business_date", "firm_identifier"], "full")
-    change = F.coalesce("current_qty", F.lit(0)) - F.coalesce("prev_qty", F.lit(0))
+    # An absent side counts as 0; a present side whose quantity is unreadable stays null.
+    now_qty = F.when(F.col("_now").isNull(), F.lit(0)).otherwise(F.col("current_qty"))
+    before_qty = F.when(F.col("_before").isNull(), F.lit(0)).otherwise(F.col("prev_qty"))
+    change = now_qty - before_qty
     status = (F.when(F.col("_before").isNull(), "new")
               .when(F.col("_now").isNull(), "closed")
               .when(F.col("current_qty").eqNullSafe(F.col("prev_qty")), "unchanged")
@@ -394,3 +398,44 @@ SELECT business_date, book_name, count(*) AS securities,
        CASE WHEN sum(v) = 0 THEN NULL ELSE sum(v * v) / (sum(v) * sum(v)) END AS hhi
 FROM v GROUP BY business_date, book_name
 """
+
+TOP_SECURITIES_BY_HOLDING_SQL = POSITION_HISTORY_SQL + """
+, hold AS (
+  SELECT business_date, isin, sum(abs(current_qty)) AS holding, count(DISTINCT book_name) AS books
+  FROM history WHERE current_qty IS NOT NULL GROUP BY business_date, isin
+)
+SELECT business_date, CAST(rank AS INTEGER) AS rank, isin, CAST(holding AS BIGINT) AS holding, books FROM (
+  SELECT *, row_number() OVER (PARTITION BY business_date ORDER BY holding DESC, isin) AS rank FROM hold
+) WHERE rank <= 10
+"""
+
+POSITION_DAY_OVER_DAY_CHANGE_SQL = POSITION_HISTORY_SQL + """
+, dedup AS (
+  SELECT DISTINCT ON (feed, sender, business_date, line_text) *
+  FROM (SELECT h.*, p.line AS line_text FROM history h JOIN position_lines p USING (line_id))
+),
+qty AS (
+  SELECT feed, business_date, firm_identifier, CAST(sum(current_qty) AS BIGINT) AS qty
+  FROM dedup GROUP BY feed, business_date, firm_identifier
+),
+days AS (
+  SELECT feed, business_date, lag(business_date) OVER (PARTITION BY feed ORDER BY business_date) AS prev_date
+  FROM (SELECT DISTINCT feed, business_date FROM history)
+),
+cur AS (
+  SELECT q.feed, q.business_date, q.firm_identifier, q.qty FROM qty q
+  JOIN days d ON q.feed = d.feed AND q.business_date = d.business_date WHERE d.prev_date IS NOT NULL
+),
+prev AS (
+  SELECT d.feed, d.business_date, q.firm_identifier, q.qty FROM qty q
+  JOIN days d ON q.feed = d.feed AND q.business_date = d.prev_date
+)
+SELECT coalesce(c.feed, p.feed) AS feed, coalesce(c.business_date, p.business_date) AS business_date,
+       coalesce(c.firm_identifier, p.firm_identifier) AS firm_identifier,
+       p.qty AS prev_qty, c.qty AS current_qty,
+       CASE WHEN c.feed IS NULL THEN 0 ELSE c.qty END - CASE WHEN p.feed IS NULL THEN 0 ELSE p.qty END AS change,
+       CASE WHEN p.feed IS NULL THEN 'new' WHEN c.feed IS NULL THEN 'closed'
+            WHEN c.qty IS NOT DISTINCT FROM p.qty THEN 'unchanged' ELSE 'changed' END AS status
+FROM cur c FULL OUTER JOIN prev p
+  ON c.feed = p.feed AND c.business_date = p.business_date AND c.firm_identifier = p.firm_identifier
+"""

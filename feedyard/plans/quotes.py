@@ -228,3 +228,44 @@ SELECT ticker, quote_date,
        CAST(count(*) OVER w AS INTEGER) AS window_days, avg(p) OVER w AS ma20
 FROM d WINDOW w AS (PARTITION BY ticker ORDER BY quote_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 """
+
+TICKER_DAILY_RETURNS_SQL = QUOTE_HISTORY_SQL + """
+, d AS (SELECT ticker, quote_date, avg(price) AS p FROM quote_history GROUP BY ticker, quote_date),
+r AS (
+  SELECT ticker, quote_date, lag(quote_date) OVER w AS prev_date,
+         CASE WHEN lag(p) OVER w = 0 THEN NULL ELSE p / lag(p) OVER w - 1 END AS ret
+  FROM d WINDOW w AS (PARTITION BY ticker ORDER BY quote_date)
+)
+SELECT * FROM r WHERE prev_date IS NOT NULL
+"""
+
+TICKER_VOLATILITY_SQL = TICKER_DAILY_RETURNS_SQL.replace(
+    "SELECT * FROM r WHERE prev_date IS NOT NULL", """
+SELECT ticker, count(*) AS n, avg(ret) AS mean_ret, stddev_samp(ret) AS vol,
+       stddev_samp(ret) * sqrt(252) AS vol_annual
+FROM r WHERE prev_date IS NOT NULL AND ret IS NOT NULL GROUP BY ticker
+""")
+
+MONTHLY_TICKER_SUMMARY_SQL = QUOTE_HISTORY_SQL + """
+, d AS (
+  SELECT ticker, quote_date, min(price) AS low, max(price) AS high, avg(price) AS p
+  FROM quote_history GROUP BY ticker, quote_date
+)
+SELECT ticker, strftime(quote_date, '%Y-%m') AS month, arg_min(p, quote_date) AS first_price,
+       arg_max(p, quote_date) AS last_price, max(high) AS high, min(low) AS low, avg(p) AS avg_price,
+       CAST(count(*) AS INTEGER) AS trading_days
+FROM d GROUP BY ticker, strftime(quote_date, '%Y-%m')
+"""
+
+QUOTE_GAPS_SQL = QUOTE_HISTORY_SQL + """
+, d AS (SELECT DISTINCT ticker, quote_date FROM quote_history),
+span AS (SELECT ticker, min(quote_date) AS lo, max(quote_date) AS hi FROM d GROUP BY ticker),
+cal AS (
+  SELECT ticker, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP) + INTERVAL 1 DAY,
+                                             CAST(hi AS TIMESTAMP) - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS missing_date
+  FROM span WHERE hi - lo > 1
+)
+SELECT ticker, missing_date FROM cal
+WHERE isodow(missing_date) <= 5
+  AND NOT EXISTS (SELECT 1 FROM d WHERE d.ticker = cal.ticker AND d.quote_date = cal.missing_date)
+"""

@@ -492,3 +492,205 @@ SELECT f[1] AS country_id, f[2] AS country_name, f[3] AS isd_code, f[4] AS curre
        f[5] AS currency_symbol
 FROM (SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM country_lines)
 """
+
+# The standardized rows of every business date, per reference feed, as DuckDB
+# CTEs over the delivered tables: latest delivery per sender and day, split on
+# every comma, header rule applied.
+REFERENCE_ROWS_SQL = r"""
+WITH _bf AS (
+  SELECT file_name, delivered_at, row_number() OVER (PARTITION BY sender, business_date
+         ORDER BY version DESC, delivered_at, file_name) AS rk
+  FROM (SELECT DISTINCT sender, business_date, version, file_name, delivered_at FROM book_lines)
+),
+books AS (
+  SELECT business_date, f[1] AS book_id, f[2] AS book_name, f[3] AS client_id FROM (
+    SELECT l.business_date, string_split(l.line, ',') AS f FROM book_lines l
+    JOIN _bf ON l.file_name = _bf.file_name AND l.delivered_at = _bf.delivered_at AND _bf.rk = 1)
+  WHERE NOT starts_with(f[1], 'book_id')
+),
+_sf AS (
+  SELECT file_name, delivered_at, row_number() OVER (PARTITION BY sender, business_date
+         ORDER BY version DESC, delivered_at, file_name) AS rk
+  FROM (SELECT DISTINCT sender, business_date, version, file_name, delivered_at FROM security_lines)
+),
+securities AS (
+  SELECT business_date, f[1] AS issue_name, f[2] AS sdr_id, f[5] AS issuer_name,
+         f[7] AS coupon_maturity_date, f[8] AS coupon_rate, f[9] AS isin, f[10] AS cusip, f[11] AS bloomberg,
+         f[12] AS fitch_it_rating, f[16] AS s_p_lt_rating, f[18] AS moodys_it_rating,
+         f[21] AS issuer_country_risk, f AS fields
+  FROM (
+    SELECT l.business_date, string_split(l.line, ',') AS f FROM security_lines l
+    JOIN _sf ON l.file_name = _sf.file_name AND l.delivered_at = _sf.delivered_at AND _sf.rk = 1)
+  WHERE NOT starts_with(f[1], 'issue_name')
+),
+_cf AS (
+  SELECT file_name, delivered_at, row_number() OVER (PARTITION BY sender, business_date
+         ORDER BY version DESC, delivered_at, file_name) AS rk
+  FROM (SELECT DISTINCT sender, business_date, version, file_name, delivered_at FROM client_lines)
+),
+clients AS (
+  SELECT business_date, f[1] AS client_id, f[2] AS display_name, f[3] AS parent_client_id,
+         f[4] AS parent_display_name, f[5] AS country_id FROM (
+    SELECT l.business_date, string_split(l.line, ',') AS f FROM client_lines l
+    JOIN _cf ON l.file_name = _cf.file_name AND l.delivered_at = _cf.delivered_at AND _cf.rk = 1)
+  WHERE f[1] <> 'client_id'
+),
+countries AS (
+  SELECT f[1] AS country_id, f[2] AS country_name
+  FROM (SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM country_lines)
+)
+"""
+
+ORPHAN_BOOKS_SQL = REFERENCE_ROWS_SQL + """
+SELECT DISTINCT b.business_date, b.book_id, b.book_name, b.client_id,
+       CASE WHEN b.client_id = '' THEN 'empty' ELSE 'unknown' END AS reason
+FROM books b
+WHERE b.client_id = '' OR NOT EXISTS (
+  SELECT 1 FROM clients c WHERE c.business_date = b.business_date AND c.client_id = b.client_id)
+"""
+
+CLIENT_COUNTRY_CHECK_SQL = REFERENCE_ROWS_SQL + """
+SELECT DISTINCT c.business_date, c.client_id, c.country_id,
+       CASE WHEN c.country_id = '' THEN 'empty' ELSE 'unknown' END AS reason
+FROM clients c
+WHERE c.country_id = '' OR c.country_id NOT IN (SELECT country_id FROM countries)
+"""
+
+BOOK_MASTER_UPSERT_SQL = REFERENCE_ROWS_SQL + """
+, day_rows AS (
+  SELECT business_date, book_id, book_name, client_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_date, book_id ORDER BY book_name, client_id) AS r
+    FROM books) WHERE r = 1
+)
+SELECT book_id, arg_max(book_name, business_date) AS book_name, arg_max(client_id, business_date) AS client_id,
+       min(business_date) AS first_seen, max(business_date) AS last_seen
+FROM day_rows GROUP BY book_id
+"""
+
+RATING_DISTRIBUTION_SQL = REFERENCE_ROWS_SQL + """
+, day_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_date, sdr_id ORDER BY fields) AS r
+    FROM securities WHERE NOT starts_with(lower(issue_name), 'issue_name')) WHERE r = 1
+)
+SELECT business_date, agency, rating, count(*) AS securities FROM (
+  SELECT business_date, 's_p' AS agency, s_p_lt_rating AS rating FROM day_rows
+  UNION ALL SELECT business_date, 'moodys', moodys_it_rating FROM day_rows
+  UNION ALL SELECT business_date, 'fitch', fitch_it_rating FROM day_rows)
+GROUP BY business_date, agency, rating
+"""
+
+SECURITY_ADDITIONS_REMOVALS_SQL = REFERENCE_ROWS_SQL + """
+, ids AS (
+  SELECT DISTINCT business_date, sdr_id FROM securities WHERE NOT starts_with(lower(issue_name), 'issue_name')
+),
+days AS (
+  SELECT business_date, lag(business_date) OVER (ORDER BY business_date) AS prev_date
+  FROM (SELECT DISTINCT business_date FROM securities)
+)
+SELECT d.business_date, i.sdr_id, 'added' AS change FROM days d JOIN ids i ON i.business_date = d.business_date
+WHERE d.prev_date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ids p WHERE p.business_date = d.prev_date AND p.sdr_id = i.sdr_id)
+UNION ALL
+SELECT d.business_date, p.sdr_id, 'removed' FROM days d JOIN ids p ON p.business_date = d.prev_date
+WHERE NOT EXISTS (SELECT 1 FROM ids i WHERE i.business_date = d.business_date AND i.sdr_id = p.sdr_id)
+"""
+
+CLIENT_MASTER_SCD2_SQL = REFERENCE_ROWS_SQL + """
+, days AS (
+  SELECT business_date, row_number() OVER (ORDER BY business_date) AS idx,
+         lead(business_date) OVER (ORDER BY business_date) AS next_day
+  FROM (SELECT DISTINCT business_date FROM clients)
+),
+day_rows AS (
+  SELECT * FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY c.business_date, c.client_id
+           ORDER BY display_name, parent_client_id, parent_display_name, country_id) AS r
+    FROM clients c WHERE lower(c.client_id) <> 'client_id') WHERE r = 1
+),
+marked AS (
+  SELECT d.*, days.idx, days.next_day,
+    CASE WHEN lag(days.idx) OVER w IS NULL OR lag(days.idx) OVER w <> days.idx - 1
+           OR lag(display_name) OVER w IS DISTINCT FROM display_name
+           OR lag(parent_client_id) OVER w IS DISTINCT FROM parent_client_id
+           OR lag(parent_display_name) OVER w IS DISTINCT FROM parent_display_name
+           OR lag(country_id) OVER w IS DISTINCT FROM country_id THEN 1 ELSE 0 END AS start
+  FROM day_rows d JOIN days USING (business_date)
+  WINDOW w AS (PARTITION BY client_id ORDER BY days.idx)
+),
+runs AS (
+  SELECT *, sum(start) OVER (PARTITION BY client_id ORDER BY idx ROWS UNBOUNDED PRECEDING) AS run FROM marked
+)
+SELECT client_id, any_value(display_name) AS display_name, any_value(parent_client_id) AS parent_client_id,
+       any_value(parent_display_name) AS parent_display_name, any_value(country_id) AS country_id,
+       min(business_date) AS valid_from, arg_max_null(next_day, idx) AS valid_to,
+       arg_max_null(next_day, idx) IS NULL AS is_current
+FROM runs GROUP BY client_id, run
+"""
+
+
+
+def _with_history(sql_ctes: str) -> str:
+    from feedyard.plans.positions import POSITION_HISTORY_SQL
+    return POSITION_HISTORY_SQL + "," + sql_ctes.strip()[len("WITH"):]
+
+
+# Position history and the reference rows in one WITH clause.
+POSITIONS_WITH_REFERENCE_SQL = _with_history(REFERENCE_ROWS_SQL)
+
+CLIENT_EXPOSURE_SQL = POSITIONS_WITH_REFERENCE_SQL + """
+, book_client AS (
+  SELECT business_date, book_name, min(client_id) AS client_id FROM books WHERE client_id <> ''
+  GROUP BY business_date, book_name
+)
+SELECT h.business_date, bc.client_id, count(*) AS positions, sum(h.market_value) AS market_value,
+       sum(abs(h.market_value)) AS gross_value
+FROM history h LEFT JOIN book_client bc ON h.business_date = bc.business_date AND h.book_name = bc.book_name
+GROUP BY h.business_date, bc.client_id
+"""
+
+COUNTRY_RISK_EXPOSURE_SQL = POSITIONS_WITH_REFERENCE_SQL + """
+, risk AS (
+  SELECT business_date, isin, issuer_country_risk FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_date, isin ORDER BY sdr_id, issuer_country_risk) AS r
+    FROM securities) WHERE r = 1
+),
+names AS (SELECT country_id, min(country_name) AS country_name FROM countries GROUP BY country_id)
+SELECT h.business_date, n.country_name, count(*) AS positions, sum(h.market_value) AS market_value,
+       sum(abs(h.market_value)) AS gross_value
+FROM history h
+LEFT JOIN risk r ON h.business_date = r.business_date AND h.isin = r.isin
+LEFT JOIN names n ON n.country_id = r.issuer_country_risk
+GROUP BY h.business_date, n.country_name
+"""
+
+UNMATCHED_POSITION_SECURITIES_SQL = POSITIONS_WITH_REFERENCE_SQL + """
+SELECT h.business_date, h.isin, count(*) AS positions, count(DISTINCT h.book_name) AS books
+FROM history h
+WHERE NOT EXISTS (SELECT 1 FROM securities s WHERE s.business_date = h.business_date AND s.isin = h.isin)
+GROUP BY h.business_date, h.isin
+"""
+
+CLIENT_DOMICILE_EXPOSURE_SQL = POSITIONS_WITH_REFERENCE_SQL + """
+, book_client AS (
+  SELECT business_date, book_name, min(client_id) AS client_id FROM books WHERE client_id <> ''
+  GROUP BY business_date, book_name
+),
+exposure AS (
+  SELECT h.business_date, bc.client_id, count(*) AS positions, sum(h.market_value) AS market_value,
+         sum(abs(h.market_value)) AS gross_value
+  FROM history h LEFT JOIN book_client bc ON h.business_date = bc.business_date AND h.book_name = bc.book_name
+  GROUP BY h.business_date, bc.client_id
+),
+client_country AS (
+  SELECT business_date, client_id, min(country_id) AS country_id FROM clients GROUP BY business_date, client_id
+),
+names AS (SELECT country_id, min(country_name) AS country_name FROM countries GROUP BY country_id)
+SELECT e.business_date, n.country_name, count(DISTINCT e.client_id) AS clients,
+       CAST(sum(e.positions) AS BIGINT) AS positions, sum(e.market_value) AS market_value,
+       sum(e.gross_value) AS gross_value
+FROM exposure e
+LEFT JOIN client_country cc ON cc.business_date = e.business_date AND cc.client_id = e.client_id
+LEFT JOIN names n ON n.country_id = cc.country_id
+GROUP BY e.business_date, n.country_name
+"""
