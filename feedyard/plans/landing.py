@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -34,6 +34,7 @@ from feedyard.operators.records import (FIELDS, bind_schema, drop_header_equal,
                                         split_lines, stamp_business_date, stamp_run_date)
 from feedyard.session import join_path, new_run_id
 from feedyard.sinks.writes import clear_day_partition, write_day_partitions, write_snapshot
+from feedyard.operators.joins import bounded_broadcast
 from feedyard.sources.deliveries import latest_lines
 
 
@@ -367,31 +368,43 @@ def layout_of(name: str) -> FeedLayout:
 
 
 def reland_in_arrival_order(spark: SparkSession, position_lines: DataFrame, root: str) -> DataFrame:
-    """Process position deliveries in arrival order, re-landing each affected day.
+    """Process position deliveries in arrival order, re-landing a day whenever its files change.
 
-    Deliveries are taken in waves, one per arrival date. After each wave every
-    (feed, business date) that received a file is landed again from, per
-    sender, the newest file seen so far; an identical resend re-lands the same
-    rows, so it changes nothing. Returns per feed and business date the
+    A delivered file changes its (feed, sender, day) when it carries a higher
+    version than every earlier arrival of that group; an identical resend or a
+    late older version changes nothing. Each change re-lands its day from, per
+    sender, the newest file seen up to that moment.
+
+    Days are independent partitions, so only the order within a day matters:
+    the k-th re-landing of every day is written in one job ("generation" k),
+    generations in ascending order. Returns per feed and business date the
     highest version landed and the landed rows.
     """
-    from feedyard.sources.deliveries import delivery_manifest, latest_files
+    from feedyard.sources.deliveries import delivery_manifest
     group = ["feed", "sender", "business_date"]
-    waves = sorted(r[0] for r in position_lines.select(F.to_date("delivered_at").alias("d"))
-                   .distinct().collect())  # arrival dates: bounded by the calendar
-    for wave in waves:
-        cutoff = F.lit(wave + _dt.timedelta(days=1)).cast("timestamp")
-        arrived = position_lines.where(F.col("delivered_at") < cutoff)
-        in_wave = position_lines.where((F.col("delivered_at") >= F.lit(wave).cast("timestamp"))
-                                       & (F.col("delivered_at") < cutoff))
-        touched = in_wave.select("feed", "business_date").distinct()
+    files = delivery_manifest(position_lines, group)
+    w_prior = Window.partitionBy(*group).orderBy("delivered_at", "file_name") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    events = files.withColumn("_prior", F.max("version").over(w_prior)) \
+        .where(F.col("_prior").isNull() | (F.col("version") > F.col("_prior"))) \
+        .select(*group, "version", "file_name", "delivered_at")
+    # Moments at which a day changes, numbered per day: the generations.
+    moments = events.select("feed", "business_date", F.col("delivered_at").alias("_t")).distinct() \
+        .withColumn("gen", F.dense_rank().over(Window.partitionBy("feed", "business_date").orderBy("_t")))
+    state = events.join(moments, ["feed", "business_date"]).where(F.col("delivered_at") <= F.col("_t"))
+    w_last = Window.partitionBy("feed", "business_date", "gen", "sender").orderBy(F.col("delivered_at").desc())
+    plan = state.withColumn("_r", F.row_number().over(w_last)).where("_r = 1") \
+        .select("feed", "business_date", "gen", "sender", "version", "file_name", "delivered_at").checkpoint()
+    generations = [r[0] for r in plan.select("gen").distinct().orderBy("gen").collect()]
+    for gen in generations:
+        chosen = plan.where(F.col("gen") == gen)
         for layout in (POSITIONS_A, POSITIONS_B):
-            days = touched.where(F.col("feed") == layout.feed_code)
-            lines = arrived.where(F.col("feed") == layout.feed_code).join(
-                F.broadcast(days.select("business_date")), "business_date", "left_semi")  # days: calendar-bounded
-            land_lines(spark, latest_lines(lines), layout, root)
-    chosen = latest_files(delivery_manifest(position_lines, group), group)
-    versions = chosen.groupBy("feed", "business_date").agg(F.max("version").alias("version"))
+            keys = chosen.where(F.col("feed") == layout.feed_code).select("file_name", "delivered_at")
+            lines = position_lines.join(bounded_broadcast(keys), ["file_name", "delivered_at"], "left_semi")
+            land_lines(spark, lines, layout, root)
+    last_gen = plan.groupBy("feed", "business_date").agg(F.max("gen").alias("gen"))
+    versions = plan.join(last_gen, ["feed", "business_date", "gen"]) \
+        .groupBy("feed", "business_date").agg(F.max("version").alias("version"))
     landed = []
     for layout in (POSITIONS_A, POSITIONS_B):
         landed.append(read_landing(spark, root, layout).groupBy(*RUN_DATE_COLUMNS)
