@@ -157,9 +157,11 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_position_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify every latest-delivery position line; write ok and quarantined lines in one pass."""
     lines = _table(spark, tables_dir, "position_lines")
-    D.route_position_lines(lines, join_path(new_run_dir(spark, "validate"), "routed_lines"))
-    return D.validate_position_lines(lines)
+    path = join_path(new_run_dir(spark, "validate"), "routed_lines")
+    D.route_position_lines(lines, path)
+    return D.read_routed_lines(spark, path).select("line_id", "feed", "business_date", "status")
 
 
 def dedupe_position_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ under their own names. The statements live next to the plans they restate.
 
 from __future__ import annotations
 
-from feedyard.plans import deliveries, positions, quotes, reference
+from feedyard.plans import deliveries, landing, positions, quotes, reference
 
 
 def oracle_queries() -> dict[str, str]:
@@ -48,4 +48,16 @@ def oracle_queries() -> dict[str, str]:
         "ticker_volatility": quotes.TICKER_VOLATILITY_SQL,
         "monthly_ticker_summary": quotes.MONTHLY_TICKER_SUMMARY_SQL,
         "quote_gaps": quotes.QUOTE_GAPS_SQL,
+        "land_positions_a": landing.LAND_POSITIONS_A_SQL,
+        "land_positions_b": landing.LAND_POSITIONS_B_SQL,
+        "land_clients": landing.LAND_CLIENTS_SQL,
+        "standardize_positions_a": landing.STANDARDIZE_POSITIONS_A_SQL,
+        "standardize_positions_b": landing.STANDARDIZE_POSITIONS_B_SQL,
+        "standardize_clients": landing.STANDARDIZE_CLIENTS_SQL,
+        "standardize_books": landing.STANDARDIZE_BOOKS_SQL,
+        "standardize_securities": landing.STANDARDIZE_SECURITIES_SQL,
+        "unify_position_feeds": landing.UNIFY_POSITION_FEEDS_SQL,
+        "integer_mean_position": landing.INTEGER_MEAN_POSITION_SQL,
+        "position_key_concat": landing.POSITION_KEY_CONCAT_SQL,
+        "backfill_daily_load": landing.BACKFILL_DAILY_LOAD_SQL,
     }

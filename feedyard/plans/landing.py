@@ -447,3 +447,103 @@ def landing_reconciliation(spark: SparkSession, tables: dict[str, DataFrame], ro
     balanced = (F.col("landed_rows") == F.col("input_lines")) & \
         (F.col("standardized_rows") == F.col("landed_rows") - F.col("header_rows"))
     return out.withColumn("balanced", balanced)
+
+
+# Reference SQL (DuckDB dialect) for what the loads produce, over the delivered
+# tables: the latest delivery per feed, sender and day, split on every comma,
+# bound by position.
+def _bound(columns: list[str]) -> str:
+    return ", ".join(f"f[{i + 1}] AS {name}" for i, name in enumerate(columns))
+
+
+_LATEST_SQL = """
+WITH _files AS (
+  SELECT file_name, delivered_at, row_number() OVER (PARTITION BY {group}
+         ORDER BY version DESC, delivered_at, file_name) AS rk
+  FROM (SELECT DISTINCT {group}, version, file_name, delivered_at FROM {table})
+),
+latest AS (
+  SELECT t.*, string_split(t.line, ',') AS f FROM {table} t
+  JOIN _files x ON t.file_name = x.file_name AND t.delivered_at = x.delivered_at AND x.rk = 1
+)
+"""
+_DAY_PARTS = ("strftime(business_date, '%Y') AS year, strftime(business_date, '%m') AS month, "
+              "strftime(business_date, '%d') AS date")
+
+LAND_POSITIONS_A_SQL = (_LATEST_SQL.format(group="feed, sender, business_date", table="position_lines")
+                        + f"SELECT {_bound(POSITIONS_A.columns)}, {_DAY_PARTS} FROM latest WHERE feed = 'A'")
+LAND_POSITIONS_B_SQL = (_LATEST_SQL.format(group="feed, sender, business_date", table="position_lines")
+                        + f"SELECT {_bound(POSITIONS_B.columns)}, {_DAY_PARTS} FROM latest WHERE feed = 'B'")
+LAND_CLIENTS_SQL = (_LATEST_SQL.format(group="sender, business_date", table="client_lines")
+                    + f"SELECT {_bound(CLIENTS.columns)}, {_DAY_PARTS} FROM latest")
+
+_LAST_DAY = "business_date = (SELECT max(business_date) FROM {table})"
+
+STANDARDIZE_POSITIONS_A_SQL = (
+    _LATEST_SQL.format(group="feed, sender, business_date", table="position_lines")
+    + f"SELECT {_bound(POSITIONS_A.columns)} FROM latest WHERE feed = 'A' "
+    + "AND f[1] <> 'security_identifier_flag' AND " + _LAST_DAY.format(table="position_lines"))
+STANDARDIZE_POSITIONS_B_SQL = (
+    _LATEST_SQL.format(group="feed, sender, business_date", table="position_lines")
+    + f"SELECT {_bound(POSITIONS_B.columns)} FROM latest WHERE feed = 'B' "
+    + "AND f[1] <> 'security_identifier_flag' AND " + _LAST_DAY.format(table="position_lines"))
+STANDARDIZE_CLIENTS_SQL = (
+    _LATEST_SQL.format(group="sender, business_date", table="client_lines")
+    + f"SELECT {_bound(CLIENTS.columns)} FROM latest WHERE f[1] <> 'client_id' AND "
+    + _LAST_DAY.format(table="client_lines"))
+STANDARDIZE_BOOKS_SQL = (
+    _LATEST_SQL.format(group="sender, business_date", table="book_lines")
+    + f"SELECT {_bound(BOOKS.columns)}, {_DAY_PARTS} FROM latest "
+    + "WHERE NOT starts_with(f[1], 'book_id') AND " + _LAST_DAY.format(table="book_lines"))
+STANDARDIZE_SECURITIES_SQL = (
+    _LATEST_SQL.format(group="sender, business_date", table="security_lines")
+    + f"SELECT {_bound(SECURITIES.columns)}, strftime(business_date, '%d') AS date, "
+    + "strftime(business_date, '%m') AS month, strftime(business_date, '%Y') AS year FROM latest "
+    + "WHERE NOT starts_with(f[1], 'issue_name') AND " + _LAST_DAY.format(table="security_lines"))
+
+UNIFY_POSITION_FEEDS_SQL = (
+    _LATEST_SQL.format(group="feed, sender, business_date", table="position_lines")
+    + f"SELECT feed, business_date, {_bound(POSITIONS_A.columns)} FROM latest "
+    + "WHERE f[1] <> 'security_identifier_flag' AND " + _LAST_DAY.format(table="position_lines"))
+
+INTEGER_MEAN_POSITION_SQL = (
+    _LATEST_SQL.format(group="feed, sender, business_date", table="position_lines")
+    + """, v AS (
+  SELECT f[3] AS book_name, CAST(f[7] AS BIGINT) AS q FROM latest
+  WHERE feed = 'A' AND f[1] <> 'security_identifier_flag' AND regexp_full_match(f[7], '[+-]?[0-9]+')
+    AND """ + _LAST_DAY.format(table="position_lines") + """
+)
+SELECT book_name, CAST(sum(q) AS BIGINT) AS total, count(*) AS n,
+       CAST(trunc(sum(q) / count(*)) AS BIGINT) AS mean
+FROM v GROUP BY book_name
+""")
+
+POSITION_KEY_CONCAT_SQL = (
+    _LATEST_SQL.format(group="feed, sender, business_date", table="position_lines")
+    + "SELECT f[2] AS firm_identifier, f[3] AS book_name, f[15] AS isin, f[3] || f[15] AS position_key "
+    + "FROM latest WHERE feed = 'A' AND f[1] <> 'security_identifier_flag' AND "
+    + _LAST_DAY.format(table="position_lines"))
+
+BACKFILL_DAILY_LOAD_SQL = """
+WITH _pf AS (
+  SELECT file_name, delivered_at, row_number() OVER (PARTITION BY feed, sender, business_date
+         ORDER BY version DESC, delivered_at, file_name) AS rk
+  FROM (SELECT DISTINCT feed, sender, business_date, version, file_name, delivered_at FROM position_lines)
+),
+_cf AS (
+  SELECT file_name, delivered_at, row_number() OVER (PARTITION BY sender, business_date
+         ORDER BY version DESC, delivered_at, file_name) AS rk
+  FROM (SELECT DISTINCT sender, business_date, version, file_name, delivered_at FROM client_lines)
+),
+rows AS (
+  SELECT CASE p.feed WHEN 'A' THEN 'landing_positions_a' ELSE 'landing_positions_b' END AS dataset,
+         p.business_date FROM position_lines p
+  JOIN _pf ON p.file_name = _pf.file_name AND p.delivered_at = _pf.delivered_at AND _pf.rk = 1
+  UNION ALL
+  SELECT 'landing_clients', c.business_date FROM client_lines c
+  JOIN _cf ON c.file_name = _cf.file_name AND c.delivered_at = _cf.delivered_at AND _cf.rk = 1
+)
+SELECT dataset, strftime(business_date, '%Y') AS year, strftime(business_date, '%m') AS month,
+       strftime(business_date, '%d') AS date, count(*) AS rows
+FROM rows GROUP BY ALL
+"""
