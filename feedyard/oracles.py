@@ -6,7 +6,7 @@ under their own names. The statements live next to the plans they restate.
 
 from __future__ import annotations
 
-from feedyard.plans import deliveries, landing, positions, quotes, reference
+from feedyard.plans import deliveries, landing, positions, quotes, reference, ticker_files
 
 
 def oracle_queries() -> dict[str, str]:
@@ -60,4 +60,12 @@ def oracle_queries() -> dict[str, str]:
         "integer_mean_position": landing.INTEGER_MEAN_POSITION_SQL,
         "position_key_concat": landing.POSITION_KEY_CONCAT_SQL,
         "backfill_daily_load": landing.BACKFILL_DAILY_LOAD_SQL,
+        "security_enrichment": reference.SECURITY_ENRICHMENT_ROWS_SQL,
+        "maturity_ladder": reference.MATURITY_LADDER_SQL,
+        "security_master_upsert": reference.SECURITY_MASTER_UPSERT_SQL,
+        "security_master_scd2": reference.SECURITY_MASTER_SCD2_ROWS_SQL,
+        "security_rating_changes": reference.SECURITY_RATING_CHANGES_SQL,
+        "client_hierarchy_closure": reference.CLIENT_HIERARCHY_CLOSURE_SQL,
+        "ticker_beta_to_index": quotes.TICKER_BETA_TO_INDEX_SQL,
+        "single_ticker_drawdown": ticker_files.SINGLE_TICKER_DRAWDOWN_SQL,
     }

@@ -269,3 +269,16 @@ SELECT ticker, missing_date FROM cal
 WHERE isodow(missing_date) <= 5
   AND NOT EXISTS (SELECT 1 FROM d WHERE d.ticker = cal.ticker AND d.quote_date = cal.missing_date)
 """
+
+TICKER_BETA_TO_INDEX_SQL = TICKER_DAILY_RETURNS_SQL.replace(
+    "SELECT * FROM r WHERE prev_date IS NOT NULL", """
+, rr AS (SELECT * FROM r WHERE prev_date IS NOT NULL AND ret IS NOT NULL),
+pairs AS (
+  SELECT t.ticker, t.ret AS x, i.ret AS m FROM rr t JOIN rr i ON i.quote_date = t.quote_date AND i.ticker = 'QZV'
+  WHERE t.ticker <> 'QZV'
+)
+SELECT ticker, count(*) AS n,
+       CASE WHEN var_samp(m) = 0 THEN NULL ELSE covar_samp(x, m) / var_samp(m) END AS beta,
+       CASE WHEN var_samp(m) = 0 OR var_samp(x) = 0 THEN NULL ELSE corr(x, m) END AS correl
+FROM pairs GROUP BY ticker HAVING count(*) >= 3
+""")

@@ -694,3 +694,143 @@ LEFT JOIN client_country cc ON cc.business_date = e.business_date AND cc.client_
 LEFT JOIN names n ON n.country_id = cc.country_id
 GROUP BY e.business_date, n.country_name
 """
+
+SECURITY_ENRICHMENT_SQL = POSITIONS_WITH_REFERENCE_SQL + """
+, hist AS (
+  SELECT h.*, p.f16 AS cusip, p.f17 AS bloomberg FROM history h
+  JOIN (SELECT line_id, string_split(line, ',')[16] AS f16, string_split(line, ',')[17] AS f17
+        FROM position_lines) p USING (line_id)
+),
+by_isin AS (SELECT * FROM (SELECT business_date, isin AS k, sdr_id, issuer_name, s_p_lt_rating, coupon_maturity_date,
+  row_number() OVER (PARTITION BY business_date, isin ORDER BY sdr_id, issuer_name, s_p_lt_rating, coupon_maturity_date) AS r
+  FROM securities WHERE isin <> '') WHERE r = 1),
+by_cusip AS (SELECT * FROM (SELECT business_date, cusip AS k, sdr_id, issuer_name, s_p_lt_rating, coupon_maturity_date,
+  row_number() OVER (PARTITION BY business_date, cusip ORDER BY sdr_id, issuer_name, s_p_lt_rating, coupon_maturity_date) AS r
+  FROM securities WHERE cusip <> '') WHERE r = 1),
+by_bbg AS (SELECT * FROM (SELECT business_date, bloomberg AS k, sdr_id, issuer_name, s_p_lt_rating, coupon_maturity_date,
+  row_number() OVER (PARTITION BY business_date, bloomberg ORDER BY sdr_id, issuer_name, s_p_lt_rating, coupon_maturity_date) AS r
+  FROM securities WHERE bloomberg <> '') WHERE r = 1),
+m AS (
+  SELECT h.line_id, h.business_date, h.book_name, h.face_qty,
+    CASE WHEN i.k IS NOT NULL THEN 'isin' WHEN c.k IS NOT NULL THEN 'cusip' WHEN b.k IS NOT NULL THEN 'bloomberg' END AS matched_by,
+    coalesce(i.sdr_id, c.sdr_id, b.sdr_id) AS sdr_id,
+    CASE WHEN i.k IS NOT NULL THEN i.issuer_name WHEN c.k IS NOT NULL THEN c.issuer_name ELSE b.issuer_name END AS issuer_name,
+    CASE WHEN i.k IS NOT NULL THEN i.s_p_lt_rating WHEN c.k IS NOT NULL THEN c.s_p_lt_rating ELSE b.s_p_lt_rating END AS s_p_lt_rating,
+    CASE WHEN i.k IS NOT NULL THEN i.coupon_maturity_date WHEN c.k IS NOT NULL THEN c.coupon_maturity_date
+         ELSE b.coupon_maturity_date END AS maturity_text
+  FROM hist h
+  LEFT JOIN by_isin i ON i.business_date = h.business_date AND i.k = h.isin
+  LEFT JOIN by_cusip c ON c.business_date = h.business_date AND c.k = h.cusip
+  LEFT JOIN by_bbg b ON b.business_date = h.business_date AND b.k = h.bloomberg
+),
+enriched AS (
+  SELECT *, CASE WHEN regexp_full_match(maturity_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                 THEN CAST(try_strptime(maturity_text, '%m/%d/%Y') AS DATE) END AS maturity_date
+  FROM m
+)
+"""
+
+SECURITY_ENRICHMENT_ROWS_SQL = SECURITY_ENRICHMENT_SQL + """
+SELECT line_id, matched_by, sdr_id, issuer_name, s_p_lt_rating, maturity_date FROM enriched
+"""
+
+MATURITY_LADDER_SQL = SECURITY_ENRICHMENT_SQL + """
+, y AS (
+  SELECT *, CASE WHEN maturity_date IS NULL THEN NULL
+                 WHEN business_date + to_years(CAST(year(maturity_date) - year(business_date) AS INTEGER)) > maturity_date
+                 THEN year(maturity_date) - year(business_date) - 1
+                 ELSE year(maturity_date) - year(business_date) END AS years
+  FROM enriched
+)
+SELECT business_date, book_name,
+  CASE WHEN maturity_date IS NULL THEN 'unknown' WHEN maturity_date < business_date THEN 'matured'
+       WHEN years < 1 THEN '0-1' WHEN years < 3 THEN '1-3' WHEN years < 5 THEN '3-5'
+       WHEN years < 10 THEN '5-10' ELSE '10+' END AS bucket,
+  count(*) AS positions, CAST(sum(face_qty) AS BIGINT) AS face
+FROM y GROUP BY ALL
+"""
+
+SECURITY_MASTER_UPSERT_SQL = REFERENCE_ROWS_SQL + """
+, day_rows AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY business_date, sdr_id ORDER BY fields) AS r
+                 FROM securities) WHERE r = 1
+)
+SELECT sdr_id, arg_max(isin, business_date) AS isin, arg_max(issuer_name, business_date) AS issuer_name,
+       arg_max(s_p_lt_rating, business_date) AS s_p_lt_rating,
+       arg_max(moodys_it_rating, business_date) AS moodys_it_rating,
+       arg_max(coupon_maturity_date, business_date) AS coupon_maturity_date,
+       min(business_date) AS first_seen, max(business_date) AS last_seen,
+       max(business_date) = (SELECT max(business_date) FROM securities) AS active
+FROM day_rows GROUP BY sdr_id
+"""
+
+SECURITY_MASTER_SCD2_SQL = REFERENCE_ROWS_SQL + """
+, days AS (
+  SELECT business_date, row_number() OVER (ORDER BY business_date) AS idx,
+         lead(business_date) OVER (ORDER BY business_date) AS next_day
+  FROM (SELECT DISTINCT business_date FROM securities)
+),
+day_rows AS (
+  SELECT * FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY s.business_date, s.sdr_id ORDER BY isin, issuer_name, coupon_rate,
+           coupon_maturity_date, s_p_lt_rating, moodys_it_rating, fitch_it_rating) AS r
+    FROM securities s WHERE NOT starts_with(lower(s.issue_name), 'issue_name')) WHERE r = 1
+),
+marked AS (
+  SELECT d.*, days.idx, days.next_day,
+    CASE WHEN lag(days.idx) OVER w IS NULL OR lag(days.idx) OVER w <> days.idx - 1
+           OR lag(isin) OVER w IS DISTINCT FROM isin OR lag(issuer_name) OVER w IS DISTINCT FROM issuer_name
+           OR lag(coupon_rate) OVER w IS DISTINCT FROM coupon_rate
+           OR lag(coupon_maturity_date) OVER w IS DISTINCT FROM coupon_maturity_date
+           OR lag(s_p_lt_rating) OVER w IS DISTINCT FROM s_p_lt_rating
+           OR lag(moodys_it_rating) OVER w IS DISTINCT FROM moodys_it_rating
+           OR lag(fitch_it_rating) OVER w IS DISTINCT FROM fitch_it_rating THEN 1 ELSE 0 END AS start
+  FROM day_rows d JOIN days USING (business_date)
+  WINDOW w AS (PARTITION BY sdr_id ORDER BY days.idx)
+),
+runs AS (SELECT *, sum(start) OVER (PARTITION BY sdr_id ORDER BY idx ROWS UNBOUNDED PRECEDING) AS run FROM marked),
+scd2 AS (
+  SELECT sdr_id, any_value(isin) AS isin, any_value(issuer_name) AS issuer_name, any_value(coupon_rate) AS coupon_rate,
+         any_value(coupon_maturity_date) AS coupon_maturity_date, any_value(s_p_lt_rating) AS s_p_lt_rating,
+         any_value(moodys_it_rating) AS moodys_it_rating, any_value(fitch_it_rating) AS fitch_it_rating,
+         min(business_date) AS valid_from, arg_max_null(next_day, idx) AS valid_to,
+         arg_max_null(next_day, idx) IS NULL AS is_current
+  FROM runs GROUP BY sdr_id, run
+)
+"""
+
+SECURITY_MASTER_SCD2_ROWS_SQL = SECURITY_MASTER_SCD2_SQL + "SELECT * FROM scd2"
+
+SECURITY_RATING_CHANGES_SQL = SECURITY_MASTER_SCD2_SQL + """
+SELECT cur.sdr_id, cur.valid_from AS business_date, prev.s_p_lt_rating AS old_s_p, cur.s_p_lt_rating AS new_s_p,
+       prev.moodys_it_rating AS old_moodys, cur.moodys_it_rating AS new_moodys,
+       prev.fitch_it_rating AS old_fitch, cur.fitch_it_rating AS new_fitch
+FROM scd2 cur JOIN scd2 prev ON prev.sdr_id = cur.sdr_id AND prev.valid_to = cur.valid_from
+WHERE prev.s_p_lt_rating IS DISTINCT FROM cur.s_p_lt_rating
+   OR prev.moodys_it_rating IS DISTINCT FROM cur.moodys_it_rating
+   OR prev.fitch_it_rating IS DISTINCT FROM cur.fitch_it_rating
+"""
+
+CLIENT_HIERARCHY_CLOSURE_SQL = "WITH RECURSIVE" + REFERENCE_ROWS_SQL.strip()[len("WITH"):] + """
+, last_day AS (
+  SELECT client_id, min(parent_client_id) AS parent FROM clients
+  WHERE business_date = (SELECT max(business_date) FROM clients) AND lower(client_id) <> 'client_id'
+  GROUP BY client_id
+),
+walk AS (
+  SELECT client_id AS start, client_id AS node, 0 AS depth, [client_id] AS seen FROM last_day
+  UNION ALL
+  SELECT w.start, l.parent, w.depth + 1, list_append(w.seen, l.parent)
+  FROM walk w JOIN last_day l ON l.client_id = w.node
+  WHERE l.parent <> l.client_id AND l.parent IN (SELECT client_id FROM last_day)
+    AND NOT list_contains(w.seen, l.parent)
+),
+ends AS (
+  SELECT start, arg_max(node, depth) AS node, max(depth) AS depth FROM walk GROUP BY start
+)
+SELECT e.start AS client_id, e.node AS ultimate_parent, CAST(e.depth AS INTEGER) AS depth,
+  CASE WHEN l.parent = l.client_id THEN 'ok'
+       WHEN l.parent = '' OR l.parent NOT IN (SELECT client_id FROM last_day) THEN 'broken'
+       ELSE 'cycle' END AS status
+FROM ends e JOIN last_day l ON l.client_id = e.node
+"""

@@ -65,3 +65,32 @@ def single_ticker_drawdown(quotes: DataFrame) -> DataFrame:
                       F.when(flat, F.lit(0.0)).otherwise(F.col("max_drawdown")).alias("max_drawdown"),
                       F.when(flat, F.col("first_date")).otherwise(F.col("peak_date")).alias("peak_date"),
                       F.when(flat, F.col("first_date")).otherwise(F.col("trough_date")).alias("trough_date"))
+
+
+# Reference SQL (DuckDB dialect) for the drawdown over single-ticker files.
+SINGLE_TICKER_DRAWDOWN_SQL = r"""
+WITH q AS (
+  SELECT ticker AS Ticker, f[1] AS Date, CAST(trim(f[6]) AS DOUBLE) AS Price
+  FROM (SELECT ticker, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM ticker_quote_lines)
+),
+d AS (SELECT Ticker, Date, avg(Price) AS p FROM q GROUP BY Ticker, Date),
+r AS (
+  SELECT *, max(p) OVER (PARTITION BY Ticker ORDER BY Date ROWS UNBOUNDED PRECEDING) AS hi FROM d
+),
+dd AS (SELECT *, 1 - p / hi AS dd FROM r),
+worst AS (SELECT Ticker, max(dd) AS mdd, min(Date) AS first_date FROM dd GROUP BY Ticker),
+trough AS (
+  SELECT w.Ticker, w.mdd, w.first_date, min(x.Date) AS trough_date
+  FROM worst w JOIN dd x ON x.Ticker = w.Ticker AND x.dd = w.mdd GROUP BY ALL
+),
+peak AS (
+  SELECT t.Ticker, min(x.Date) AS peak_date
+  FROM trough t JOIN dd tr ON tr.Ticker = t.Ticker AND tr.Date = t.trough_date
+  JOIN dd x ON x.Ticker = t.Ticker AND x.Date <= t.trough_date AND x.p = tr.hi
+  GROUP BY t.Ticker
+)
+SELECT t.Ticker, CASE WHEN t.mdd <= 0 THEN 0.0 ELSE t.mdd END AS max_drawdown,
+       CASE WHEN t.mdd <= 0 THEN t.first_date ELSE p.peak_date END AS peak_date,
+       CASE WHEN t.mdd <= 0 THEN t.first_date ELSE t.trough_date END AS trough_date
+FROM trough t LEFT JOIN peak p USING (Ticker)
+"""
