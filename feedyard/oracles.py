@@ -68,4 +68,6 @@ def oracle_queries() -> dict[str, str]:
         "client_hierarchy_closure": reference.CLIENT_HIERARCHY_CLOSURE_SQL,
         "ticker_beta_to_index": quotes.TICKER_BETA_TO_INDEX_SQL,
         "single_ticker_drawdown": ticker_files.SINGLE_TICKER_DRAWDOWN_SQL,
+        "parent_client_rollup": reference.PARENT_CLIENT_ROLLUP_SQL,
+        "surviving_header_rows": deliveries.SURVIVING_HEADER_ROWS_SQL,
     }

@@ -834,3 +834,41 @@ SELECT e.start AS client_id, e.node AS ultimate_parent, CAST(e.depth AS INTEGER)
        ELSE 'cycle' END AS status
 FROM ends e JOIN last_day l ON l.client_id = e.node
 """
+
+PARENT_CLIENT_ROLLUP_SQL = "WITH RECURSIVE" + POSITIONS_WITH_REFERENCE_SQL.strip()[len("WITH"):] + """
+, last_day AS (
+  SELECT client_id, min(parent_client_id) AS parent FROM clients
+  WHERE business_date = (SELECT max(business_date) FROM clients) AND lower(client_id) <> 'client_id'
+  GROUP BY client_id
+),
+walk AS (
+  SELECT client_id AS start, client_id AS node, 0 AS depth, [client_id] AS seen FROM last_day
+  UNION ALL
+  SELECT w.start, l.parent, w.depth + 1, list_append(w.seen, l.parent)
+  FROM walk w JOIN last_day l ON l.client_id = w.node
+  WHERE l.parent <> l.client_id AND l.parent IN (SELECT client_id FROM last_day)
+    AND NOT list_contains(w.seen, l.parent)
+),
+ends AS (SELECT start, arg_max(node, depth) AS node FROM walk GROUP BY start),
+closure AS (
+  SELECT e.start AS client_id,
+         CASE WHEN l.parent = l.client_id OR l.parent = '' OR l.parent NOT IN (SELECT client_id FROM last_day)
+              THEN e.node END AS ultimate_parent
+  FROM ends e JOIN last_day l ON l.client_id = e.node
+),
+book_client AS (
+  SELECT business_date, book_name, min(client_id) AS client_id FROM books WHERE client_id <> ''
+  GROUP BY business_date, book_name
+),
+exposure AS (
+  SELECT h.business_date, bc.client_id, count(*) AS positions, sum(h.market_value) AS market_value,
+         sum(abs(h.market_value)) AS gross_value
+  FROM history h LEFT JOIN book_client bc ON h.business_date = bc.business_date AND h.book_name = bc.book_name
+  WHERE h.business_date = (SELECT max(business_date) FROM history)
+  GROUP BY h.business_date, bc.client_id
+)
+SELECT c.ultimate_parent, count(DISTINCT e.client_id) AS clients, CAST(sum(e.positions) AS BIGINT) AS positions,
+       sum(e.market_value) AS market_value, sum(e.gross_value) AS gross_value
+FROM exposure e LEFT JOIN closure c ON c.client_id = e.client_id
+GROUP BY c.ultimate_parent
+"""
