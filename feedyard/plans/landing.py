@@ -547,3 +547,26 @@ SELECT dataset, strftime(business_date, '%Y') AS year, strftime(business_date, '
        strftime(business_date, '%d') AS date, count(*) AS rows
 FROM rows GROUP BY ALL
 """
+
+
+def land_text_file(spark: SparkSession, path: str, layout: FeedLayout, root: str,
+                   run_date: RunDate | str) -> LandingResult:
+    """Land one delivered text file (or folder) for a run date, like :func:`land_day`."""
+    from feedyard.sources.text import scan_text
+    rd = RunDate.parse(run_date)
+    lines = scan_text(spark, path).withColumn("business_date", F.lit(rd.day))
+    result = land_lines(spark, lines, layout, root)
+    if result.input_lines == 0:
+        clear_day_partition(spark, landing_path(root, layout), landing_schema(layout),
+                            rd.year, rd.month, rd.dom)
+    result.landed_days = [rd.day]
+    return result
+
+
+def standardize_text_folder(spark: SparkSession, text_root: str, layout: FeedLayout, root: str,
+                            run_date: RunDate | str,
+                            date_order: tuple[str, ...] = ("year", "month", "date")) -> SnapshotResult:
+    """Publish a run date's dated text folder (books, securities) as the feed's snapshot."""
+    from feedyard.sources.text import scan_text_partition
+    lines = scan_text_partition(spark, text_root, run_date)
+    return standardize_text_day(spark, lines, layout, root, run_date, date_order)
