@@ -359,15 +359,19 @@ def client_parents(clients: DataFrame) -> DataFrame:
     return smallest_by(rows, ["client_id"], ["parent_client_id"])
 
 
-def client_hierarchy_closure(clients: DataFrame, max_rounds: int = 64) -> DataFrame:
+def client_hierarchy_closure(clients: DataFrame) -> DataFrame:
     """Ultimate parent and depth of every client, by pointer doubling.
 
-    Each round joins the link table with itself, so a chain of length L takes
-    about log2(L) rounds; each round is checkpointed to cut the lineage. A
-    client whose chain never ends at a top or a broken link is in or leads
-    into a cycle.
+    Each round joins the link table with itself, doubling how far every open
+    client has looked, so a chain of length L is resolved after about log2(L)
+    rounds and no acyclic chain over n clients needs more than log2(n) + 1.
+    Each round is checkpointed to cut the lineage. A client still open after
+    that bound is in, or leads into, a cycle.
     """
-    links = client_parents(clients)
+    import math
+    links = client_parents(clients).checkpoint()
+    n = links.count()
+    max_rounds = math.ceil(math.log2(n + 1)) + 2
     ids = links.select(F.col("client_id").alias("parent_client_id"), F.lit(True).alias("_known"))
     s = links.join(ids, "parent_client_id", "left")
     top = F.col("parent_client_id") == F.col("client_id")
