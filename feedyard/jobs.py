@@ -13,8 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.feeds import BOOKS, CLIENTS, POSITION_A_COLUMNS, POSITION_B_COLUMNS, POSITIONS_A, \
-    POSITIONS_B, SECURITIES
+from feedyard.feeds import BOOKS, CLIENTS, POSITION_A_COLUMNS, POSITIONS_A, POSITIONS_B, SECURITIES
 from feedyard.functions.rundate import RunDate
 from feedyard.plans import deliveries as D
 from feedyard.plans import landing as L
@@ -23,7 +22,7 @@ from feedyard.plans import quotes as Q
 from feedyard.plans import reference as R
 from feedyard.plans import ticker_files as T
 from feedyard.session import apply_job_conf, join_path, new_run_dir
-from feedyard.sources.deliveries import latest_lines, read_table
+from feedyard.sources.deliveries import read_table
 
 DATED = ["position_lines", "client_lines", "book_lines", "security_lines"]
 

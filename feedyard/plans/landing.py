@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from feedyard.feeds import (BOOKS, CLIENTS, COUNTRIES, DATED_FEEDS, POSITIONS_A, POSITIONS_B,
-                            RUN_DATE_COLUMNS, SECURITIES, FeedLayout)
+from feedyard.feeds import (BOOKS, CLIENTS, COUNTRIES, POSITIONS_A, POSITIONS_B, RUN_DATE_COLUMNS,
+                            SECURITIES, FeedLayout)
 from feedyard.functions.rundate import RunDate
 from feedyard.operators.records import (FIELDS, bind_schema, drop_header_equal,
                                         drop_header_prefix, short_record_message,
@@ -363,10 +363,6 @@ def backfill(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> Da
     return out
 
 
-def layout_of(name: str) -> FeedLayout:
-    return DATED_FEEDS[name]
-
-
 def reland_in_arrival_order(spark: SparkSession, position_lines: DataFrame, root: str) -> DataFrame:
     """Process position deliveries in arrival order, re-landing a day whenever its files change.
 

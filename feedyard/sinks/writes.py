@@ -18,7 +18,6 @@ so hashing on it would send a whole day to one task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedyard.feeds import RUN_DATE_COLUMNS
@@ -87,10 +86,10 @@ def _stage(df: DataFrame, target: str) -> str:
     return staged
 
 
-def write_snapshot(df: DataFrame, path: str) -> int | None:
+def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned snapshot only after the new rows are complete.
 
-    Returns nothing; callers that need the row count observe it on ``df``.
+    Callers that need the row count observe it on ``df``.
     """
     spark = df.sparkSession
     staged = _stage(df, path)
@@ -98,7 +97,6 @@ def write_snapshot(df: DataFrame, path: str) -> int | None:
         spark.read.parquet(staged).write.mode("overwrite").parquet(path)
     finally:
         remove_own_folder(spark, staged)
-    return None
 
 
 def write_by_key(df: DataFrame, prefix: str, key: str = "Ticker", run_id: str | None = None) -> str:
@@ -113,10 +111,4 @@ def write_by_key_and_date(df: DataFrame, prefix: str, key: str = "Ticker",
     """As :func:`write_by_key`, partitioned by the key and the run date columns."""
     out = f"{prefix}{run_id or new_run_id()}"
     df.write.mode("errorifexists").partitionBy(key, *RUN_DATE_COLUMNS).parquet(out)
-    return out
-
-
-def partition_counts(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Rows per run-date partition of a landing table, read back from storage."""
-    return (spark.read.schema(schema).parquet(root)
-            .groupBy(*RUN_DATE_COLUMNS).agg(F.count(F.lit(1)).alias("rows")))
+    return out
\ No newline at end of file

@@ -143,3 +143,14 @@ def test_countries_keep_header_and_fail_on_short_line(spark, workdir):
 def test_countries_keep_symbols_byte_for_byte(spark):
     rows = R.countries(spark.createDataFrame([("7,Oroka,+433,Pra Mark,zł",)], "line string")).collect()
     assert tuple(rows[0]) == ("7", "Oroka", "+433", "Pra Mark", "zł")
+
+
+def test_whole_table_replace_keeps_only_the_new_day(spark, workdir):
+    from feedyard.sinks.writes import write_partitioned_replace
+    root = f"{workdir}/whole"
+    for day in ("07", "08"):
+        df = spark.createDataFrame([("x", "2018", "03", day)], "v string, year string, month string, date string")
+        write_partitioned_replace(df, root)
+    days = {r["date"] for r in spark.read.schema("v string, year string, month string, date string")
+            .parquet(root).collect()}
+    assert days == {"08"}
