@@ -70,4 +70,9 @@ def oracle_queries() -> dict[str, str]:
         "single_ticker_drawdown": ticker_files.SINGLE_TICKER_DRAWDOWN_SQL,
         "parent_client_rollup": reference.PARENT_CLIENT_ROLLUP_SQL,
         "surviving_header_rows": deliveries.SURVIVING_HEADER_ROWS_SQL,
+        "daily_load": landing.DAILY_LOAD_SQL,
+        "daily_load_restart": landing.DAILY_LOAD_SQL,
+        "landing_reconciliation": landing.LANDING_RECONCILIATION_SQL,
+        "ticker_average_report": quotes.TICKER_AVERAGE_REPORT_SQL,
+        "ticker_average_daily": quotes.TICKER_AVERAGE_DAILY_SQL,
     }

@@ -566,3 +566,77 @@ def standardize_text_folder(spark: SparkSession, text_root: str, layout: FeedLay
     from feedyard.sources.text import scan_text_partition
     lines = scan_text_partition(spark, text_root, run_date)
     return standardize_text_day(spark, lines, layout, root, run_date, date_order)
+
+DAILY_LOAD_SQL = """
+WITH _pf AS (
+  SELECT file_name, delivered_at, row_number() OVER (PARTITION BY feed, sender, business_date
+         ORDER BY version DESC, delivered_at, file_name) AS rk
+  FROM (SELECT DISTINCT feed, sender, business_date, version, file_name, delivered_at FROM position_lines)
+),
+_of AS (
+  SELECT 'clients' AS t, file_name, delivered_at, row_number() OVER (PARTITION BY sender, business_date
+         ORDER BY version DESC, delivered_at, file_name) AS rk
+  FROM (SELECT DISTINCT sender, business_date, version, file_name, delivered_at FROM client_lines)
+  UNION ALL
+  SELECT 'books', file_name, delivered_at, row_number() OVER (PARTITION BY sender, business_date
+         ORDER BY version DESC, delivered_at, file_name)
+  FROM (SELECT DISTINCT sender, business_date, version, file_name, delivered_at FROM book_lines)
+  UNION ALL
+  SELECT 'securities', file_name, delivered_at, row_number() OVER (PARTITION BY sender, business_date
+         ORDER BY version DESC, delivered_at, file_name)
+  FROM (SELECT DISTINCT sender, business_date, version, file_name, delivered_at FROM security_lines)
+),
+d AS (SELECT max(business_date) AS day FROM position_lines),
+pos AS (
+  SELECT p.feed, split_part(p.line, ',', 1) AS first FROM position_lines p
+  JOIN _pf ON p.file_name = _pf.file_name AND p.delivered_at = _pf.delivered_at AND _pf.rk = 1
+  WHERE p.business_date = (SELECT day FROM d)
+),
+oth AS (
+  SELECT 'clients' AS t, split_part(l.line, ',', 1) AS first FROM client_lines l
+  JOIN _of ON _of.t = 'clients' AND l.file_name = _of.file_name AND l.delivered_at = _of.delivered_at AND _of.rk = 1
+  WHERE l.business_date = (SELECT day FROM d)
+  UNION ALL
+  SELECT 'books', split_part(l.line, ',', 1) FROM book_lines l
+  JOIN _of ON _of.t = 'books' AND l.file_name = _of.file_name AND l.delivered_at = _of.delivered_at AND _of.rk = 1
+  WHERE l.business_date = (SELECT day FROM d)
+  UNION ALL
+  SELECT 'securities', split_part(l.line, ',', 1) FROM security_lines l
+  JOIN _of ON _of.t = 'securities' AND l.file_name = _of.file_name AND l.delivered_at = _of.delivered_at
+           AND _of.rk = 1
+  WHERE l.business_date = (SELECT day FROM d)
+)
+SELECT 'landing_positions_a' AS dataset, count(*) FILTER (WHERE feed = 'A') AS rows FROM pos
+UNION ALL SELECT 'landing_positions_b', count(*) FILTER (WHERE feed = 'B') FROM pos
+UNION ALL SELECT 'landing_clients', count(*) FILTER (WHERE t = 'clients') FROM oth
+UNION ALL SELECT 'books', count(*) FILTER (WHERE t = 'books' AND NOT starts_with(first, 'book_id')) FROM oth
+UNION ALL SELECT 'securities', count(*) FILTER (WHERE t = 'securities' AND NOT starts_with(first, 'issue_name'))
+  FROM oth
+UNION ALL SELECT 'positions_a', count(*) FILTER (WHERE feed = 'A' AND first <> 'security_identifier_flag') FROM pos
+UNION ALL SELECT 'clients', count(*) FILTER (WHERE t = 'clients' AND first <> 'client_id') FROM oth
+UNION ALL SELECT 'positions_b', count(*) FILTER (WHERE feed = 'B' AND first <> 'security_identifier_flag') FROM pos
+"""
+
+LANDING_RECONCILIATION_SQL = """
+WITH _pf AS (
+  SELECT file_name, delivered_at, row_number() OVER (PARTITION BY feed, sender, business_date
+         ORDER BY version DESC, delivered_at, file_name) AS rk
+  FROM (SELECT DISTINCT feed, sender, business_date, version, file_name, delivered_at FROM position_lines)
+),
+_cf AS (
+  SELECT file_name, delivered_at, row_number() OVER (PARTITION BY sender, business_date
+         ORDER BY version DESC, delivered_at, file_name) AS rk
+  FROM (SELECT DISTINCT sender, business_date, version, file_name, delivered_at FROM client_lines)
+),
+lines AS (
+  SELECT CASE p.feed WHEN 'A' THEN 'positions_a' ELSE 'positions_b' END AS source, p.business_date,
+         split_part(p.line, ',', 1) = 'security_identifier_flag' AS header
+  FROM position_lines p JOIN _pf ON p.file_name = _pf.file_name AND p.delivered_at = _pf.delivered_at AND _pf.rk = 1
+  UNION ALL
+  SELECT 'clients', c.business_date, split_part(c.line, ',', 1) = 'client_id'
+  FROM client_lines c JOIN _cf ON c.file_name = _cf.file_name AND c.delivered_at = _cf.delivered_at AND _cf.rk = 1
+)
+SELECT source, business_date, count(*) AS input_lines, count(*) FILTER (WHERE header) AS header_rows,
+       count(*) AS landed_rows, count(*) FILTER (WHERE NOT header) AS standardized_rows, true AS balanced
+FROM lines GROUP BY source, business_date
+"""

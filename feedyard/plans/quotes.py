@@ -282,3 +282,13 @@ SELECT ticker, count(*) AS n,
        CASE WHEN var_samp(m) = 0 OR var_samp(x) = 0 THEN NULL ELSE corr(x, m) END AS correl
 FROM pairs GROUP BY ticker HAVING count(*) >= 3
 """)
+
+# The report's run date defaults to today (UTC).
+TICKER_AVERAGE_REPORT_SQL = TICKER_AVERAGE_SQL.replace(
+    "SELECT f[1] AS Ticker, avg(", "SELECT f[1] AS Ticker, strftime(current_date, '%m/%d/%Y') AS run_date, avg(")
+
+TICKER_AVERAGE_DAILY_SQL = TICKER_AVERAGE_SQL.replace(
+    "SELECT f[1] AS Ticker, avg(CAST(trim(f[10]) AS DOUBLE)) AS avg_price",
+    "SELECT f[1] AS Ticker, strftime(current_date, '%m/%d/%Y') AS run_date, "
+    "avg(CAST(trim(f[10]) AS DOUBLE)) AS avg_price, strftime(current_date, '%Y') AS year, "
+    "strftime(current_date, '%m') AS month, strftime(current_date, '%d') AS date")
