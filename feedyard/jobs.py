@@ -48,6 +48,7 @@ def _land_all(spark: SparkSession, tables_dir: str, layout, label: str) -> DataF
     lines = _table(spark, tables_dir, table)
     root = new_run_dir(spark, label)
     L.land_feed_days(spark, lines, layout, root)
+    L.record_landed_days(spark, root, layout, f"landing_{layout.name}")
     return L.read_landing(spark, root, layout)
 
 

@@ -130,6 +130,34 @@ def land_feed_days(spark: SparkSession, lines: DataFrame, layout: FeedLayout, ro
     return land_lines(spark, feed_lines(lines, layout), layout, root, raise_on_failure)
 
 
+def record_landed_days(spark: SparkSession, root: str, layout: FeedLayout, dataset: str,
+                       days: list[_dt.date] | None = None) -> None:
+    """Append each landed day's line count to the run log.
+
+    Counts come from the landed partitions themselves (one row per input line),
+    read for the given days only.
+    """
+    landed = read_landing(spark, root, layout)
+    if days is not None:
+        parts = [(RunDate(d).year, RunDate(d).month, RunDate(d).dom) for d in days]
+        cond = F.lit(False)
+        for y, m, d in parts:
+            cond = cond | ((F.col("year") == y) & (F.col("month") == m) & (F.col("date") == d))
+        landed = landed.where(cond)
+    run_id = new_run_id()
+    log = (landed.groupBy(*RUN_DATE_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+           .select(F.lit(run_id).alias("run_id"), F.lit(dataset).alias("dataset"),
+                   F.to_date(F.concat_ws("-", "year", "month", "date")).alias("run_date"),
+                   F.col("rows").alias("input_lines"), "rows",
+                   F.current_timestamp().alias("finished_at")))
+    log.coalesce(1).write.mode("append").parquet(join_path(root, "runs"))
+
+
+def read_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """The append-only run log: dataset, run date, input lines and rows per run."""
+    return spark.read.parquet(join_path(root, "runs"))
+
+
 def land_day(spark: SparkSession, lines: DataFrame, layout: FeedLayout, root: str,
              run_date: RunDate | str, chosen: bool = False) -> LandingResult:
     """Land one run date; an empty delivery empties that day's partition.
