@@ -92,7 +92,8 @@ def _standardize_text(spark: SparkSession, tables_dir: str, layout, order, run_d
     lines = _table(spark, tables_dir, L.TABLE_OF_FEED[layout.name])
     rd = _run_date(lines, run_date)
     root = new_run_dir(spark, f"standardize_{layout.name}")
-    L.standardize_text_day(spark, L.day_text_lines(lines, layout, rd), layout, root, rd, order)
+    res = L.standardize_text_day(spark, L.day_text_lines(lines, layout, rd), layout, root, rd, order)
+    L.log_snapshot_run(spark, root, res, rd)
     return L.read_snapshot(spark, root, layout.name)
 
 

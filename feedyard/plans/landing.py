@@ -153,6 +153,15 @@ def record_landed_days(spark: SparkSession, root: str, layout: FeedLayout, datas
     log.coalesce(1).write.mode("append").parquet(join_path(root, "runs"))
 
 
+def log_snapshot_run(spark: SparkSession, root: str, result: "SnapshotResult",
+                     run_date: RunDate | str) -> None:
+    """Append one snapshot run (input lines including headers, published rows) to the run log."""
+    rd = RunDate.parse(run_date)
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    _append_run_log(spark, root, [(new_run_id(), result.dataset, rd.day, result.input_lines,
+                                   result.rows, now)])
+
+
 def read_run_log(spark: SparkSession, root: str) -> DataFrame:
     """The append-only run log: dataset, run date, input lines and rows per run."""
     return spark.read.parquet(join_path(root, "runs"))

@@ -72,3 +72,18 @@ def test_landing_records_input_lines_per_day(spark, data_dir, workdir):
     log = {r["run_date"]: r["input_lines"] for r in L.read_run_log(spark, workdir).collect()}
     per_day = {r[0]: r[1] for r in latest_lines(lines.where("feed = 'B'")).groupBy("business_date").count().collect()}
     assert log == per_day
+
+
+def test_securities_snapshot_records_input_lines(spark, data_dir):
+    from feedyard.session import new_run_dir
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    lines = read_table(spark, tables_dir, "security_lines")
+    day = L.latest_business_date(lines)
+    root = new_run_dir(spark, "tests")
+    from feedyard.feeds import SECURITIES
+    res = L.standardize_text_day(spark, L.day_text_lines(lines, SECURITIES, day), SECURITIES, root, day,
+                                 ("date", "month", "year"))
+    L.log_snapshot_run(spark, root, res, day)
+    logged = L.read_run_log(spark, root).collect()[0]
+    expected = latest_lines(lines.where(F.col("business_date") == day)).count()
+    assert (logged["input_lines"], logged["rows"]) == (expected, L.read_snapshot(spark, root, "securities").count())
