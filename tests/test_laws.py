@@ -87,3 +87,12 @@ def test_securities_snapshot_records_input_lines(spark, data_dir):
     logged = L.read_run_log(spark, root).collect()[0]
     expected = latest_lines(lines.where(F.col("business_date") == day)).count()
     assert (logged["input_lines"], logged["rows"]) == (expected, L.read_snapshot(spark, root, "securities").count())
+
+
+def test_reland_law_holds_for_hourly_arrival_windows(spark, data_dir, workdir):
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    lines = read_table(spark, tables_dir, "position_lines")
+    got = sorted(tuple(r) for r in L.reland_in_arrival_order(spark, lines, workdir, "hour").collect())
+    expected = latest_lines(lines).groupBy("feed", "business_date").agg(
+        F.max("version").cast("int").alias("version"), F.count(F.lit(1)).alias("rows"))
+    assert got == sorted(tuple(r) for r in expected.collect())
