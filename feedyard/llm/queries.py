@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.llm import language_mixture, licenses, personal_data, repetition, unsplit_bpe
+from feedyard.llm import (context_model, language_mixture, licenses, personal_data, repetition, training_order,
+                          unsplit_bpe)
+from feedyard.session import new_run_dir
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +30,20 @@ def language_mixture_prediction(spark: SparkSession, tables_dir: str) -> DataFra
     return found.select("doc_id", "held_out", "lang_pred", "score", "languages")
 
 
+def training_order_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token shards in training order; one row for each sequence with its place."""
+    ranks = training_order.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    folder = new_run_dir(spark, "training-order")
+    return training_order.write_training_order(_documents(spark, tables_dir), folder, ranks, key=20240229)
+
+
+def context_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document by models learnt from six sevenths of them."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return context_model.score_texts(docs, docs.where(~held_out), {"doc_id": F.col("doc_id"), "held_out": held_out})
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence names, notices and tags in each document."""
     return licenses.scan_licenses(_documents(spark, tables_dir))
