@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.llm import (context_model, language_mixture, licenses, personal_data, repetition, training_order,
-                          unsplit_bpe)
+from feedyard.llm import (context_model, language_mixture, licenses, personal_data, repetition, template_leaks,
+                          training_order, unsplit_bpe)
 from feedyard.session import new_run_dir
 
 
@@ -30,6 +30,11 @@ def language_mixture_prediction(spark: SparkSession, tables_dir: str) -> DataFra
     return found.select("doc_id", "held_out", "lang_pred", "score", "languages")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with exchanged numbers, names or units."""
+    return template_leaks.find_leaks(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
 def training_order_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token shards in training order; one row for each sequence with its place."""
     ranks = training_order.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
