@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.llm import (context_model, language_mixture, licenses, personal_data, repetition, template_leaks,
-                          training_order, unsplit_bpe)
+from feedyard.llm import (context_model, language_mixture, licenses, personal_data, repetition, shingle_join,
+                          template_leaks, training_order, unsplit_bpe)
 from feedyard.session import new_run_dir
 
 
@@ -54,6 +54,11 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.scan_licenses(_documents(spark, tables_dir))
 
 
+def similar_shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles have a Jaccard similarity of at least 0.85."""
+    return shingle_join.similar_groups(_documents(spark, tables_dir), width=4, percent=85)
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document, with digests of its token ids and of their decoded text."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
