@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.llm import (context_model, language_mixture, licenses, personal_data, repetition, shingle_join,
-                          template_leaks, training_order, unsplit_bpe)
+from feedyard.llm import (context_model, language_mixture, licenses, passage_dedup, personal_data, repetition,
+                          shingle_join, template_leaks, training_order, unsplit_bpe)
 from feedyard.session import new_run_dir
 
 
@@ -30,6 +30,12 @@ def language_mixture_prediction(spark: SparkSession, tables_dir: str) -> DataFra
     return found.select("doc_id", "held_out", "lang_pred", "score", "languages")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps when every 100-byte string stays only where it starts first."""
+    cut = passage_dedup.remove_repeats(_documents(spark, tables_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with exchanged numbers, names or units."""
     return template_leaks.find_leaks(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

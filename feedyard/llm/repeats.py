@@ -7,22 +7,23 @@ import numpy as np
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def sorted_suffixes(symbols: np.ndarray, segment: np.ndarray, end: np.ndarray):
+def sorted_suffixes(symbols: np.ndarray, segment: np.ndarray, end: np.ndarray, width: int = 1, most: int | None = None):
     """Suffix array of the segments laid end to end, by prefix doubling.
 
-    ``symbols`` are 64-bit codes, ``segment`` the non-decreasing segment number
-    of each position and ``end`` the position after its segment. Suffixes stop
-    at their segment's end and never tie across segments. Each round sorts only
-    the suffixes that still tie. Returns the suffixes in order and the ranks
-    after 1, 2, 4, ... symbols (equal rank: equal prefix of that length).
+    ``symbols`` are 64-bit codes, each of the ``width`` elements from its place
+    on; ``segment`` numbers the segments (several texts may share a number) and
+    ``end`` is the position after each text. Suffixes stop at their text's end
+    and never tie across segments. Each round sorts only the suffixes that
+    still tie, until ``most`` elements are compared. Returns the suffixes in
+    order and the ranks after 1, 2, 4, ... symbols (equal rank: equal prefix).
     """
     n = len(symbols)
     key = symbols.astype(np.uint64) ^ ((segment.astype(np.uint64) + np.uint64(1)) * MIX)
     order = np.argsort(key)
     rank = _ranks(order, key[order], np.arange(n), n)
-    levels, h = [rank], 1
+    levels, h = [rank], width
     tied = order[_ties(rank[order])]
-    while len(tied):
+    while len(tied) and (most is None or h < most):
         beyond = tied + h
         second = np.where(beyond < end[tied], rank[np.minimum(beyond, n - 1)] + 1, 0)
         first = rank[tied]
@@ -40,9 +41,7 @@ def sorted_suffixes(symbols: np.ndarray, segment: np.ndarray, end: np.ndarray):
         levels.append(rank)
         tied = tied[_ties(value)]
         h *= 2
-    suffixes = np.empty(n, np.int64)
-    suffixes[levels[-1]] = np.arange(n)
-    return suffixes, levels
+    return np.argsort(rank, kind="stable"), levels
 
 
 def _ranks(order: np.ndarray, key: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
@@ -59,6 +58,22 @@ def _ties(ranks: np.ndarray) -> np.ndarray:
     return np.r_[same, False] | np.r_[False, same]
 
 
+def share_prefix(suffixes: np.ndarray, levels: list[np.ndarray], end: np.ndarray, width: int, length: int) -> np.ndarray:
+    """Whether each suffix has ``length`` elements in common with the one before it in order.
+
+    Two overlapping comparisons of the largest power below ``length`` decide it.
+    """
+    deep = np.zeros(len(suffixes), bool)
+    level = (length // width).bit_length() - 1
+    if level >= len(levels) or len(suffixes) < 2:
+        return deep
+    rank, rest = levels[level], length - (width << level)
+    a, b = suffixes[:-1], suffixes[1:]
+    pairs = np.flatnonzero((rank[a] == rank[b]) & (a + length <= end[a]) & (b + length <= end[b]))
+    deep[pairs + 1] = rank[a[pairs] + rest] == rank[b[pairs] + rest]
+    return deep
+
+
 def common_prefixes(suffixes: np.ndarray, levels: list[np.ndarray], end: np.ndarray) -> np.ndarray:
     """Length of the common prefix of each suffix with the one before it in order (0 for the first)."""
     n = len(suffixes)

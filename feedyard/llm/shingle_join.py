@@ -29,6 +29,7 @@ from feedyard.session import shared_root
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 BITMAP_WORDS = 8  # 64-bit words of a bitmap
+BROADCAST_ROWS = 1_000_000  # documents to look up that may travel to every task; more are joined by a shuffle
 BAND = 1.18  # sizes of a band lie within this factor
 
 
@@ -141,7 +142,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     total = F.col("n_a") + F.col("n_b")
     # intersection = (total - difference) / 2 and union = (total + difference) / 2
     possible = 100 * (total - apart) >= percent * (total + apart)
-    close = pairs.join(meta("a"), "a").join(meta("b"), "b").where(possible).select("a", "b")
+    close = pairs.join(meta("a"), "a").join(meta("b"), "b").where(possible).select("a", "b").distinct().checkpoint()
     full = lambda side: sets.select(F.col("code").alias(side), F.col("shingles").alias(f"set_{side}"))
 
     def compare(batches):
@@ -189,7 +190,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dic
     # only texts in tiles of several sets are looked at again, one for each set
     wanted = tiles.select("code").distinct()
     first = profiles.join(wanted, "code", "left_semi").groupBy("code").agg(F.min("doc_id").alias("doc_id"))
-    chosen = texts.join(first.select("doc_id"), "doc_id", "left_semi").unionByName(texts.where("doc_id is null"))
+    first = first.select("doc_id").checkpoint()
+    if first.count() <= BROADCAST_ROWS:
+        first = F.broadcast(first)
+    chosen = texts.join(first, "doc_id", "left_semi").unionByName(texts.where("doc_id is null"))
 
     def full_sets(batches):
         for _, block in blocks(batches):
@@ -202,8 +206,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dic
                  pa.array([data[8 * (e - n):8 * e] for e, n in zip(ends.tolist(), sizes.tolist())], pa.binary())],
                 names=["code", "n", "bitmap", "shingles"])
 
-    sets = chosen.select("text").mapInArrow(full_sets, "code bigint, n bigint, bitmap array<bigint>, shingles binary") \
-        .dropDuplicates(["code"]).checkpoint()
+    sets = chosen.select("text").mapInArrow(full_sets, "code bigint, n bigint, bitmap array<bigint>, shingles binary").checkpoint()
 
     sizes = tiles.groupBy("cell").agg(F.count(F.lit(1)).alias("members"))
     weight = tiles.join(sizes, "cell").groupBy("code").agg(F.sum("members").alias("weight"))
@@ -221,9 +224,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dic
     left = members.where("own <> main").select("cell", F.col("code").alias("a"), F.col("own").alias("own_a"))
     others = members.where("code <> centre").select("cell", F.col("code").alias("b"), F.col("own").alias("own_b"))
     rest = left.join(others, "cell").where("own_a <> own_b") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.unionByName(_similar(rest, sets, percent))
-    labels = connected_components(links).select(F.col("node").alias("code"), "label")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    if not rest.isEmpty():
+        labels = connected_components(links.unionByName(_similar(rest, sets, percent)))
+    labels = labels.select(F.col("node").alias("code"), "label")
 
     # a set without a link is its own group; texts without a word stay alone
     grouped = profiles.join(labels, "code", "left").withColumn("label", F.coalesce("label", "code"))

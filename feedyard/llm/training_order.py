@@ -48,33 +48,26 @@ def permuted(index: np.ndarray, size: int, key: int, rounds: int = 6) -> np.ndar
     return slots.astype(np.int64)
 
 
-class TextEncoder:
-    """Encodes texts; keeps the tokens of the words it has met, up to a bound.
+def token_counter(encode, most: int = 500_000):
+    """A function that counts the tokens of a text and remembers the words it has met.
 
-    A single space between other characters always starts a token, so a text
-    can be encoded piece by piece there. A text with any other spacing around a
-    space is encoded as a whole.
+    A single space between other characters always starts a token, so counts of
+    the pieces between spaces add up. Other spacing is encoded as a whole.
     """
+    known: dict[str, int | None] = {}
 
-    def __init__(self, ranks: dict[bytes, int], kind: np.dtype, most: int = 250_000):
-        self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.kind, self.most, self.known = kind, most, {}
-
-    def _tokens(self, text: str) -> bytes:
-        return np.array(self.encode(text), self.kind).tobytes()
-
-    def __call__(self, text: bytes) -> bytes:
-        """Ids of the text, one after another."""
-        first, *words = text.decode("utf-8").split(" ")
-        known = self.known
-        if len(known) > self.most:
+    def count(text: str) -> int:
+        first, *words = text.split(" ")
+        if len(known) > most:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = None if not word or word[0].isspace() or word[-1].isspace() else self._tokens(" " + word)
-        found = [known[w] for w in words]
-        if None in found or (words and (not first or first[-1].isspace())):
-            return self._tokens(text.decode("utf-8"))
-        return self._tokens(first) + b"".join(found)
+            known[word] = None if not word or word[0].isspace() or word[-1].isspace() else len(encode(" " + word))
+        counts = [known[w] for w in words]
+        if None in counts or (words and (not first or first[-1].isspace())):
+            return len(encode(text))
+        return len(encode(first)) + sum(counts)
+
+    return count
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -97,15 +90,17 @@ def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int],
     """
     end = max(ranks.values(), default=-1) + 1
     kind = np.dtype("<u2" if end < 1 << 16 else "<u4")
-    end_token = np.array([end], kind).tobytes()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .where("text is not null")
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
+    def encoder():
+        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=vocabulary.value, special_tokens={}).encode_ordinary
+
     def count(batches):
-        encode, n = TextEncoder(vocabulary.value, kind), 0
+        tokens, n = token_counter(encoder()), 0
         for _, texts in blocks(batches):
-            n += sum(len(encode(t)) // kind.itemsize + 1 for t in texts)
+            n += sum(tokens(t.decode("utf-8")) + 1 for t in texts)
         yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()),
                                           "n": pa.array([n], pa.int64())})
 
@@ -117,7 +112,7 @@ def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int],
 
     def pack(batches):
         part = TaskContext.get().partitionId()
-        encode, sequence, n = TextEncoder(vocabulary.value, kind), first.get(part, 0), 0
+        encode, sequence, n = encoder(), first.get(part, 0), 0
         waiting, ids, held = [], [], 0  # texts of the sequence that is not full yet: tokens, documents, length
 
         def records(last: bool) -> pa.RecordBatch:
@@ -150,7 +145,9 @@ def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int],
 
         for batch, texts in blocks(batches):
             for doc_id, t in zip(batch.column("doc_id").to_pylist(), texts):
-                tokens = np.frombuffer(encode(t) + end_token, kind)
+                found = encode(t.decode("utf-8"))
+                found.append(end)
+                tokens = np.array(found, kind)
                 waiting.append(tokens)
                 ids.append(doc_id)
                 held += len(tokens)
