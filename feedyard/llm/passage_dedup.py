@@ -23,7 +23,8 @@ from feedyard.session import shared_root
 
 LENGTH = 100  # bytes
 PIECE = 36  # bytes of the pieces whose hashes cut a text into runs
-BROADCAST_ROWS = 1_000_000  # documents whose spans may travel to every task; more are joined by a shuffle
+BROADCAST_SPANS = 2_000_000  # spans that may travel to every task, about 100 MB; more are joined by a shuffle
+INTERVAL_BYTES = BLOCK_BYTES // 4  # run texts of one suffix array, which takes some 200 bytes for each of theirs
 
 
 def _runs(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -142,7 +143,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     # first runs of keys with several: their bytes are read from the texts again
     wanted = found.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("runs"))
-    with_runs = texts.join(_small(wanted), "doc_id").select("doc_id", "text", "runs")
+    with_runs = texts.join(_small(wanted, "runs"), "doc_id").select("doc_id", "text", "runs")
     cut = with_runs.withColumn("data", F.col("text").cast("binary")).select("doc_id", "data", F.explode("runs").alias("run")) \
         .select("run.key", "doc_id", "run.start", F.substring("data", F.col("run.start") + 1, F.col("run.end") - F.col("run.start")).alias("data"))
 
@@ -164,7 +165,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             if not batch.num_rows:
                 continue
             held.append(batch)
-            if sum(b.nbytes for b in held) > BLOCK_BYTES:
+            if sum(b.nbytes for b in held) > INTERVAL_BYTES:
                 rows = pa.Table.from_batches(held)
                 key = rows["key"].to_numpy()
                 whole = int(np.searchsorted(key, key[-1]))  # the last key may go on in the next batch
@@ -179,10 +180,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return copies.unionByName(shared)
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """Marked for broadcast when there are few rows; otherwise the join shuffles."""
+def _small(rows: DataFrame, spans: str) -> DataFrame:
+    """Marked for broadcast when its lists of spans are short together; otherwise the join shuffles."""
     rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    total = rows.agg(F.sum(F.size(spans).cast("long"))).first()[0] or 0
+    return F.broadcast(rows) if total <= BROADCAST_SPANS else rows
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -197,7 +199,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = texts.join(_small(spans), "doc_id", "left")
+    rows = texts.join(_small(spans, "found"), "doc_id", "left")
 
     def cut(batches):
         for part, block in blocks(batches):

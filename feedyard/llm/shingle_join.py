@@ -28,7 +28,7 @@ from feedyard.operators.components import connected_components
 from feedyard.session import shared_root
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-BITMAP_WORDS = 8  # 64-bit words of a bitmap
+BITMAP_WORDS = 64  # 64-bit words of a bitmap
 BROADCAST_ROWS = 1_000_000  # documents to look up that may travel to every task; more are joined by a shuffle
 BAND = 1.18  # sizes of a band lie within this factor
 
@@ -87,14 +87,17 @@ def _codes(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
                     np.uint64).astype(np.int64)
 
 
+def _bitmaps(sets: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A bit is set when an odd number of elements fall on it: sets that differ in d elements differ in at most d bits."""
+    bits = np.zeros((len(sizes), 64 * BITMAP_WORDS), np.uint8)
+    np.add.at(bits, (np.repeat(np.arange(len(sizes)), sizes), (sets % np.uint64(64 * BITMAP_WORDS)).astype(np.int64)), 1)
+    words = np.packbits(bits & 1, axis=1).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * BITMAP_WORDS, words.ravel())
+
+
 def _profiles(texts: list[bytes], width: int) -> dict:
     sets, sizes = shingle_sets(texts, width)
-    # a bit is set when an odd number of elements fall on it: sets that differ in d elements differ in at most d bits
-    bits = np.zeros((len(texts), 64 * BITMAP_WORDS), np.uint8)
-    np.add.at(bits, (np.repeat(np.arange(len(texts)), sizes), (sets % np.uint64(64 * BITMAP_WORDS)).astype(np.int64)), 1)
-    maps = np.packbits(bits & 1, axis=1).view(np.int64)
-    return {"n_shingles": sizes.astype(np.int64), "code": _codes(sets, sizes),
-            "bitmap": pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BITMAP_WORDS, maps.ravel())}
+    return {"n_shingles": sizes.astype(np.int64), "code": _codes(sets, sizes)}
 
 
 def _cells(texts: list[bytes], width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +175,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dic
     shared_root(docs.sparkSession)  # names the folder that checkpoint() writes to
     keep = keep or {}
     names = list(keep)
-    profiles = map_texts(docs, lambda texts: _profiles(texts, width), "n_shingles bigint, code bigint, bitmap array<bigint>",
+    profiles = map_texts(docs, lambda texts: _profiles(texts, width), "n_shingles bigint, code bigint",
                          {"doc_id": F.col("doc_id"), "kept": F.struct(F.lit(0).alias("_"), *[c.alias(n) for n, c in keep.items()])}
                          ).checkpoint()
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
@@ -198,11 +201,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dic
     def full_sets(batches):
         for _, block in blocks(batches):
             sets, sizes = shingle_sets(block, width)
-            made = _profiles(block, width)
             ends = np.cumsum(sizes)
             data = sets.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(made["code"]), pa.array(sizes.astype(np.int64)), made["bitmap"],
+                [pa.array(_codes(sets, sizes)), pa.array(sizes.astype(np.int64)), _bitmaps(sets, sizes),
                  pa.array([data[8 * (e - n):8 * e] for e, n in zip(ends.tolist(), sizes.tolist())], pa.binary())],
                 names=["code", "n", "bitmap", "shingles"])
 

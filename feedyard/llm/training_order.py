@@ -48,28 +48,6 @@ def permuted(index: np.ndarray, size: int, key: int, rounds: int = 6) -> np.ndar
     return slots.astype(np.int64)
 
 
-def token_counter(encode, most: int = 500_000):
-    """A function that counts the tokens of a text and remembers the words it has met.
-
-    A single space between other characters always starts a token, so counts of
-    the pieces between spaces add up. Other spacing is encoded as a whole.
-    """
-    known: dict[str, int | None] = {}
-
-    def count(text: str) -> int:
-        first, *words = text.split(" ")
-        if len(known) > most:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = None if not word or word[0].isspace() or word[-1].isspace() else len(encode(" " + word))
-        counts = [known[w] for w in words]
-        if None in counts or (words and (not first or first[-1].isspace())):
-            return len(encode(text))
-        return len(encode(first)) + sum(counts)
-
-    return count
-
-
 def load_ranks(path: str) -> dict[bytes, int]:
     """Vocabulary of a rank file: one token in base64 and its id on each line."""
     with open(path, "rb") as file:
@@ -98,9 +76,9 @@ def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int],
         return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=vocabulary.value, special_tokens={}).encode_ordinary
 
     def count(batches):
-        tokens, n = token_counter(encoder()), 0
+        encode, n = encoder(), 0
         for _, texts in blocks(batches):
-            n += sum(tokens(t.decode("utf-8")) + 1 for t in texts)
+            n += sum(len(encode(t.decode("utf-8"))) + 1 for t in texts)
         yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()),
                                           "n": pa.array([n], pa.int64())})
 
