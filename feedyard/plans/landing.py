@@ -33,7 +33,8 @@ from feedyard.operators.records import (FIELDS, bind_schema, drop_header_equal,
                                         drop_header_prefix, short_record_message,
                                         split_lines, stamp_business_date, stamp_run_date)
 from feedyard.session import join_path, new_run_id
-from feedyard.sinks.writes import clear_day_partition, write_day_partitions, write_snapshot
+from feedyard.sinks.writes import (clear_day_partition, current_version, publish_version, write_day_partitions, write_snapshot,
+                                   write_version)
 from feedyard.operators.joins import bounded_broadcast
 from feedyard.sources.deliveries import latest_lines
 
@@ -157,7 +158,7 @@ def log_snapshot_run(spark: SparkSession, root: str, result: "SnapshotResult",
                      run_date: RunDate | str) -> None:
     """Append one snapshot run (input lines including headers, published rows) to the run log."""
     rd = RunDate.parse(run_date)
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    now = _dt.datetime.now(_dt.timezone.utc)
     _append_run_log(spark, root, [(new_run_id(), result.dataset, rd.day, result.input_lines,
                                    result.rows, now)])
 
@@ -249,16 +250,12 @@ def standardize_text_day(spark: SparkSession, day_lines: DataFrame, layout: Feed
 
 def _publish_checked(spark: SparkSession, df: DataFrame, path: str, name: str,
                      input_obs: Observation) -> int:
-    """Stage ``df``; publish only if the day had input lines."""
-    from feedyard.sinks.writes import _stage, remove_own_folder
+    """Write ``df`` as a new version; publish it only if the day had input lines."""
     out_obs = Observation(f"rows_{name}_{new_run_id()}")
-    staged = _stage(df.observe(out_obs, F.count(F.lit(1)).alias("rows")), path)
-    try:
-        if int(input_obs.get["lines"]) == 0:
-            raise LoadError(f"{name}: no delivered lines for the run date")
-        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    finally:
-        remove_own_folder(spark, staged)
+    version = write_version(df.observe(out_obs, F.count(F.lit(1)).alias("rows")), path)
+    if int(input_obs.get["lines"]) == 0:
+        raise LoadError(f"{name}: no delivered lines for the run date")
+    publish_version(spark, path, version)
     return int(out_obs.get["rows"])
 
 
@@ -279,7 +276,7 @@ def latest_day_lines(tables: dict[str, DataFrame], run_date: RunDate | str) -> d
 
 
 def read_snapshot(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    return spark.read.parquet(snapshot_path(root, dataset))
+    return spark.read.parquet(current_version(spark, snapshot_path(root, dataset)))
 
 
 def load_countries(spark: SparkSession, country_lines: DataFrame, root: str) -> SnapshotResult:
@@ -358,36 +355,48 @@ def daily_load(spark: SparkSession, tables: dict[str, DataFrame], root: str,
             res = standardize_landed(spark, root, layout, rd, dataset)
             counts.append((dataset, res.rows))
             log.append((run_id, dataset, rd.day, None, res.rows))
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    now = _dt.datetime.now(_dt.timezone.utc)
     _append_run_log(spark, root, [r + (now,) for r in log])
     return spark.createDataFrame(counts, "dataset string, rows bigint")
 
 
 def latest_business_date(lines: DataFrame) -> _dt.date:
-    """The latest business date present (a min/max that Parquet statistics answer)."""
+    """The latest business date present."""
     return lines.agg(F.max("business_date")).collect()[0][0]
 
 
+def first_bad_day(tables: dict[str, DataFrame]) -> _dt.date | None:
+    """The earliest business date on which the latest delivery of any feed has a short line."""
+    found = []
+    for _, kind, layout in DAILY_STEPS:
+        if kind in ("land", "text"):
+            lines = feed_lines(tables[TABLE_OF_FEED[layout.name]], layout)
+            found.append(split_lines(lines.select("business_date", "line"), layout.split)
+                         .where(F.size(F.col(FIELDS)) < layout.width).agg(F.min("business_date")).first()[0])
+    return min((d for d in found if d is not None), default=None)
+
+
 def backfill(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Build full landing history for every business date, ending with the last day's snapshots.
 
-    Equivalent to a daily load of each date in ascending order: each landing
-    feed lands all its days in one job, then the last date is published. Should
-    a day fail, the load falls back to day-by-day daily loads so that the
-    failure stops the run exactly where a sequential backfill would.
+    Equivalent to a daily load of each date in ascending order: the first day
+    with a short line in any feed is found beforehand, each landing feed lands
+    all days before it in one job, and the last of them is published. The bad
+    day's own load then fails at the step where it would in sequence, and
+    nothing after it is landed.
     """
     position_lines = tables["position_lines"]
     days = _days_of(position_lines.select("business_date").union(
         tables["client_lines"].select("business_date")))
-    try:
+    bad_day = first_bad_day(tables)
+    good_days = [d for d in days if bad_day is None or d < bad_day]
+    if good_days:
         for _, kind, layout in DAILY_STEPS:
             if kind == "land":
-                land_feed_days(spark, tables[TABLE_OF_FEED[layout.name]], layout, root, days)
-    except LoadError:
-        for d in days:
-            daily_load(spark, tables, root, d)
-    else:
-        daily_load(spark, tables, root, days[-1])
+                land_feed_days(spark, tables[TABLE_OF_FEED[layout.name]], layout, root, good_days)
+        daily_load(spark, tables, root, good_days[-1])
+    if bad_day is not None:
+        daily_load(spark, tables, root, bad_day)
     parts = []
     for dataset, kind, layout in DAILY_STEPS:
         if kind == "land":

@@ -206,14 +206,15 @@ def book_concentration_hhi(history: DataFrame) -> DataFrame:
     return per_book.select("business_date", "book_name", "securities", hhi.alias("hhi"))
 
 
-def approx_distinct_securities_per_book(history: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct isins per business date and book.
+def approx_distinct_securities_per_book(history: DataFrame, log_cells: int = 14) -> DataFrame:
+    """Sketched count of distinct isins per business date and book.
 
     The sketch merges partially on the map side, so the hot book costs no
-    more than any other; ``rsd`` 0.01 keeps estimates well within 5%.
+    more than any other. Small sets are counted nearly exactly and large ones
+    to within 5%.
     """
     return history.groupBy("business_date", "book_name").agg(
-        F.approx_count_distinct("isin", rsd).alias("approx_securities"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("isin", log_cells)), F.lit(0)).alias("approx_securities"),
         F.count(F.lit(1)).alias("positions"))
 
 

@@ -72,7 +72,8 @@ def read_ticker_average_report(spark, folder: str, daily: bool = False) -> DataF
     if daily:
         cols += ", year string, month string, date string"
     df = spark.read.schema(cols).option("basePath", folder).parquet(folder)
-    out = [F.col("Ticker"), F.col("run_date"), F.col("avg_price").cast("double").alias("avg_price")]
+    # an empty ticker's folder reads back as null
+    out = [F.coalesce("Ticker", F.lit("")).alias("Ticker"), F.col("run_date"), F.col("avg_price").cast("double").alias("avg_price")]
     if daily:
         out += [F.col("year"), F.col("month"), F.col("date")]
     return df.select(*out)

@@ -23,7 +23,7 @@ def load_ticker_quotes(ticker_quote_lines: DataFrame, loaded_at: _dt.datetime |
     as a double. A line with fewer than 6 fields or a non-numeric field 5
     fails the job. ``loaded_at`` is taken once (default: now, UTC).
     """
-    loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     f = split_drop_trailing("line")
     rows = ticker_quote_lines.select(F.col("ticker").alias("Ticker"), f.alias("_f"))
     rows = rows.where(fail_unless(F.size("_f") >= TICKER_FILE_WIDTH, F.lit(True),

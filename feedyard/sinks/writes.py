@@ -6,10 +6,12 @@ reruns add no duplicates and other days stay. Spark stages a dynamic
 overwrite and swaps partitions in at job commit, so a failed run leaves the
 earlier landing of its days intact.
 
-Snapshots are unpartitioned tables replaced each run. The new rows are first
-written completely to a staging folder next to the snapshot; only when that
-succeeds is the snapshot replaced from the staged copy. A failing input (a
-short line, a missing day) therefore never touches the old snapshot.
+Snapshots are unpartitioned tables replaced each run. Each run writes its rows
+once, to a version folder of its own. Publishing a complete version creates one
+small marker file, in a single step; readers take the version with the latest
+marker. Whatever fails or stops before that leaves the old snapshot as it was.
+Earlier versions stay for readers that still use them; a retention job of the
+warehouse may delete versions that no marker or a later marker supersedes.
 
 The writers never repartition by the run date: it is constant within a day,
 so hashing on it would send a whole day to one task.
@@ -86,17 +88,34 @@ def _stage(df: DataFrame, target: str) -> str:
     return staged
 
 
+def write_version(df: DataFrame, path: str) -> str:
+    """Write a new version of the snapshot at ``path`` without publishing it; returns the version."""
+    version = new_run_id()
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/versions/{version}")
+    return version
+
+
+def publish_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make a completely written version the current one, in one step."""
+    fs, marker = _hadoop_fs(spark, f"{path.rstrip('/')}/published/{version}")
+    fs.create(marker, False).close()
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the version published last; an error when there is none."""
+    fs, markers = _hadoop_fs(spark, f"{path.rstrip('/')}/published")
+    names = [f.getPath().getName() for f in fs.listStatus(markers)] if fs.exists(markers) else []
+    if not names:
+        raise FileNotFoundError(f"no snapshot has been published at {path}")
+    return f"{path.rstrip('/')}/versions/{max(names)}"
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned snapshot only after the new rows are complete.
+    """Replace an unpartitioned snapshot once the new rows are complete.
 
     Callers that need the row count observe it on ``df``.
     """
-    spark = df.sparkSession
-    staged = _stage(df, path)
-    try:
-        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    finally:
-        remove_own_folder(spark, staged)
+    publish_version(df.sparkSession, path, write_version(df, path))
 
 
 def write_by_key(df: DataFrame, prefix: str, key: str = "Ticker", run_id: str | None = None) -> str:

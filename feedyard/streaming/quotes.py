@@ -101,4 +101,7 @@ def daily_quote_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_quotes(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(late_path(root))
+    """Lines that came after the watermark; no rows while none has."""
+    if path_exists(spark, late_path(root)):
+        return spark.read.parquet(late_path(root))
+    return spark.read.parquet(accepted_path(root)).limit(0)

@@ -36,8 +36,8 @@ def test_late_older_version_does_not_replace_newer(spark, workdir):
                        arrived=dt.datetime(2018, 3, 9, 9))
     out = L.reland_in_arrival_order(spark, lines_df(spark, v2, v1_late), workdir).collect()
     assert [(r["version"], r["rows"]) for r in out] == [(2, 2)]
-    firms = {r["firm_identifier"] for r in L.read_landing(spark, workdir, POSITIONS_A).collect()}
-    assert firms == {"firm_identifier", "new"}
+    identifiers = {r["firm_identifier"] for r in L.read_landing(spark, workdir, POSITIONS_A).collect()}
+    assert identifiers == {"firm_identifier", "new"}
 
 
 def test_landed_rows_equal_input_lines(spark, data_dir):

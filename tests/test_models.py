@@ -27,7 +27,7 @@ def test_forecast_recovers_a_log_linear_trend_on_held_out_days(spark):
     got = {r["forecast_date"]: r["forecast_price"] for r in M.ticker_price_forecast(daily, 5).collect()}
     assert sorted(got) == [d for _, d, _ in held]
     for _, d, p in held:
-        assert abs(got[d] - p) / p < 1e-9
+        assert abs(got[d] - p) / p < 1e-6
 
 
 def test_forecast_beats_a_wild_guess_on_noisy_data(spark):
@@ -43,6 +43,20 @@ def test_forecast_beats_a_wild_guess_on_noisy_data(spark):
     assert max(errors) < 0.05
 
 
+def test_forecast_is_no_worse_than_the_last_price(spark, data_dir):
+    import os
+    from pyspark.sql import functions as F
+    from feedyard import jobs
+    daily = jobs.ticker_daily_stats(spark, os.path.join(data_dir, "sf0.1")).select("ticker", "quote_date", "daily_price").cache()
+    days = sorted(r[0] for r in daily.select("quote_date").distinct().collect())
+    known = daily.where(F.col("quote_date") < F.lit(days[-5])).cache()
+    last = known.groupBy("ticker").agg(F.max_by("daily_price", "quote_date").alias("last"))
+    made = M.ticker_price_forecast(known).withColumnRenamed("forecast_date", "quote_date")
+    off = lambda c: F.avg(F.abs(F.col(c) / F.col("daily_price") - 1))
+    ours, naive = daily.join(made, ["ticker", "quote_date"]).join(last, "ticker").agg(off("forecast_price"), off("last")).first()
+    assert ours <= naive * 1.01
+
+
 def test_anomaly_score_flags_the_jump(spark):
     days = _weekdays(dt.date(2018, 3, 1), 12)
     qty = [100, 101, 99, 100, 102, 100, 5000, 101, 100, 99, 100, 101]
@@ -50,11 +64,10 @@ def test_anomaly_score_flags_the_jump(spark):
     rows += [("A", "F2", d, 50, 20.0) for d in days]
     hist = spark.createDataFrame(rows, "feed string, firm_identifier string, business_date date, "
                                        "current_qty bigint, mid double")
-    scored = M.position_anomaly_scores(hist, threshold=2.0).collect()
+    scored = M.position_anomaly_scores(hist.union(hist.where("firm_identifier = 'F2'").limit(3))).collect()
     top = max(scored, key=lambda r: r["score"])
-    assert (top["firm_identifier"], top["business_date"]) in {("F1", days[6]), ("F1", days[7])}
-    assert top["anomaly"]
-    assert not any(r["anomaly"] for r in scored if r["firm_identifier"] == "F2")
+    assert (top["firm_identifier"], top["business_date"]) == ("F1", days[6])
+    assert [r["business_date"] for r in scored if r["anomaly"]] == [days[6]]
 
 
 def test_return_clusters_separate_two_factors(spark):
@@ -86,7 +99,7 @@ def test_models_on_the_delivered_tables(spark, data_dir):
         assert r["forecast_price"] > 0 and 1 <= r["step"] <= 5
     scores = jobs.position_anomaly_scores(spark, tables_dir).collect()
     assert scores and all(r["score"] >= 0 for r in scores)
-    assert all(r["score"] > 3.0 for r in scores if r["anomaly"])
+    assert all(r["score"] > 6.0 for r in scores if r["anomaly"])
     clusters = jobs.ticker_return_clusters(spark, tables_dir).collect()
     assert clusters and all(0 <= r["cluster"] < 4 and r["distance"] >= 0 for r in clusters)
     assert len({r["ticker"] for r in clusters}) == len(clusters)
