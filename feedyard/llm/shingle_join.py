@@ -30,6 +30,7 @@ from feedyard.session import shared_root
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 BITMAP_WORDS = 64  # 64-bit words of a bitmap
 BROADCAST_ROWS = 1_000_000  # documents to look up that may travel to every task; more are joined by a shuffle
+OUTLINE_WORDS = 8  # words of the smaller bitmap that is compared inside tiles
 BAND = 1.18  # sizes of a band lie within this factor
 
 
@@ -87,12 +88,16 @@ def _codes(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
                     np.uint64).astype(np.int64)
 
 
-def _bitmaps(sets: np.ndarray, sizes: np.ndarray) -> pa.Array:
+def _lists(words: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
+    return pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * words.shape[1], words.ravel())
+
+
+def _bitmaps(sets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A bit is set when an odd number of elements fall on it: sets that differ in d elements differ in at most d bits."""
     bits = np.zeros((len(sizes), 64 * BITMAP_WORDS), np.uint8)
     np.add.at(bits, (np.repeat(np.arange(len(sizes)), sizes), (sets % np.uint64(64 * BITMAP_WORDS)).astype(np.int64)), 1)
-    words = np.packbits(bits & 1, axis=1).view(np.int64)
-    return pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * BITMAP_WORDS, words.ravel())
+    return np.packbits(bits & 1, axis=1).view(np.int64)
 
 
 def _profiles(texts: list[bytes], width: int) -> dict:
@@ -202,13 +207,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dic
         for _, block in blocks(batches):
             sets, sizes = shingle_sets(block, width)
             ends = np.cumsum(sizes)
-            data = sets.tobytes()
+            data, maps = sets.tobytes(), _bitmaps(sets, sizes)
+            outline = np.bitwise_xor.reduce(maps.reshape(len(sizes), -1, OUTLINE_WORDS), axis=1)  # folded, with the same bound
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_codes(sets, sizes)), pa.array(sizes.astype(np.int64)), _bitmaps(sets, sizes),
+                [pa.array(_codes(sets, sizes)), pa.array(sizes.astype(np.int64)), _lists(maps), _lists(outline),
                  pa.array([data[8 * (e - n):8 * e] for e, n in zip(ends.tolist(), sizes.tolist())], pa.binary())],
-                names=["code", "n", "bitmap", "shingles"])
+                names=["code", "n", "bitmap", "outline", "shingles"])
 
-    sets = chosen.select("text").mapInArrow(full_sets, "code bigint, n bigint, bitmap array<bigint>, shingles binary").checkpoint()
+    sets = chosen.select("text").mapInArrow(full_sets, "code bigint, n bigint, bitmap array<bigint>, outline array<bigint>, shingles binary").checkpoint()
 
     sizes = tiles.groupBy("cell").agg(F.count(F.lit(1)).alias("members"))
     weight = tiles.join(sizes, "cell").groupBy("code").agg(F.sum("members").alias("weight"))
@@ -223,9 +229,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dic
         return rows.join(found, code, "left").withColumn(label, F.coalesce(label, code))
 
     members = labelled(labelled(placed, "code", "own"), "centre", "main").checkpoint()
-    left = members.where("own <> main").select("cell", F.col("code").alias("a"), F.col("own").alias("own_a"))
-    others = members.where("code <> centre").select("cell", F.col("code").alias("b"), F.col("own").alias("own_b"))
-    rest = left.join(others, "cell").where("own_a <> own_b") \
+    open_tiles = members.join(members.where("own <> main").select("cell").distinct(), "cell", "left_semi") \
+        .where("code <> centre").join(sets.select("code", "n", "outline").dropDuplicates(["code"]), "code")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("cell", F.col("code").alias(name), F.col("own").alias(f"own_{name}"), F.col("n").alias(f"n_{name}"),
+                           F.col("outline").alias(f"outline_{name}"))
+
+    left, others = side(open_tiles.where("own <> main"), "a"), side(open_tiles, "b")
+    apart = sum((F.bit_count(F.col("outline_a")[k].bitwiseXOR(F.col("outline_b")[k])) for k in range(OUTLINE_WORDS)), F.lit(0))
+    apart = F.greatest(apart, F.abs(F.col("n_a") - F.col("n_b")))
+    total = F.col("n_a") + F.col("n_b")
+    possible = 100 * (total - apart) >= percent * (total + apart)
+    rest = left.join(others, (left["cell"] == others["cell"]) & (F.col("own_a") != F.col("own_b")) & possible) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     if not rest.isEmpty():
         labels = connected_components(links.unionByName(_similar(rest, sets, percent)))
