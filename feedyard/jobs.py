@@ -17,11 +17,13 @@ from feedyard.feeds import BOOKS, CLIENTS, POSITION_A_COLUMNS, POSITIONS_A, POSI
 from feedyard.functions.rundate import RunDate
 from feedyard.plans import deliveries as D
 from feedyard.plans import landing as L
+from feedyard.plans import masters as M
 from feedyard.plans import positions as P
 from feedyard.plans import quotes as Q
 from feedyard.plans import reference as R
 from feedyard.plans import ticker_files as T
 from feedyard.session import apply_job_conf, join_path, new_run_dir
+from feedyard.sinks.writes import current_version, write_snapshot
 from feedyard.sources.deliveries import read_table
 
 DATED = ["position_lines", "client_lines", "book_lines", "security_lines"]
@@ -157,6 +159,10 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.late_deliveries(_tables(spark, tables_dir, DATED))
 
 
+def delivery_sla_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.delivery_sla_report(_tables(spark, tables_dir, DATED))
+
+
 def validate_position_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every latest-delivery position line; write ok and quarantined lines in one pass."""
     lines = _table(spark, tables_dir, "position_lines")
@@ -242,6 +248,10 @@ def sample_positions_by_book(spark, tables_dir):
     return P.sample_positions_by_book(_history(spark, tables_dir))
 
 
+def position_limit_breaches(spark, tables_dir):
+    return P.position_limit_breaches(_history(spark, tables_dir), _table(spark, tables_dir, "book_limits"))
+
+
 def position_day_over_day_change(spark, tables_dir):
     return P.position_day_over_day_change(_history(spark, tables_dir))
 
@@ -333,20 +343,48 @@ def client_country_check(spark, tables_dir):
     return R.client_country_check(R.clients_by_day(t["client_lines"]), R.countries(t["country_lines"]))
 
 
+def _upserted(spark, rows, day_rows, label, key, attrs):
+    """A stored master: all days but the last built in one pass, then the last one merged as a daily run does."""
+    path = L.snapshot_path(new_run_dir(spark, label), label)
+    day = R.latest_date(rows)
+    for part in (rows.where(F.col("business_date") < F.lit(day)), rows.where(F.col("business_date") == F.lit(day))):
+        M.merge_master(spark, path, day_rows(part), key, attrs)
+    return spark.read.parquet(current_version(spark, path)), day
+
+
 def security_master_upsert(spark, tables_dir):
-    return R.security_master_upsert(R.securities_by_day(_table(spark, tables_dir, "security_lines")))
+    """Current security master by sdr_id, with first and last sighting and activity."""
+    rows = R.securities_by_day(_table(spark, tables_dir, "security_lines"))
+    master, day = _upserted(spark, rows, R.security_day_rows, "security_master", "sdr_id", R.SECURITY_MASTER_ATTRS)
+    return master.withColumn("active", F.col("last_seen") == F.lit(day))
 
 
 def book_master_upsert(spark, tables_dir):
-    return R.book_master_upsert(R.books_by_day(_table(spark, tables_dir, "book_lines")))
+    """Current book master by book_id."""
+    rows = R.books_by_day(_table(spark, tables_dir, "book_lines"))
+    return _upserted(spark, rows, R.book_day_rows, "book_master", "book_id", R.BOOK_MASTER_ATTRS)[0]
+
+
+def _with_validity(spark, rows, day_rows, label, key, tracked):
+    """Stored validity intervals: all days but the last built in one pass, then the last one merged."""
+    path = L.snapshot_path(new_run_dir(spark, label), label)
+    day = R.latest_date(rows)
+    earlier = rows.where(F.col("business_date") < F.lit(day))
+    write_snapshot(R.validity_intervals(day_rows(earlier), key, tracked, earlier), path)
+    M.merge_validity_day(spark, path, day_rows(rows.where(F.col("business_date") == F.lit(day))), key, tracked, day)
+    return spark.read.parquet(current_version(spark, path))
 
 
 def client_master_scd2(spark, tables_dir):
-    return R.client_master_scd2(R.clients_by_day(_table(spark, tables_dir, "client_lines")))
+    """History of client attributes as validity intervals."""
+    rows = R.clients_by_day(_table(spark, tables_dir, "client_lines"))
+    return _with_validity(spark, rows, R.tracked_client_rows, "client_history", "client_id", R.CLIENT_TRACKED)
 
 
 def security_master_scd2(spark, tables_dir):
-    return R.security_master_scd2(R.securities_by_day(_table(spark, tables_dir, "security_lines")))
+    """History of security terms and ratings as validity intervals."""
+    rows = R.securities_by_day(_table(spark, tables_dir, "security_lines"))
+    return _with_validity(spark, rows, R.tracked_security_rows, "security_history", "sdr_id", R.SECURITY_TRACKED)
 
 
 def security_rating_changes(spark, tables_dir):
@@ -369,7 +407,9 @@ def client_hierarchy_closure(spark, tables_dir):
 
 def parent_client_rollup(spark, tables_dir):
     t = _tables(spark, tables_dir, ["position_lines", "book_lines", "client_lines"])
-    exposure = R.client_exposure(P.position_history(t["position_lines"]), R.books_by_day(t["book_lines"]))
+    day = F.lit(R.latest_date(P.position_history(t["position_lines"])))
+    positions, books = (t[name].where(F.col("business_date") == day) for name in ("position_lines", "book_lines"))
+    exposure = R.client_exposure(P.position_history(positions), R.books_by_day(books))
     closure = client_hierarchy_closure(spark, tables_dir)
     return R.parent_client_rollup(exposure, closure)
 
@@ -478,15 +518,15 @@ def single_ticker_drawdown(spark, tables_dir):
 # --- models ----------------------------------------------------------------------------
 
 def ticker_price_forecast(spark, tables_dir, horizon: int = 5):
-    from feedyard.plans import models as M
-    return M.ticker_price_forecast(_daily(spark, tables_dir), horizon)
+    from feedyard.plans import models
+    return models.ticker_price_forecast(_daily(spark, tables_dir), horizon)
 
 
 def position_anomaly_scores(spark, tables_dir):
-    from feedyard.plans import models as M
-    return M.position_anomaly_scores(_history(spark, tables_dir))
+    from feedyard.plans import models
+    return models.position_anomaly_scores(_history(spark, tables_dir))
 
 
 def ticker_return_clusters(spark, tables_dir, k: int = 4):
-    from feedyard.plans import models as M
-    return M.ticker_return_clusters(Q.ticker_daily_returns(_daily(spark, tables_dir)), k)
+    from feedyard.plans import models
+    return models.ticker_return_clusters(Q.ticker_daily_returns(_daily(spark, tables_dir)), k)

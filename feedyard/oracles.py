@@ -41,6 +41,8 @@ def oracle_queries() -> dict[str, str]:
         "unmatched_position_securities": reference.UNMATCHED_POSITION_SECURITIES_SQL,
         "client_domicile_exposure": reference.CLIENT_DOMICILE_EXPOSURE_SQL,
         "latest_deliveries": deliveries.LATEST_DELIVERIES_SQL,
+        "delivery_sla_report": deliveries.DELIVERY_SLA_REPORT_SQL,
+        "position_limit_breaches": positions.POSITION_LIMIT_BREACHES_SQL,
         "late_deliveries": deliveries.LATE_DELIVERIES_SQL,
         "dedupe_position_lines": deliveries.DEDUPE_POSITION_LINES_SQL,
         "validate_position_lines": deliveries.VALIDATE_POSITION_LINES_SQL,

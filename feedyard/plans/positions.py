@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedyard.functions.parse import parse_feed_date, parse_decimal, parse_int, parse_long
 from feedyard.functions.text import split_keep_empty
+from feedyard.operators.joins import bounded_broadcast
 from feedyard.operators.records import header_like
 from feedyard.sources.deliveries import latest_lines
 
@@ -230,6 +231,20 @@ def sample_positions_by_book(history: DataFrame, fraction: float = 0.01, seed: i
     return history.where(u < F.lit(fraction)).select("line_id", "business_date", "book_name")
 
 
+def position_limit_breaches(history: DataFrame, book_limits: DataFrame) -> DataFrame:
+    """Positions whose absolute current quantity exceeds the smallest limit of their book.
+
+    Exact repeated lines of one delivery give one breach, that of the smallest
+    ``line_id``. Books without a limit cannot be in breach.
+    """
+    limits = book_limits.where("max_abs_qty is not null").groupBy("book_name").agg(F.min("max_abs_qty").alias("max_abs_qty"))
+    excess = (F.abs("current_qty") - F.col("max_abs_qty")).alias("excess")
+    over = history.join(bounded_broadcast(limits), "book_name").where(F.abs("current_qty") > F.col("max_abs_qty"))
+    columns = ["business_date", "feed", "firm_identifier", "book_name", "isin", "current_qty", "max_abs_qty"]
+    once = over.groupBy(*columns, "sender", F.sha2("line", 256).alias("digest")).agg(F.min("line_id").alias("line_id"))
+    return once.select("line_id", *columns, excess)
+
+
 def integer_mean_by_key(df: DataFrame, key: str, value: Column) -> DataFrame:
     """Per key: total, count and mean truncated toward zero of readable integers."""
     v = df.select(F.col(key), value.alias("_v")).where(F.col("_v").isNotNull())
@@ -239,8 +254,10 @@ def integer_mean_by_key(df: DataFrame, key: str, value: Column) -> DataFrame:
 
 def position_day_over_day_change(history: DataFrame) -> DataFrame:
     """Change of each firm identifier's current quantity against the feed's previous business date."""
-    # Exact repeated lines of one delivery count once: dedupe on the parsed row.
-    distinct_rows = history.dropDuplicates(["feed", "sender", "business_date", "line"])
+    # Exact repeated lines of one delivery count once.
+    # The digest of a line is shuffled, not the line, which can be long.
+    distinct_rows = history.select("feed", "sender", "business_date", "firm_identifier", "current_qty",
+                                   F.sha2("line", 256).alias("digest")).distinct()
     qty = distinct_rows.groupBy("feed", "business_date", "firm_identifier").agg(
         F.sum("current_qty").alias("qty"))
     # One row per feed and day: bounded by the calendar, so broadcasting it is safe.
@@ -440,3 +457,15 @@ SELECT coalesce(c.feed, p.feed) AS feed, coalesce(c.business_date, p.business_da
 FROM cur c FULL OUTER JOIN prev p
   ON c.feed = p.feed AND c.business_date = p.business_date AND c.firm_identifier = p.firm_identifier
 """
+
+POSITION_LIMIT_BREACHES_SQL = POSITION_HISTORY_SQL + """
+, once AS (
+  SELECT min(h.line_id) AS line_id FROM history h JOIN position_lines p USING (line_id)
+  GROUP BY h.feed, h.sender, h.business_date, p.line
+),
+limits AS (SELECT book_name, min(max_abs_qty) AS max_abs_qty FROM book_limits GROUP BY book_name)
+SELECT h.line_id, h.business_date, h.feed, h.firm_identifier, h.book_name, h.isin, h.current_qty, l.max_abs_qty,
+       abs(h.current_qty) - l.max_abs_qty AS excess
+FROM history h JOIN once USING (line_id) JOIN limits l ON l.book_name = h.book_name
+WHERE abs(h.current_qty) > l.max_abs_qty
+"""

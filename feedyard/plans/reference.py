@@ -123,27 +123,30 @@ def unmatched_position_securities(history: DataFrame, securities: DataFrame) ->
 ENRICH_ATTRS = ["sdr_id", "issuer_name", "s_p_lt_rating", "coupon_maturity_date"]
 
 
-def enrich_positions(history: DataFrame, securities: DataFrame) -> DataFrame:
-    """History rows with the matching security: by isin, else cusip, else bloomberg id."""
-    out = history
-    for ident in ("isin", "cusip", "bloomberg"):
-        lookup = smallest_by(securities.where(F.col(ident) != ""), ["business_date", ident],
-                             ["sdr_id"], ENRICH_ATTRS)
-        lookup = lookup.select(F.col("business_date").alias("_bd"), F.col(ident).alias(f"_k_{ident}"),
-                               F.struct(*ENRICH_ATTRS).alias(f"_m_{ident}"))
-        out = out.join(lookup, (F.col("business_date") == F.col("_bd"))
-                       & (F.col(ident) == F.col(f"_k_{ident}")), "left").drop("_bd")
-    matched_by = (F.when(F.col("_m_isin").isNotNull(), "isin")
-                  .when(F.col("_m_cusip").isNotNull(), "cusip")
-                  .when(F.col("_m_bloomberg").isNotNull(), "bloomberg"))
-    match = F.coalesce("_m_isin", "_m_cusip", "_m_bloomberg")
-    out = out.withColumn("matched_by", matched_by).withColumn("_m", match)
-    out = out.withColumns({
-        "sdr_id": F.col("_m.sdr_id"), "issuer_name": F.col("_m.issuer_name"),
+def enrich_positions(rows: DataFrame, securities: DataFrame) -> DataFrame:
+    """``rows`` with the matching security: by isin, else cusip, else bloomberg id.
+
+    Each distinct set of identifiers is resolved once. Blank identifiers take
+    no part in the search, however many rows have them.
+    """
+    idents = ["isin", "cusip", "bloomberg"]
+
+    def listed(df: DataFrame, *keep: str) -> DataFrame:
+        named = F.array(*[F.struct(F.lit(rank).alias("rank"), F.col(c).alias("ident")) for rank, c in enumerate(idents)])
+        return df.select("business_date", *keep, F.explode(F.filter(named, lambda x: x["ident"] != "")).alias("_id")) \
+            .select("business_date", *keep, "_id.*")
+
+    known = smallest_by(listed(securities, *ENRICH_ATTRS), ["business_date", "rank", "ident"], ["sdr_id"], ENRICH_ATTRS)
+    wanted = listed(rows.select("business_date", *idents).distinct(), *idents)
+    match = F.min_by(F.struct(F.element_at(F.array(*map(F.lit, idents)), F.col("rank") + 1).alias("matched_by"), *ENRICH_ATTRS),
+                     "rank").alias("_m")
+    found = wanted.join(known, ["business_date", "rank", "ident"]).groupBy("business_date", *idents).agg(match)
+    out = rows.join(found, ["business_date", *idents], "left")
+    return out.withColumns({
+        "matched_by": F.col("_m.matched_by"), "sdr_id": F.col("_m.sdr_id"), "issuer_name": F.col("_m.issuer_name"),
         "s_p_lt_rating": F.col("_m.s_p_lt_rating"),
         "maturity_date": parse_mdy(F.col("_m.coupon_maturity_date")),
-    })
-    return out.drop("_m", "_m_isin", "_m_cusip", "_m_bloomberg", "_k_isin", "_k_cusip", "_k_bloomberg")
+    }).drop("_m")
 
 
 def security_enrichment(history: DataFrame, securities: DataFrame) -> DataFrame:
@@ -159,14 +162,16 @@ def whole_years_between(start: Column, end: Column) -> Column:
 
 def maturity_ladder(history: DataFrame, securities: DataFrame) -> DataFrame:
     """Face position per book bucketed by whole years to the security's maturity."""
-    rows = enrich_positions(history, securities)
+    held = history.groupBy("business_date", "book_name", "isin", "cusip", "bloomberg").agg(
+        F.count(F.lit(1)).alias("positions"), F.sum("face_qty").alias("face"))
+    rows = enrich_positions(held, securities)
     m, b = F.col("maturity_date"), F.col("business_date")
     years = whole_years_between(b, m)
     bucket = (F.when(m.isNull(), "unknown").when(m < b, "matured")
               .when(years < 1, "0-1").when(years < 3, "1-3").when(years < 5, "3-5")
               .when(years < 10, "5-10").otherwise("10+"))
     return rows.withColumn("bucket", bucket).groupBy("business_date", "book_name", "bucket").agg(
-        F.count(F.lit(1)).alias("positions"), F.sum("face_qty").alias("face"))
+        F.sum("positions").alias("positions"), F.sum("face").alias("face"))
 
 
 # --- consistency checks -----------------------------------------------------------------
@@ -202,32 +207,11 @@ def _day_rows_smallest(rows: DataFrame, key: str, order_cols: list[str]) -> Data
     return smallest_by(rows, ["business_date", key], order_cols)
 
 
-def upsert_master(master: DataFrame | None, day_rows: DataFrame, key: str, attrs: list[str],
-                  day: _dt.date) -> DataFrame:
-    """Merge one day's rows (one per key) into a master keyed by ``key``.
-
-    New keys are inserted, existing keys take the day's attributes and
-    last_seen, keys absent that day are kept. Merging the same day again gives
-    the same master.
-    """
-    d = F.lit(day).cast("date")
-    incoming = day_rows.select(key, *attrs, d.alias("_day"))
-    if master is None:
-        return incoming.select(key, *attrs, F.col("_day").alias("first_seen"), F.col("_day").alias("last_seen"))
-    merged = master.join(incoming, key, "full")
-    out = [F.col(key)]
-    for a in attrs:
-        out.append(F.when(F.col("_day").isNotNull(), incoming[a]).otherwise(master[a]).alias(a))
-    out.append(F.least(master["first_seen"], F.col("_day")).alias("first_seen"))
-    out.append(F.greatest(master["last_seen"], F.col("_day")).alias("last_seen"))
-    return merged.select(*out)
-
-
 def master_from_history(day_rows: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """The master after upserting every day in date order, computed in one aggregation.
 
     The latest day's attributes win, first and last sightings are the min and
-    max dates: exactly what repeated :func:`upsert_master` calls produce.
+    max dates: exactly what merging day after day produces.
     """
     latest = F.max_by(F.struct(*[F.col(a) for a in attrs]), F.col("business_date")).alias("_latest")
     agg = day_rows.groupBy(key).agg(latest, F.min("business_date").alias("first_seen"),
@@ -235,19 +219,17 @@ def master_from_history(day_rows: DataFrame, key: str, attrs: list[str]) -> Data
     return agg.select(key, *[F.col(f"_latest.{a}").alias(a) for a in attrs], "first_seen", "last_seen")
 
 
-def security_master_upsert(securities: DataFrame) -> DataFrame:
-    """Current security master keyed by sdr_id with first and last sighting and activity."""
-    day_rows = _day_rows_smallest(securities, "sdr_id", SECURITY_COLUMNS)
-    master = master_from_history(day_rows, "sdr_id", SECURITY_MASTER_ATTRS)
-    last_day = latest_date(securities)
-    return master.withColumn("active", F.col("last_seen") == F.lit(last_day)) \
-        .select("sdr_id", *SECURITY_MASTER_ATTRS, "first_seen", "last_seen", "active")
+def security_day_rows(securities: DataFrame) -> DataFrame:
+    """One row per sdr_id and business date for the security master."""
+    return _day_rows_smallest(securities, "sdr_id", SECURITY_COLUMNS)
+
+
+BOOK_MASTER_ATTRS = ["book_name", "client_id"]
 
 
-def book_master_upsert(books: DataFrame) -> DataFrame:
-    """Current book master keyed by book_id."""
-    day_rows = _day_rows_smallest(books, "book_id", ["book_name", "client_id"])
-    return master_from_history(day_rows, "book_id", ["book_name", "client_id"])
+def book_day_rows(books: DataFrame) -> DataFrame:
+    """One row per book_id and business date for the book master."""
+    return _day_rows_smallest(books, "book_id", BOOK_MASTER_ATTRS)
 
 
 def business_day_index(days: DataFrame) -> DataFrame:
@@ -285,16 +267,16 @@ SECURITY_TRACKED = ["isin", "issuer_name", "coupon_rate", "coupon_maturity_date"
                     "moodys_it_rating", "fitch_it_rating"]
 
 
-def client_master_scd2(clients: DataFrame) -> DataFrame:
+def tracked_client_rows(clients: DataFrame) -> DataFrame:
+    """One row per client and business date with the tracked values, header rows excluded."""
     rows = clients.where(_not_header_any_case("client_id", "client_id"))
-    day_rows = _day_rows_smallest(rows, "client_id", CLIENT_TRACKED)
-    return validity_intervals(day_rows, "client_id", CLIENT_TRACKED, clients)
+    return _day_rows_smallest(rows, "client_id", CLIENT_TRACKED)
 
 
-def security_master_scd2(securities: DataFrame) -> DataFrame:
+def tracked_security_rows(securities: DataFrame) -> DataFrame:
+    """One row per security and business date with the tracked values, header rows excluded."""
     rows = securities.where(_not_prefix_any_case("issue_name", "issue_name"))
-    day_rows = _day_rows_smallest(rows, "sdr_id", SECURITY_TRACKED)
-    return validity_intervals(day_rows, "sdr_id", SECURITY_TRACKED, securities)
+    return _day_rows_smallest(rows, "sdr_id", SECURITY_TRACKED)
 
 
 def security_rating_changes(scd2: DataFrame) -> DataFrame:
@@ -345,7 +327,7 @@ def security_additions_removals(securities: DataFrame) -> DataFrame:
 # --- client hierarchy ----------------------------------------------------------------
 
 def latest_date(rows: DataFrame) -> _dt.date:
-    """The latest business date: one scalar, answered largely from Parquet statistics."""
+    """The latest business date: one scalar."""
     return rows.agg(F.max("business_date")).collect()[0][0]
 
 
@@ -404,9 +386,8 @@ def client_hierarchy_closure(clients: DataFrame) -> DataFrame:
 
 
 def parent_client_rollup(exposure: DataFrame, closure: DataFrame) -> DataFrame:
-    """The latest day's client exposure rolled up to ultimate parents."""
-    latest = latest_day_rows(exposure)
-    rows = latest.join(closure.select("client_id", "ultimate_parent"), "client_id", "left")
+    """One day's client exposure rolled up to ultimate parents."""
+    rows = exposure.join(closure.select("client_id", "ultimate_parent"), "client_id", "left")
     return rows.groupBy("ultimate_parent").agg(
         F.countDistinct("client_id").alias("clients"), F.sum("positions").alias("positions"),
         F.sum("market_value").alias("market_value"), F.sum("gross_value").alias("gross_value"))

@@ -9,7 +9,7 @@ from feedyard import jobs
 from feedyard.oracles import oracle_queries
 
 TABLES = ["position_lines", "client_lines", "book_lines", "security_lines", "country_lines",
-          "quote_lines", "ticker_quote_lines"]
+          "quote_lines", "ticker_quote_lines", "book_limits"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
