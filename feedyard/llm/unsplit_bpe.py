@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 from feedyard.llm.batches import map_texts
 
 LEAF = 2048  # characters of a run that are encoded as one piece
-CACHED_WORDS = 250_000  # words whose encoding a worker keeps before it starts anew
+CACHED_WORDS = 1_000_000  # words whose encoding a worker keeps before it starts anew: about 200 MB
+JOINED_WORDS = 1000  # words that one call encodes
 
 ENCODED = "n_tokens bigint, ids binary, decoded string"
 
@@ -37,7 +38,8 @@ class Encoder:
         self.tokenizer.no_padding()
         self.bare = Tokenizer(self.tokenizer.model)  # merge rules only
         self.leaf = leaf
-        self.known: dict[bytes, tuple[bytes, bytes]] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
 
     def _pieces(self, run: str, spans: list[tuple[int, int]]) -> list[list[Token]]:
@@ -79,7 +81,7 @@ class Encoder:
                 return head + window[max(first, 0):last + 1] + tail
             reach *= 2
 
-    def _long_word(self, word: str) -> tuple[list[int], list[str]]:
+    def _long_word(self, word: str) -> list[int]:
         ids: list[int] = []
         while word:
             at, name = min(((word.find(s), s) for s in self.special if s in word), default=(len(word), ""))
@@ -89,28 +91,40 @@ class Encoder:
                 ids += self.encode_run(run)
             if name:
                 ids.append(self.special[name])
-        return ids, [self.tokenizer.id_to_token(i) for i in ids]
-
-    def encode(self, texts: list[bytes]) -> list[tuple[bytes, bytes]]:
+        return ids
+
+    def _words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word. A special token between words lets one call encode them all."""
+        for mark, code in self.special.items():
+            joined = self.tokenizer.encode_batch_fast([mark.join([w.decode("utf-8") for w in words])], add_special_tokens=False)
+            ids = np.array(joined[0].ids, "<u4")
+            ends = np.flatnonzero(ids == code)
+            if len(ends) == len(words) - 1:  # else a word holds the mark itself
+                data = ids.tobytes()
+                return [data[4 * a:4 * b] for a, b in zip([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)])]
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def encode(self, texts: list[bytes]) -> list[tuple[bytes, str]]:
         """For each text its ids as little-endian 32-bit integers and its tokens joined by spaces."""
         known, split = self.known, [t.split() for t in texts]
-        missing = list({w for words in split for w in words if w not in known})
+        met = set().union(*split)
+        missing = list(met.difference(known))
         if len(known) + len(missing) > CACHED_WORDS and known:
             known.clear()
-            missing = list({w for words in split for w in words})
-        short = [w for w in missing if len(w) <= self.leaf]
+            missing = list(met)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        for w, e in zip(short, self.tokenizer.encode_batch([w.decode("utf-8") for w in short],
-                                                           add_special_tokens=False)):
-            known[w] = np.array(e.ids, "<u4").tobytes(), " ".join(e.tokens).encode()
+        short = [w for w in missing if len(w) <= self.leaf]
+        for k in range(0, len(short), JOINED_WORDS):
+            some = short[k:k + JOINED_WORDS]
+            known.update(zip(some, self._words(some)))
         for w in missing:
             if len(w) > self.leaf:
-                ids, tokens = self._long_word(w.decode("utf-8"))
-                known[w] = np.array(ids, "<u4").tobytes(), " ".join(tokens).encode()
+                known[w] = np.array(self._long_word(w.decode("utf-8")), "<u4").tobytes()
         out = []
         for words in split:
-            found = [known[w] for w in words]
-            out.append((b"".join([f[0] for f in found]), b" ".join([f[1] for f in found if f[1]])))
+            ids = b"".join(map(known.__getitem__, words))
+            out.append((ids, " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))))
         return out
 
 
@@ -136,6 +150,6 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         rows = _encoders[definition].encode(texts)
         return {"n_tokens": np.array([len(ids) // 4 for ids, _ in rows], np.int64),
                 "ids": pa.array([ids for ids, _ in rows], pa.binary()),
-                "decoded": pa.array([text for _, text in rows], pa.binary()).cast(pa.string())}
+                "decoded": pa.array([text for _, text in rows], pa.string())}
 
     return map_texts(docs, run, ENCODED)
