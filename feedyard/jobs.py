@@ -163,6 +163,10 @@ def delivery_sla_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.delivery_sla_report(_tables(spark, tables_dir, DATED))
 
 
+def feed_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.feed_field_profile(_tables(spark, tables_dir, DATED))
+
+
 def validate_position_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every latest-delivery position line; write ok and quarantined lines in one pass."""
     lines = _table(spark, tables_dir, "position_lines")
@@ -252,6 +256,14 @@ def position_limit_breaches(spark, tables_dir):
     return P.position_limit_breaches(_history(spark, tables_dir), _table(spark, tables_dir, "book_limits"))
 
 
+def restated_book_exposure(spark, tables_dir):
+    return P.restated_book_exposure(_table(spark, tables_dir, "position_lines"))
+
+
+def value_unpriced_positions(spark, tables_dir):
+    return P.value_unpriced_positions(_history(spark, tables_dir))
+
+
 def position_day_over_day_change(spark, tables_dir):
     return P.position_day_over_day_change(_history(spark, tables_dir))
 

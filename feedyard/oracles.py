@@ -42,6 +42,9 @@ def oracle_queries() -> dict[str, str]:
         "client_domicile_exposure": reference.CLIENT_DOMICILE_EXPOSURE_SQL,
         "latest_deliveries": deliveries.LATEST_DELIVERIES_SQL,
         "delivery_sla_report": deliveries.DELIVERY_SLA_REPORT_SQL,
+        "feed_field_profile": deliveries.FEED_FIELD_PROFILE_SQL,
+        "restated_book_exposure": positions.RESTATED_BOOK_EXPOSURE_SQL,
+        "value_unpriced_positions": positions.VALUE_UNPRICED_POSITIONS_SQL,
         "position_limit_breaches": positions.POSITION_LIMIT_BREACHES_SQL,
         "late_deliveries": deliveries.LATE_DELIVERIES_SQL,
         "dedupe_position_lines": deliveries.DEDUPE_POSITION_LINES_SQL,

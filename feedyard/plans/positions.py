@@ -17,6 +17,7 @@ from feedyard.functions.parse import parse_feed_date, parse_decimal, parse_int,
 from feedyard.functions.text import split_keep_empty
 from feedyard.operators.joins import bounded_broadcast
 from feedyard.operators.records import header_like
+from feedyard.plans.deliveries import VALIDATE_POSITION_LINES_SQL, has_bad_number
 from feedyard.sources.deliveries import latest_lines
 
 POSITION_WIDTH = 29
@@ -245,6 +246,37 @@ def position_limit_breaches(history: DataFrame, book_limits: DataFrame) -> DataF
     return once.select("line_id", *columns, excess)
 
 
+def restated_book_exposure(position_lines: DataFrame) -> DataFrame:
+    """Each book's exposure as known at the end of the business date (UTC), beside the figure after all corrections."""
+    on_time = F.col("delivered_at") < F.to_timestamp(F.date_add("business_date", 1))
+
+    def exposure(lines: DataFrame, name: str) -> DataFrame:
+        return position_history(lines).groupBy("business_date", "book_name").agg(
+            F.count(F.lit(1)).alias(f"{name}_positions"), F.sum("market_value").alias(f"{name}_value"))
+
+    both = exposure(position_lines.where(on_time), "reported") \
+        .join(exposure(position_lines, "final"), ["business_date", "book_name"], "full")
+    return both.select("business_date", "book_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("reported_positions", "final_positions")],
+                       "reported_value", "final_value")
+
+
+def value_unpriced_positions(history: DataFrame) -> DataFrame:
+    """Positions delivered without a price, valued at their security's last known price.
+
+    A security's price on a day is the mean mid of that day's rows; a later
+    day's price is never used. Lines with shifted fields are left out. Prices
+    are carried forward over one row for each security and day.
+    """
+    rows = history.where(~has_bad_number(split_keep_empty("line")))
+    so_far = Window.partitionBy("isin").orderBy("business_date")
+    daily = rows.where("isin <> ''").groupBy("isin", "business_date").agg(F.avg("mid").alias("price"))
+    known = F.last(F.when(F.col("price").isNotNull(), F.struct("business_date", "price")), ignorenulls=True).over(so_far)
+    prices = daily.select("isin", "business_date", known.alias("known"))
+    return rows.where("mid is null and current_qty is not null").join(prices, ["isin", "business_date"], "left").select(
+        "line_id", "business_date", "book_name", "isin", "current_qty", F.col("known")["business_date"].alias("price_date"),
+        F.col("known")["price"].alias("est_price"), (F.col("current_qty") * F.col("known")["price"]).alias("est_value"))
+
+
 def integer_mean_by_key(df: DataFrame, key: str, value: Column) -> DataFrame:
     """Per key: total, count and mean truncated toward zero of readable integers."""
     v = df.select(F.col(key), value.alias("_v")).where(F.col("_v").isNotNull())
@@ -469,3 +501,31 @@ SELECT h.line_id, h.business_date, h.feed, h.firm_identifier, h.book_name, h.isi
 FROM history h JOIN once USING (line_id) JOIN limits l ON l.book_name = h.book_name
 WHERE abs(h.current_qty) > l.max_abs_qty
 """
+
+RESTATED_BOOK_EXPOSURE_SQL = """
+WITH reported AS (
+""" + POSITION_HISTORY_SQL.replace("WITH ", """WITH position_lines AS (
+  SELECT * FROM main.position_lines WHERE delivered_at < CAST(business_date + INTERVAL 1 DAY AS TIMESTAMPTZ)
+), """, 1) + """
+  SELECT business_date, book_name, count(*) AS n, sum(market_value) AS v FROM history GROUP BY ALL
+),
+final AS (
+""" + POSITION_HISTORY_SQL + """
+  SELECT business_date, book_name, count(*) AS n, sum(market_value) AS v FROM history GROUP BY ALL
+)
+SELECT business_date, book_name, coalesce(r.n, 0) AS reported_positions, coalesce(f.n, 0) AS final_positions,
+       r.v AS reported_value, f.v AS final_value
+FROM reported r FULL JOIN final f USING (business_date, book_name)
+"""
+
+VALUE_UNPRICED_POSITIONS_SQL = POSITION_HISTORY_SQL + """
+, good AS (
+  SELECT * FROM history WHERE line_id NOT IN (SELECT line_id FROM (""" + VALIDATE_POSITION_LINES_SQL + """) WHERE status = 'bad_number')
+),
+prices AS (
+  SELECT isin, business_date AS price_date, avg(mid) AS price FROM good WHERE isin <> '' AND mid IS NOT NULL GROUP BY ALL
+)
+SELECT line_id, business_date, book_name, g.isin, current_qty, price_date, price AS est_price, current_qty * price AS est_value
+FROM good g ASOF LEFT JOIN prices p ON g.isin = p.isin AND g.business_date >= p.price_date
+WHERE mid IS NULL AND current_qty IS NOT NULL
+"""
