@@ -39,7 +39,7 @@ class Encoder:
         self.bare = Tokenizer(self.tokenizer.model)  # merge rules only
         self.leaf = leaf
         self.known: dict[bytes, bytes] = {}
-        self.names = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.names = {i: t.encode() for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
 
     def _pieces(self, run: str, spans: list[tuple[int, int]]) -> list[list[Token]]:
@@ -105,7 +105,7 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def encode(self, texts: list[bytes]) -> list[tuple[bytes, str]]:
+    def encode(self, texts: list[bytes]) -> list[tuple[bytes, bytes]]:
         """For each text its ids as little-endian 32-bit integers and its tokens joined by spaces."""
         known, split = self.known, [t.split() for t in texts]
         met = set().union(*split)
@@ -124,7 +124,7 @@ class Encoder:
         out = []
         for words in split:
             ids = b"".join(map(known.__getitem__, words))
-            out.append((ids, " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))))
+            out.append((ids, b" ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))))
         return out
 
 
@@ -150,6 +150,6 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         rows = _encoders[definition].encode(texts)
         return {"n_tokens": np.array([len(ids) // 4 for ids, _ in rows], np.int64),
                 "ids": pa.array([ids for ids, _ in rows], pa.binary()),
-                "decoded": pa.array([text for _, text in rows], pa.string())}
+                "decoded": pa.array([text for _, text in rows], pa.binary()).cast(pa.string())}
 
     return map_texts(docs, run, ENCODED)
