@@ -410,17 +410,15 @@ def backfill(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> Da
 
 
 def reland_in_arrival_order(spark: SparkSession, position_lines: DataFrame, root: str,
-                            arrival_window: str = "day") -> DataFrame:
+                            arrival_window: str | None = None) -> DataFrame:
     """Process position deliveries in arrival order, re-landing a day whenever its files change.
 
     A delivered file changes its (feed, sender, day) when it carries a higher
     version than every earlier arrival of that group; an identical resend or a
-    late older version changes nothing. Arrivals are taken in windows
-    (``arrival_window``, a ``date_trunc`` unit such as 'hour' or 'day'); at the
-    end of each window every day that changed in it is re-landed from, per
-    sender, the newest file seen so far. Windows bound the work: a day is
-    re-landed once per window with changes, not once per file, however many
-    senders deliver it.
+    late older version changes nothing. Every change re-lands its day from, per
+    sender, the newest file seen so far. With many senders, ``arrival_window``
+    (a ``date_trunc`` unit such as 'hour' or 'day') bounds the work: a day is
+    then re-landed once at the end of each window in which it changed.
 
     Days are independent partitions, so only the order within a day matters:
     the k-th re-landing of every day is written in one job ("generation" k),
@@ -436,11 +434,12 @@ def reland_in_arrival_order(spark: SparkSession, position_lines: DataFrame, root
         .where(F.col("_prior").isNull() | (F.col("version") > F.col("_prior"))) \
         .select(*group, "version", "file_name", "delivered_at")
     # Moments at which a day changes, numbered per day: the generations.
-    window_end = F.date_trunc(arrival_window, "delivered_at") + F.expr(f"INTERVAL 1 {arrival_window.upper()}")
+    window_end = F.col("delivered_at") if arrival_window is None else \
+        F.date_trunc(arrival_window, "delivered_at") + F.expr(f"INTERVAL 1 {arrival_window.upper()} - INTERVAL 1 MICROSECOND")
     moments = events.select("feed", "business_date", window_end.alias("_t")).distinct() \
         .withColumn("gen", F.dense_rank().over(Window.partitionBy("feed", "business_date").orderBy("_t")))
-    # Each event meets only the few arrival windows of its own day.
-    state = events.join(moments, ["feed", "business_date"]).where(F.col("delivered_at") < F.col("_t"))
+    # Each event meets only the moments of its own day.
+    state = events.join(moments, ["feed", "business_date"]).where(F.col("delivered_at") <= F.col("_t"))
     w_last = Window.partitionBy("feed", "business_date", "gen", "sender").orderBy(F.col("delivered_at").desc())
     plan = state.withColumn("_r", F.row_number().over(w_last)).where("_r = 1") \
         .select("feed", "business_date", "gen", "sender", "version", "file_name", "delivered_at").checkpoint()
