@@ -64,6 +64,14 @@ def land_positions_b(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _land_all(spark, tables_dir, POSITIONS_B, "land_positions_b")
 
 
+def reset_positions_b_landing(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """Replace the feed B landing table, which holds every day, by one day's file; all other days go."""
+    lines = _table(spark, tables_dir, "position_lines")
+    path = join_path(new_run_dir(spark, "reset_positions_b_landing"), "positions_b")
+    L.replace_landing(spark, lines, POSITIONS_B, path)
+    return L.replace_landing(spark, lines, POSITIONS_B, path, _run_date(lines, run_date).day)
+
+
 def land_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every day's client file."""
     return _land_all(spark, tables_dir, CLIENTS, "land_clients")

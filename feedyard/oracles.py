@@ -55,6 +55,7 @@ def oracle_queries() -> dict[str, str]:
         "quote_gaps": quotes.QUOTE_GAPS_SQL,
         "land_positions_a": landing.LAND_POSITIONS_A_SQL,
         "land_positions_b": landing.LAND_POSITIONS_B_SQL,
+        "reset_positions_b_landing": landing.RESET_POSITIONS_B_LANDING_SQL,
         "land_clients": landing.LAND_CLIENTS_SQL,
         "standardize_positions_a": landing.STANDARDIZE_POSITIONS_A_SQL,
         "standardize_positions_b": landing.STANDARDIZE_POSITIONS_B_SQL,

@@ -188,6 +188,25 @@ def land_day(spark: SparkSession, lines: DataFrame, layout: FeedLayout, root: st
     return result
 
 
+def replace_landing(spark: SparkSession, lines: DataFrame, layout: FeedLayout, path: str,
+                    day: _dt.date | None = None) -> DataFrame:
+    """Replace a whole landing table by the latest deliveries of ``day`` (default: every day); all other days go.
+
+    The table at ``path`` keeps versions, as snapshots do. The new one is landed
+    beside the old and published when complete, so a day without lines or a
+    short line leaves the old table with all its days. Returns the new table.
+    """
+    given = lines.where(F.col("business_date") == day) if day else lines
+    if layout.feed_code is not None:
+        given = given.where(F.col("feed") == layout.feed_code)
+    if given.isEmpty():
+        raise LoadError(f"no {layout.name} lines for {day or 'any day'}")
+    version = new_run_id()
+    land_feed_days(spark, given, layout, f"{path}/versions/{version}")
+    publish_version(spark, path, version)
+    return read_landing(spark, current_version(spark, path), layout)
+
+
 def read_landing(spark: SparkSession, root: str, layout: FeedLayout) -> DataFrame:
     """The whole landing table, partition columns read as strings."""
     return spark.read.schema(landing_schema(layout)).parquet(landing_path(root, layout))
@@ -527,6 +546,8 @@ LAND_CLIENTS_SQL = (_LATEST_SQL.format(group="sender, business_date", table="cli
 
 _LAST_DAY = "business_date = (SELECT max(business_date) FROM {table})"
 
+RESET_POSITIONS_B_LANDING_SQL = LAND_POSITIONS_B_SQL + " AND " + _LAST_DAY.format(table="position_lines")
+
 STANDARDIZE_POSITIONS_A_SQL = (
     _LATEST_SQL.format(group="feed, sender, business_date", table="position_lines")
     + f"SELECT {_bound(POSITIONS_A.columns)} FROM latest WHERE feed = 'A' "

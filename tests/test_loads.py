@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 
 from helpers import delivery, lines_df
-from feedyard.feeds import BOOKS, CLIENTS, COUNTRIES, POSITION_A_COLUMNS, POSITIONS_A, SECURITIES
+from feedyard.feeds import BOOKS, CLIENTS, COUNTRIES, POSITION_A_COLUMNS, POSITIONS_A, POSITIONS_B, SECURITIES
 from feedyard.plans import landing as L
 from feedyard.plans import deliveries as D
 from feedyard.plans import reference as R
+from feedyard.sinks.writes import current_version
 
 D07, D08 = dt.date(2018, 3, 7), dt.date(2018, 3, 8)
 HEADER_A = ",".join(POSITION_A_COLUMNS)
@@ -154,3 +155,16 @@ def test_whole_table_replace_keeps_only_the_new_day(spark, workdir):
     days = {r["date"] for r in spark.read.schema("v string, year string, month string, date string")
             .parquet(root).collect()}
     assert days == {"08"}
+
+
+def test_replacing_a_landing_table_keeps_the_old_one_on_failure(spark, workdir):
+    good = ",".join(["x"] * 29)
+    first, second, third = (dt.date(2018, 3, d) for d in (6, 7, 8))
+    lines = lines_df(spark, delivery([good], day=first, feed="B"), delivery([good, good], day=second, feed="B"))
+    assert L.replace_landing(spark, lines, POSITIONS_B, workdir).count() == 3
+    short = lines_df(spark, delivery(["a,b"], day=third, feed="B"))  # made up: a line that lost its fields
+    for bad in (lines, short):
+        with pytest.raises(L.LoadError):
+            L.replace_landing(spark, bad, POSITIONS_B, workdir, third)
+        assert L.read_landing(spark, current_version(spark, workdir), POSITIONS_B).count() == 3
+    assert L.replace_landing(spark, lines, POSITIONS_B, workdir, second).count() == 2
