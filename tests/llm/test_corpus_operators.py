@@ -70,6 +70,31 @@ def test_context_probabilities_sum_to_one(spark):
         assert abs((10 ** trie.log10_probability(grams)).sum() - 1) < 1e-9
 
 
+def test_scores_count_every_context_at_any_size(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choice("abcdé ") for _ in range(rng.randint(0, 60)))) for i in range(60)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    training = docs.where("doc_id % 3 > 0")
+    # the count tables in full, one trie for all
+    data = [b"\xff" * 5 + t.encode() + b"\xff" for _, t in rows]
+    grams = [np.array([int.from_bytes(t[k:k + 6], "big") for k in range(len(t) - 5)]) for t in data]
+    keys, counts = np.unique(np.concatenate([g for i, g in enumerate(grams) if i % 3]), return_counts=True)
+    trie = context_model.ContextTrie.build(keys, counts, range(6))
+    want = {i: trie.log10_probability(g).sum() for i, g in enumerate(grams)}
+    # a corpus of any size has contexts below the share that travels to every task
+    for share in (context_model.FREQUENT_GRAM_SHARE, 0.003, 2.0):
+        monkeypatch.setattr(context_model, "FREQUENT_GRAM_SHARE", share)
+        got = {r["doc_id"]: r["score"] for r in context_model.score_texts(docs, training).collect()}
+        assert got.keys() == want.keys() and all(abs(got[i] - want[i]) < 1e-9 for i in want)
+
+
+def test_a_string_seen_once_counts_in_a_large_corpus(spark):
+    docs = spark.createDataFrame([(1, "zyxwvu"), (2, "ab " * 3_000_000)], SCHEMA)
+    got = {r["doc_id"]: r["score"] for r in context_model.score_texts(docs, docs).collect()}
+    # one of two first bytes, then six bytes that each followed once; each gives half a count to the escape
+    assert abs(got[1] - 8 * np.log10(0.5)) < 1e-9
+
+
 def test_slots_are_a_permutation_and_shards_hold_all_tokens(spark, tmp_path):
     for size in (1, 2, 3, 100, 4097):
         assert sorted(training_order.permuted(np.arange(size), size, 5)) == list(range(size))
