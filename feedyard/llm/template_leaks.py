@@ -2,19 +2,21 @@
 
 Words that a question can exchange become typed placeholders. Windows of the
 resulting template are hashed and joined with the benchmark's windows. A hit
-counts when its windows lie on one diagonal, cover enough of the item, and the
+counts when its windows lie on one diagonal or, where words were inserted or
+deleted, on diagonals close to each other, cover enough of the item, and the
 exchanged words map one to one, as they do when a question is only given new
 values. Everything is a DataFrame expression; no Python runs on the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 5  # words
 LEAST_LITERAL = 3  # words of a window that must not be placeholders
 LEAST_COVERED = 0.6  # share of an item's words inside matching windows
+MOST_SHIFT = 10  # words by which insertions and deletions may move parts of an item
 BROADCAST_WINDOWS = 2_000_000  # benchmark windows that may travel to every task: below 100 MB
 
 UNITS = ("mm cm m km in inch inches ft feet yard yards mile miles g kg mg lb lbs pound pounds ounce ounces ton tons "
@@ -98,11 +100,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: dict[str, Column] |
     step = lambda acc, at: F.struct(
         (acc["n"] + F.least(F.lit(WINDOW), at + WINDOW - acc["end"])).alias("n"), (at + WINDOW).alias("end"))
     covered = F.aggregate("starts", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), step, lambda acc: acc["n"])
-    one_to_one = (F.size(F.array_distinct(F.col("pairs.here"))) == F.size("pairs")) & \
-        (F.size(F.array_distinct(F.col("pairs.there"))) == F.size("pairs"))
-    found = diagonals.where(one_to_one).select(
-        "key", "item_id", "item_words", (F.col("diagonal") + F.get("starts", F.lit(0))).alias("first_word"),
-        F.least(covered, F.col("item_words")).alias("matched_words"), F.size("pairs").alias("n_slots"))
+
+    def one_to_one(pairs: Column) -> Column:
+        return (F.size(F.array_distinct(pairs["here"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["there"])) == F.size(pairs))
+
+    def unite(acc: Column, other: Column) -> Column:
+        # a neighbour joins when the exchanged words still map one to one
+        pairs = F.array_union(acc["pairs"], other["pairs"])
+        return F.when(one_to_one(pairs), F.struct(
+            F.least(acc["first_word"], other["first_word"]).alias("first_word"),
+            F.array_union(acc["starts"], other["starts"]).alias("starts"), pairs.alias("pairs"))).otherwise(acc)
+
+    part = F.struct((F.col("diagonal") + F.get("starts", F.lit(0))).alias("first_word"), "starts", "pairs")
+    near = Window.partitionBy("key", "item_id").orderBy("diagonal").rangeBetween(-MOST_SHIFT, MOST_SHIFT)
+    # the neighbours that cover most come first
+    ranked = F.sort_array(F.collect_list(F.struct(F.size("starts").alias("n"), part.alias("part"))).over(near), asc=False)
+    united = diagonals.where(one_to_one(F.col("pairs"))).select("key", "item_id", "item_words", part.alias("part"), ranked.alias("near")) \
+        .select("key", "item_id", "item_words", F.when(F.size("near") == 1, F.col("part")).otherwise(
+            F.aggregate(F.col("near.part"), F.col("part"), unite)).alias("part")) \
+        .select("key", "item_id", "item_words", "part.first_word", F.sort_array("part.starts").alias("starts"), "part.pairs")
+    found = united.select("key", "item_id", "item_words", "first_word",
+                          F.least(covered, F.col("item_words")).alias("matched_words"), F.size("pairs").alias("n_slots"))
     best = found.groupBy("key", "item_id").agg(F.max_by(
         F.struct("first_word", "matched_words", "item_words", "n_slots"),
         F.struct(F.col("matched_words") / F.col("item_words"), -F.col("first_word"))).alias("match"))

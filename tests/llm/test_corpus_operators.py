@@ -62,6 +62,16 @@ def test_leaks_with_exchanged_values(spark):
     assert sorted(r["doc_id"] for r in template_leaks.drop_leaked(docs, items).collect()) == [2, 3, 4, 5]
 
 
+def test_leaks_with_inserted_and_deleted_words(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(38)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id int, text string")
+    rows = [(i, " ".join(["before", *words[:i], "new", *words[i:], "after"])) for i in range(1, 38)]
+    rows += [(100 + i, " ".join([*words[:i], *words[i + 1:]])) for i in range(38)]
+    rows += [(200, " ".join([*words[:13], "new", *words[13:25], *words[26:]])), (201, " ".join(words[:20]))]
+    found = {r["doc_id"] for r in template_leaks.find_leaks(spark.createDataFrame(rows, SCHEMA), items).collect()}
+    assert found == {i for i, _ in rows} - {201}
+
+
 def test_context_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([(1, "abracadabra"), (2, "the then"), (3, None), (4, "é")], SCHEMA)
     trie = context_model.learn_contexts(docs)
