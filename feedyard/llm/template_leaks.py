@@ -1,7 +1,9 @@
 """Find benchmark items in texts, also with other numbers, names or units.
 
 Words that a question can exchange become typed placeholders. Windows of the
-resulting template are hashed and joined with the benchmark's windows. A hit
+resulting template are hashed and joined with the benchmark's windows; windows
+with placeholders are also joined on their own words, which finds plain copies
+of items made mostly of numbers or names. A hit
 counts when its windows lie on one diagonal or, where words were inserted or
 deleted, on diagonals close to each other, cover enough of the item, and the
 exchanged words map one to one, as they do when a question is only given new
@@ -28,11 +30,12 @@ MARKS = r""".,;:!?"'()[]{}<>|*#$%&/\-_=+~`«»„“”‚‘’…–—¿¡"""
 SENTENCE_END = r"[.!?:|]['\")\]]*$"
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """One row for each window: the other columns of ``texts``, ``at``, ``code`` and ``slots``.
+def _windows(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Rows for all windows of the given lengths: the other columns of ``texts``, ``at``, ``length``, ``code`` and ``slots``.
 
-    A text with fewer words than a window is one window. ``slots`` holds the
-    window's words where they are placeholders, else null.
+    ``slots`` holds the window's words where they are placeholders, else null.
+    A window with placeholders has a second row, whose code stands for the
+    words themselves and whose slots are null.
     """
     words = F.filter(F.split("text", r"[ \t\n\r\x0B\f]+"), lambda w: w != "")
 
@@ -52,7 +55,6 @@ def _windows(texts: DataFrame) -> DataFrame:
     numbered = F.array_contains("plain", "<number>")
     typed = plain.select(*others, "words", F.size("words").alias("n_words"), F.when(
         numbered, F.transform("plain", unit)).otherwise(F.col("plain")).alias("plain"))
-    starts = F.when(F.col("n_words") > 0, F.sequence(F.lit(0), F.greatest(F.col("n_words") - WINDOW, F.lit(0))))
     is_slot = lambda word: word.startswith("<")
     slotted = F.exists("plain", is_slot)  # most texts have no placeholder, and none of their windows is looked at
 
@@ -60,15 +62,29 @@ def _windows(texts: DataFrame) -> DataFrame:
         return F.when(is_slot(word), F.lower(F.btrim(F.get("words", i), F.lit(MARKS))))
 
     values = F.when(slotted, F.transform("plain", value)).alias("values")
-    ready = typed.select(*others, "n_words", "plain", values)
+    exact = F.when(slotted, F.transform("plain", lambda w, i: F.coalesce(F.get("values", i), w))).alias("exact")
+    ready = typed.select(*others, "n_words", "plain", values).select("*", exact)
+    none = F.array().cast("array<struct<at:int,length:int,code:bigint,slots:array<string>>>")
 
-    def window(i: Column) -> Column:
-        slots = F.slice("values", i + 1, WINDOW)
-        return F.struct(F.xxhash64(F.slice("plain", i + 1, WINDOW)).alias("code"), F.when(
-            F.col("values").isNotNull(), F.when(F.exists(slots, lambda v: v.isNotNull()), slots)).alias("slots"))
+    def windows(length: int) -> list[Column]:
+        def row(i: Column, words: str, slots: Column) -> Column:
+            return F.struct(i.alias("at"), F.lit(length).alias("length"), F.xxhash64(F.slice(words, i + 1, length)).alias("code"),
+                            slots.alias("slots"))
 
-    rows = ready.select(*others, "n_words", F.posexplode(F.transform(starts, window)).alias("at", "window"))
-    return rows.select(*others, "n_words", "at", "window.code", "window.slots")
+        def has_slot(i: Column) -> Column:
+            return F.exists(F.slice("values", i + 1, length), lambda v: v.isNotNull())
+
+        def template_row(i: Column) -> Column:
+            return row(i, "plain", F.when(F.col("values").isNotNull(), F.when(has_slot(i), F.slice("values", i + 1, length))))
+
+        starts = F.sequence(F.lit(0), F.col("n_words") - length)
+        fits = F.col("n_words") >= length
+        plain_copies = F.transform(F.filter(starts, has_slot), lambda i: row(i, "exact", F.lit(None).cast("array<string>")))
+        return [F.when(fits, F.transform(starts, template_row)).otherwise(none),
+                F.when(fits & F.col("values").isNotNull(), plain_copies).otherwise(none)]
+
+    found = F.concat(*[part for length in lengths for part in windows(length)])
+    return ready.select(*others, "n_words", F.explode(found).alias("window")).select(*others, "n_words", "window.*")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: dict[str, Column] | None = None) -> DataFrame:
@@ -83,13 +99,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: dict[str, Column] |
     names = list(keep)
     texts = docs.select(F.struct(*[c.alias(n) for n, c in keep.items()]).alias("key"), F.col("text").cast("string").alias("text"))
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
-    literal = F.least(F.lit(WINDOW), F.col("n_words")) - F.size(F.filter("slots", lambda v: v.isNotNull()))
+    literal = F.col("length") - F.size(F.filter("slots", lambda v: v.isNotNull()))
     enough = F.col("slots").isNull() | (literal >= F.least(F.lit(LEAST_LITERAL), F.col("n_words")))
-    wanted = _windows(items).where(enough).select(
-        "item_id", F.col("n_words").alias("item_words"), F.col("at").alias("item_at"), "code", F.col("slots").alias("item_slots"))
-    if wanted.count() <= BROADCAST_WINDOWS:
+    # an item with fewer words than a window is one window of its own length
+    own_length = F.col("length") == F.least(F.lit(WINDOW), F.col("n_words"))
+    wanted = _windows(items, list(range(1, WINDOW + 1))).where(own_length & enough).select(
+        "item_id", "length", F.col("n_words").alias("item_words"), F.col("at").alias("item_at"), "code", F.col("slots").alias("item_slots"))
+    lengths = dict(wanted.groupBy("length").count().collect())
+    wanted = wanted.drop("length")
+    if sum(lengths.values()) <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
-    hits = _windows(texts).join(wanted, "code").select(
+    hits = _windows(texts, sorted(lengths) or [WINDOW]).drop("length").join(wanted, "code").select(
         "key", "item_id", "item_words", "item_at", (F.col("at") - F.col("item_at")).alias("diagonal"),
         F.filter(F.arrays_zip(F.col("slots").alias("here"), F.col("item_slots").alias("there")),
                  lambda p: p["there"].isNotNull()).alias("pairs"))

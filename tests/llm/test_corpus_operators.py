@@ -72,6 +72,17 @@ def test_leaks_with_inserted_and_deleted_words(spark):
     assert found == {i for i, _ in rows} - {201}
 
 
+def test_leaks_of_short_items_and_of_items_made_of_values(spark):
+    items = spark.createDataFrame([(1, "Add 12, 15, 18, 21, 24 and 27."), (2, "Name three colours."), (3, "12 + 30")],
+                                  "item_id int, text string")
+    docs = spark.createDataFrame([
+        (1, "First this. Add 12, 15, 18, 21, 24 and 27. Then more."), (2, "Add 13, 16, 19, 22, 25 and 28."),
+        (3, "Please name three colours now, or more."), (4, "Name three colours."), (5, "It is 12 + 30 then."), (6, "12 + 31"),
+        (7, "Name three")], SCHEMA)
+    found = {(r["doc_id"], r["item_id"]) for r in template_leaks.find_leaks(docs, items).collect()}
+    assert found == {(1, 1), (3, 2), (4, 2), (5, 3)}
+
+
 def test_context_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([(1, "abracadabra"), (2, "the then"), (3, None), (4, "é")], SCHEMA)
     trie = context_model.learn_contexts(docs)
