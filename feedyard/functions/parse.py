@@ -22,18 +22,6 @@ MDY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def is_integer_text(c: ColumnOrName) -> Column:
-    return F.coalesce(_col(c).rlike(INTEGER_PATTERN), F.lit(False))
-
-
-def is_decimal_text(c: ColumnOrName) -> Column:
-    return F.coalesce(_col(c).rlike(DECIMAL_PATTERN), F.lit(False))
-
-
-def is_number_text(c: ColumnOrName) -> Column:
-    return F.coalesce(_col(c).rlike(NUMBER_PATTERN), F.lit(False))
-
-
 def parse_long(c: ColumnOrName) -> Column:
     """64-bit integer from a signed digit run; null otherwise or on overflow."""
     c = _col(c)

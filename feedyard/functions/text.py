@@ -33,21 +33,11 @@ def split_drop_trailing(c: ColumnOrName) -> Column:
         .otherwise(F.split(stripped, ",", -1))
 
 
-def field_at(fields: ColumnOrName, index: int) -> Column:
-    """Zero-based field of a split record; null when the record is shorter."""
-    return F.get(_col(fields), index)
-
-
 def first_field(line: ColumnOrName) -> Column:
     """Text before the first comma of a line (the whole line when it has none)."""
     return F.substring_index(_col(line), ",", 1)
 
 
-def field_count(line: ColumnOrName) -> Column:
-    """Number of fields of a line split on every comma."""
-    return F.size(split_keep_empty(line))
-
-
 def to_text(c: ColumnOrName) -> Column:
     """Render a value as text (doubles use Java's notation, e.g. 1.0E-4)."""
     return _col(c).cast("string")
@@ -58,24 +48,6 @@ def concat_text(a: ColumnOrName, b: ColumnOrName) -> Column:
     return F.concat(_col(a), _col(b))
 
 
-def date_parts(mdy: ColumnOrName) -> Column:
-    """Split 'MM/dd/yyyy' text into [text, yyyy, MM, dd] with no validation."""
-    c = _col(mdy)
-    return F.array(c, F.split_part(c, F.lit("/"), F.lit(3)),
-                   F.split_part(c, F.lit("/"), F.lit(1)), F.split_part(c, F.lit("/"), F.lit(2)))
-
-
-def format_run_date(d: ColumnOrName) -> Column:
-    """Format a date as 'MM/dd/yyyy'."""
-    return F.date_format(_col(d), "MM/dd/yyyy")
-
-
-def partition_path(root: str, year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
-    """A day's landing folder: root/year=YYYY/month=MM/date=DD."""
-    return F.format_string(root.rstrip("/") + "/year=%s/month=%s/date=%s",
-                           _col(year), _col(month), _col(day))
-
-
 def fail_unless(condition: Column, value: Column, message: str) -> Column:
     """``value`` where ``condition`` holds; raise ``message`` on any other row."""
     return F.when(condition, value).otherwise(F.raise_error(F.lit(message)))

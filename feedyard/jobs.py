@@ -22,6 +22,7 @@ from feedyard.plans import positions as P
 from feedyard.plans import quotes as Q
 from feedyard.plans import reference as R
 from feedyard.plans import ticker_files as T
+from feedyard.plans import valuation as V
 from feedyard.session import apply_job_conf, join_path, new_run_dir
 from feedyard.sinks.writes import current_version, write_snapshot
 from feedyard.sources.deliveries import read_table
@@ -47,10 +48,10 @@ def _run_date(lines: DataFrame, run_date: str | None) -> RunDate:
 
 def _land_all(spark: SparkSession, tables_dir: str, layout, label: str) -> DataFrame:
     table = L.TABLE_OF_FEED[layout.name]
-    lines = _table(spark, tables_dir, table)
+    lines = L.feed_lines(_table(spark, tables_dir, table), layout)
     root = new_run_dir(spark, label)
-    L.land_feed_days(spark, lines, layout, root)
-    L.record_landed_days(spark, root, layout, f"landing_{layout.name}")
+    L.land_lines(spark, lines, layout, root)
+    L.record_landed_days(spark, lines, root, layout, f"landing_{layout.name}")
     return L.read_landing(spark, root, layout)
 
 
@@ -81,7 +82,7 @@ def _standardize_landed(spark: SparkSession, tables_dir: str, layout, run_date:
     lines = _table(spark, tables_dir, L.TABLE_OF_FEED[layout.name])
     rd = _run_date(lines, run_date)
     root = new_run_dir(spark, f"standardize_{layout.name}")
-    L.land_day(spark, lines, layout, root, rd)
+    L.land_feed_days(spark, lines, layout, root, [rd.day])
     L.standardize_landed(spark, root, layout, rd)
     return L.read_snapshot(spark, root, layout.name)
 
@@ -272,6 +273,23 @@ def value_unpriced_positions(spark, tables_dir):
     return P.value_unpriced_positions(_history(spark, tables_dir))
 
 
+def explain_book_value_changes(spark, tables_dir):
+    return V.explain_book_value_changes(_history(spark, tables_dir))
+
+
+def historical_var_by_book(spark, tables_dir):
+    return V.historical_var_by_book(_history(spark, tables_dir))
+
+
+def position_mart(spark, tables_dir, name: str = "position_mart"):
+    """Positions with client, security and countries, stored by business date and read back by name."""
+    t = _tables(spark, tables_dir, [*DATED, "country_lines"])
+    rows = V.position_mart(P.position_history(t["position_lines"]), R.books_by_day(t["book_lines"]), R.clients_by_day(t["client_lines"]),
+                           R.securities_by_day(t["security_lines"]), R.countries(t["country_lines"]))
+    V.publish_mart(rows, L.snapshot_path(new_run_dir(spark, "position_mart"), name), name)
+    return spark.table(name)
+
+
 def position_day_over_day_change(spark, tables_dir):
     return P.position_day_over_day_change(_history(spark, tables_dir))
 

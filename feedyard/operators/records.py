@@ -18,10 +18,6 @@ from feedyard.functions.text import fail_unless, split_drop_trailing, split_keep
 FIELDS = "_fields"
 
 
-class ShortRecordError(RuntimeError):
-    """A record had fewer fields than its layout binds."""
-
-
 def short_record_message(width: int) -> str:
     return f"short record: fewer than {width} fields"
 
@@ -70,11 +66,6 @@ def stamp_business_date(df: DataFrame, date_col: str = "business_date") -> DataF
     })
 
 
-def tag_constant(df: DataFrame, name: str, value: str) -> DataFrame:
-    """Label every row with one constant string column placed first."""
-    return df.select(F.lit(value).alias(name), *df.columns)
-
-
 def stamp_load_time(df: DataFrame, loaded_at: _dt.datetime, name: str = "updated_time") -> DataFrame:
     """Add one timestamp, taken once on the driver, to every row."""
     return df.withColumn(name, F.lit(loaded_at).cast("timestamp"))

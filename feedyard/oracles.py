@@ -6,7 +6,7 @@ under their own names. The statements live next to the plans they restate.
 
 from __future__ import annotations
 
-from feedyard.plans import deliveries, landing, positions, quotes, reference, ticker_files
+from feedyard.plans import deliveries, landing, positions, quotes, reference, ticker_files, valuation
 
 
 def oracle_queries() -> dict[str, str]:
@@ -22,6 +22,9 @@ def oracle_queries() -> dict[str, str]:
         "coupon_calendar": positions.COUPON_CALENDAR_SQL,
         "top_books_by_exposure": positions.TOP_BOOKS_BY_EXPOSURE_SQL,
         "book_concentration_hhi": positions.BOOK_CONCENTRATION_HHI_SQL,
+        "position_mart": valuation.POSITION_MART_SQL,
+        "historical_var_by_book": valuation.HISTORICAL_VAR_BY_BOOK_SQL,
+        "explain_book_value_changes": valuation.EXPLAIN_BOOK_VALUE_CHANGES_SQL,
         "ticker_average": quotes.TICKER_AVERAGE_SQL,
         "quote_history": quotes.QUOTE_HISTORY_ROWS_SQL,
         "ticker_daily_stats": quotes.TICKER_DAILY_STATS_SQL,

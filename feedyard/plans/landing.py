@@ -131,26 +131,18 @@ def land_feed_days(spark: SparkSession, lines: DataFrame, layout: FeedLayout, ro
     return land_lines(spark, feed_lines(lines, layout), layout, root, raise_on_failure)
 
 
-def record_landed_days(spark: SparkSession, root: str, layout: FeedLayout, dataset: str,
-                       days: list[_dt.date] | None = None) -> None:
-    """Append each landed day's line count to the run log.
+def record_landed_days(spark: SparkSession, lines: DataFrame, root: str, layout: FeedLayout, dataset: str) -> None:
+    """Append each day's delivered lines and landed rows to the run log.
 
-    Counts come from the landed partitions themselves (one row per input line),
-    read for the given days only.
+    ``lines`` are the chosen lines that were to be landed; the rows are counted
+    in the landing table.
     """
-    landed = read_landing(spark, root, layout)
-    if days is not None:
-        parts = [(RunDate(d).year, RunDate(d).month, RunDate(d).dom) for d in days]
-        cond = F.lit(False)
-        for y, m, d in parts:
-            cond = cond | ((F.col("year") == y) & (F.col("month") == m) & (F.col("date") == d))
-        landed = landed.where(cond)
-    run_id = new_run_id()
-    log = (landed.groupBy(*RUN_DATE_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
-           .select(F.lit(run_id).alias("run_id"), F.lit(dataset).alias("dataset"),
-                   F.to_date(F.concat_ws("-", "year", "month", "date")).alias("run_date"),
-                   F.col("rows").alias("input_lines"), "rows",
-                   F.current_timestamp().alias("finished_at")))
+    delivered = lines.groupBy(F.col("business_date").alias("run_date")).agg(F.count(F.lit(1)).alias("input_lines"))
+    landed = read_landing(spark, root, layout).groupBy(*RUN_DATE_COLUMNS).agg(F.count(F.lit(1)).alias("rows")) \
+        .select(F.to_date(F.concat_ws("-", *RUN_DATE_COLUMNS)).alias("run_date"), "rows")
+    log = delivered.join(landed, "run_date", "left").select(
+        F.lit(new_run_id()).alias("run_id"), F.lit(dataset).alias("dataset"), "run_date", "input_lines",
+        F.coalesce("rows", F.lit(0)).alias("rows"), F.current_timestamp().alias("finished_at"))
     log.coalesce(1).write.mode("append").parquet(join_path(root, "runs"))
 
 
@@ -169,18 +161,10 @@ def read_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_day(spark: SparkSession, lines: DataFrame, layout: FeedLayout, root: str,
-             run_date: RunDate | str, chosen: bool = False) -> LandingResult:
-    """Land one run date; an empty delivery empties that day's partition.
-
-    With ``chosen`` the lines are already that day's latest deliveries.
-    """
+             run_date: RunDate | str) -> LandingResult:
+    """Land one run date; an empty delivery empties that day's partition."""
     rd = RunDate.parse(run_date)
-    if chosen:
-        if layout.feed_code is not None:
-            lines = lines.where(F.col("feed") == F.lit(layout.feed_code))
-        result = land_lines(spark, lines, layout, root)
-    else:
-        result = land_feed_days(spark, lines, layout, root, [rd.day])
+    result = land_feed_days(spark, lines, layout, root, [rd.day])
     if result.input_lines == 0:
         clear_day_partition(spark, landing_path(root, layout), landing_schema(layout),
                             rd.year, rd.month, rd.dom)
@@ -235,12 +219,15 @@ def _publish(df: DataFrame, path: str, name: str) -> int:
 
 def standardize_landed(spark: SparkSession, root: str, layout: FeedLayout,
                        run_date: RunDate | str, dataset: str | None = None) -> SnapshotResult:
-    """Publish one landed day without exact header rows as the feed's snapshot."""
-    day = read_landed_day(spark, root, layout, run_date)
-    clean = drop_header_equal(day, layout.header_name)
+    """Publish one landed day without exact header rows as the feed's snapshot.
+
+    A day that was not landed, or holds no line, fails and keeps the old snapshot.
+    """
     name = dataset or layout.name
-    rows = _publish(clean, snapshot_path(root, name), name)
-    return SnapshotResult(name, -1, rows)
+    obs = Observation(f"landed_{name}_{new_run_id()}")
+    day = read_landed_day(spark, root, layout, run_date).observe(obs, F.count(F.lit(1)).alias("lines"))
+    rows = _publish_checked(spark, drop_header_equal(day, layout.header_name), snapshot_path(root, name), name, obs)
+    return SnapshotResult(name, int(obs.get["lines"]), rows)
 
 
 def standardize_text_rows(lines: DataFrame, layout: FeedLayout, run_date: RunDate | str,
@@ -362,7 +349,10 @@ def daily_load(spark: SparkSession, tables: dict[str, DataFrame], root: str,
             break
         lines = day_lines[TABLE_OF_FEED[layout.name]]
         if kind == "land":
-            res = land_day(spark, lines, layout, root, rd, chosen=True)
+            given = lines if layout.feed_code is None else lines.where(F.col("feed") == F.lit(layout.feed_code))
+            res = land_lines(spark, given, layout, root)
+            if res.input_lines == 0:
+                raise LoadError(f"{layout.name}: no delivered lines for {rd}")
             counts.append((dataset, res.input_lines))
             log.append((run_id, dataset, rd.day, res.input_lines, res.input_lines))
         elif kind == "text":
@@ -390,8 +380,10 @@ def first_bad_day(tables: dict[str, DataFrame]) -> _dt.date | None:
     for _, kind, layout in DAILY_STEPS:
         if kind in ("land", "text"):
             lines = feed_lines(tables[TABLE_OF_FEED[layout.name]], layout)
-            found.append(split_lines(lines.select("business_date", "line"), layout.split)
-                         .where(F.size(F.col(FIELDS)) < layout.width).agg(F.min("business_date")).first()[0])
+            split = split_lines(lines.select("business_date", "line"), layout.split)
+            if kind == "text":  # these loads drop headers before they bind fields
+                split = drop_header_prefix(split, layout.header_name)
+            found.append(split.where(F.size(F.col(FIELDS)) < layout.width).agg(F.min("business_date")).first()[0])
     return min((d for d in found if d is not None), default=None)
 
 

@@ -213,10 +213,11 @@ def approx_distinct_securities_per_book(history: DataFrame, log_cells: int = 14)
 
     The sketch merges partially on the map side, so the hot book costs no
     more than any other. Small sets are counted nearly exactly and large ones
-    to within 5%.
+    to within 5%. Sketches skip empty texts, so an empty isin is added as one.
     """
+    empty = F.max(F.when(F.col("isin") == "", 1).otherwise(0))
     return history.groupBy("business_date", "book_name").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("isin", log_cells)), F.lit(0)).alias("approx_securities"),
+        (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("isin", log_cells)), F.lit(0)) + empty).alias("approx_securities"),
         F.count(F.lit(1)).alias("positions"))
 
 

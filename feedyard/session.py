@@ -59,8 +59,8 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The shared working folder: ``spark.checkpoint.dir`` of the session.
 
-    A local session without the setting gets its own temporary folder, set as
-    its checkpoint folder too. A cluster session must name one.
+    A local session without the setting gets its own temporary folder, which
+    also becomes its checkpoint folder. A cluster session must name one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -70,7 +70,6 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="feedyard-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -38,13 +38,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (staging output)."""
-    fs, jpath = _hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def write_day_partitions(df: DataFrame, root: str, partition_cols: list[str] | None = None) -> None:
     """Replace exactly the run-date partitions present in ``df``; keep all others.
 
@@ -58,22 +51,6 @@ def write_day_partitions(df: DataFrame, root: str, partition_cols: list[str] | N
        .parquet(root))
 
 
-def write_partitioned_replace(df: DataFrame, root: str, partition_cols: list[str] | None = None) -> None:
-    """Replace the whole partitioned table with ``df`` (static overwrite).
-
-    Only for callers that want every other day gone; daily loads use
-    :func:`write_day_partitions`.
-    """
-    cols = partition_cols or RUN_DATE_COLUMNS
-    staged = _stage(df, root)
-    try:
-        (df.sparkSession.read.parquet(staged).write.mode("overwrite")
-           .option("partitionOverwriteMode", "static")
-           .partitionBy(*cols).parquet(root))
-    finally:
-        remove_own_folder(df.sparkSession, staged)
-
-
 def clear_day_partition(spark: SparkSession, root: str, schema: StructType, year: str,
                         month: str, day: str) -> None:
     """Make one day's partition empty (a rerun from an empty file)."""
@@ -82,12 +59,6 @@ def clear_day_partition(spark: SparkSession, root: str, schema: StructType, year
     spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(path)
 
 
-def _stage(df: DataFrame, target: str) -> str:
-    staged = f"{target.rstrip('/')}._staging-{new_run_id()}"
-    df.write.mode("errorifexists").parquet(staged)
-    return staged
-
-
 def write_version(df: DataFrame, path: str) -> str:
     """Write a new version of the snapshot at ``path`` without publishing it; returns the version."""
     version = new_run_id()

@@ -102,6 +102,7 @@ def daily_quote_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def late_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Lines that came after the watermark; no rows while none has."""
+    accepted = spark.read.parquet(accepted_path(root))
     if path_exists(spark, late_path(root)):
-        return spark.read.parquet(late_path(root))
-    return spark.read.parquet(accepted_path(root)).limit(0)
+        return spark.read.schema(accepted.schema).parquet(late_path(root))  # the folder may hold no file yet
+    return accepted.limit(0)

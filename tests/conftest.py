@@ -9,7 +9,6 @@ import datetime as dt
 import math
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -19,10 +18,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 @pytest.fixture(scope="session")
 def spark():
     from feedyard.session import build_session
-    s = build_session("local[4]", 4, app_name="feedyard-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="feedyard-tests-"))
-    yield s
+    yield build_session("local[4]", 4, app_name="feedyard-tests")
 
 
 @pytest.fixture(scope="session")

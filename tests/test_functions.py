@@ -37,12 +37,6 @@ def test_concat_text_null_propagates(spark):
     assert [r[0] for r in df.select(text.concat_text("a", "b")).collect()] == ["BOOKIS1", None]
 
 
-def test_date_parts_and_partition_path(spark):
-    assert _one(spark, text.date_parts("v"), "03/07/2018") == ["03/07/2018", "2018", "03", "07"]
-    path = _one(spark, text.partition_path("/root", F.lit("2018"), F.lit("03"), F.lit("07")), "x")
-    assert path == "/root/year=2018/month=03/date=07"
-
-
 @pytest.mark.parametrize("value,expected", [("12", 12), ("-7", -7), ("+3", 3), ("", None), ("1.5", None),
                                             ("99999999999999999999", None), (" 1", None)])
 def test_parse_long(spark, value, expected):

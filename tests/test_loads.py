@@ -7,11 +7,15 @@ import datetime as dt
 import pytest
 
 from helpers import delivery, lines_df
+from feedyard import jobs
 from feedyard.feeds import BOOKS, CLIENTS, COUNTRIES, POSITION_A_COLUMNS, POSITIONS_A, POSITIONS_B, SECURITIES
 from feedyard.plans import landing as L
 from feedyard.plans import deliveries as D
+from feedyard.plans import positions as P
 from feedyard.plans import reference as R
 from feedyard.sinks.writes import current_version
+from feedyard.streaming import landing as streamed
+from feedyard.streaming import quotes as streamed_quotes
 
 D07, D08 = dt.date(2018, 3, 7), dt.date(2018, 3, 8)
 HEADER_A = ",".join(POSITION_A_COLUMNS)
@@ -146,17 +150,6 @@ def test_countries_keep_symbols_byte_for_byte(spark):
     assert tuple(rows[0]) == ("7", "Oroka", "+433", "Pra Mark", "zł")
 
 
-def test_whole_table_replace_keeps_only_the_new_day(spark, workdir):
-    from feedyard.sinks.writes import write_partitioned_replace
-    root = f"{workdir}/whole"
-    for day in ("07", "08"):
-        df = spark.createDataFrame([("x", "2018", "03", day)], "v string, year string, month string, date string")
-        write_partitioned_replace(df, root)
-    days = {r["date"] for r in spark.read.schema("v string, year string, month string, date string")
-            .parquet(root).collect()}
-    assert days == {"08"}
-
-
 def test_replacing_a_landing_table_keeps_the_old_one_on_failure(spark, workdir):
     good = ",".join(["x"] * 29)
     first, second, third = (dt.date(2018, 3, d) for d in (6, 7, 8))
@@ -168,3 +161,61 @@ def test_replacing_a_landing_table_keeps_the_old_one_on_failure(spark, workdir):
             L.replace_landing(spark, bad, POSITIONS_B, workdir, third)
         assert L.read_landing(spark, current_version(spark, workdir), POSITIONS_B).count() == 3
     assert L.replace_landing(spark, lines, POSITIONS_B, workdir, second).count() == 2
+
+
+@pytest.mark.parametrize("job", [jobs.standardize_positions_a, jobs.standardize_clients, jobs.standardize_books, jobs.daily_load])
+def test_a_day_without_a_delivery_fails(spark, data_dir, job):
+    with pytest.raises(Exception):
+        job(spark, f"{data_dir}/sf0.001", "01/01/1999").collect()
+
+
+def test_a_day_without_lines_keeps_the_old_snapshot(spark, workdir):
+    L.land_feed_days(spark, lines_df(spark, delivery([HEADER_A, position_line("1")], day=D07)), POSITIONS_A, workdir)
+    L.standardize_landed(spark, workdir, POSITIONS_A, "03/07/2018")
+    empty = spark.createDataFrame([], lines_df(spark, delivery(["x"])).schema)
+    L.land_day(spark, empty, POSITIONS_A, workdir, "03/08/2018")
+    with pytest.raises(L.LoadError):
+        L.standardize_landed(spark, workdir, POSITIONS_A, "03/08/2018")
+    assert L.read_snapshot(spark, workdir, "positions_a").count() == 1
+
+
+def test_a_short_header_does_not_stop_a_backfill(spark, workdir):
+    days = [dt.date(2018, 3, d) for d in (6, 7, 8)]
+    books = [delivery(["book_id,book_name" if d == days[1] else "book_id,book_name,client_id", "1,B,7"], day=d) for d in days]
+    security = ",".join(["s"] * 31)
+    tables = {
+        "position_lines": lines_df(spark, *[delivery([position_line("1")], day=d, feed=f) for d in days for f in "AB"]),
+        "client_lines": lines_df(spark, *[delivery(["7,N,7,N,1"], day=d) for d in days], drop_feed=True),
+        "book_lines": lines_df(spark, *books, drop_feed=True),
+        "security_lines": lines_df(spark, *[delivery([security], day=d) for d in days], drop_feed=True)}
+    landed = {(r["dataset"], r["date"]) for r in L.backfill(spark, tables, workdir).collect()}
+    assert landed == {(f"landing_{f}", d) for f in ("positions_a", "positions_b", "clients") for d in ("06", "07", "08")}
+
+
+def test_the_run_log_counts_delivered_lines(spark, workdir):
+    lines = lines_df(spark, delivery([HEADER_A, position_line("1")], day=D07))
+    L.land_lines(spark, lines, POSITIONS_A, workdir)
+    L.record_landed_days(spark, lines, workdir, POSITIONS_A, "landing_positions_a")
+    assert [(r["input_lines"], r["rows"]) for r in L.read_run_log(spark, workdir).collect()] == [(2, 2)]
+
+
+def test_an_empty_isin_is_a_security(spark):
+    rows = [(D07, "B", isin) for isin in ("a", "b", "", "")]
+    history = spark.createDataFrame(rows, "business_date date, book_name string, isin string")
+    assert P.approx_distinct_securities_per_book(history).first()["approx_securities"] == 3
+
+
+def test_a_file_with_a_short_line_leaves_the_streamed_day_as_it_was(spark, workdir):
+    good = lines_df(spark, delivery([HEADER_A, position_line("1")], day=D07))
+    short = lines_df(spark, delivery([position_line("2"), "a,b"], day=D07, version=2))  # made up: a line that lost its fields
+    streamed.apply_position_batch(good, workdir, batch_id=0)
+    for _ in range(2):  # the second call is a replay
+        streamed.apply_position_batch(short, workdir, batch_id=1)
+    assert [(r["version"], r["rows"]) for r in streamed.landed_state(spark, workdir).collect()] == [(1, 2)]
+    assert [(r["version"], r["short_lines"]) for r in streamed.rejected_files(spark, workdir).collect()] == [(2, 1)]
+
+
+def test_no_late_quotes_is_an_empty_table(spark, workdir):
+    line = "ABC,2018-03-01,,,,,,,,1.5"
+    streamed_quotes.apply_quote_batch(lines_df(spark, delivery([line]), drop_feed=True), 0, workdir)
+    assert streamed_quotes.late_quotes(spark, workdir).collect() == []

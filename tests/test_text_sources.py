@@ -51,7 +51,28 @@ def test_standardize_books_from_a_dated_text_folder(spark, workdir):
     assert L.read_snapshot(spark, workdir, "books").count() == 1
 
 
-def test_view_select_all_reads_through_the_catalog(spark):
-    df = spark.createDataFrame([(1,), (2,)], "x int")
-    assert T.view_select_all(df, "tiny_view").count() == 2
-    assert spark.sql("select sum(x) from tiny_view").collect()[0][0] == 3
+@pytest.mark.parametrize("piece", ["7b", "64b", "1m"])
+def test_every_file_loses_its_first_line_however_it_is_divided(spark, workdir, piece):
+    base = local_path(workdir)
+    long_first = "h" * 100
+    _write(f"{base}/books/year=2018/month=03/date=07/a.csv", f"{long_first}\nfirst,a\n\nfirst,a\n")
+    _write(f"{base}/books/year=2018/month=03/date=07/b.csv", "only\n")
+    _write(f"{base}/books/year=2018/month=03/date=08/a.csv", "id\n Zürich,\"x,y\",,\nid\n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", piece)
+        spark.conf.set("spark.sql.files.openCostInBytes", "1b")
+        rows = sorted(tuple(r) for r in T.load_text_folders(spark, {"books": f"{workdir}/books"}).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    day7, day8 = ("books", "2018", "03", "07"), ("books", "2018", "03", "08")
+    assert rows == [(*day7, ""), (*day7, "first,a"), (*day7, "first,a"), (*day8, ' Zürich,"x,y",,'), (*day8, "id")]
+
+
+def test_loading_a_day_without_a_folder_fails(spark, workdir):
+    _write(f"{local_path(workdir)}/books/year=2018/month=03/date=07/a.csv", "id\nx\n")
+    folders = {"books": f"{workdir}/books"}
+    assert T.load_text_folders(spark, folders, ["03/07/2018"]).count() == 1
+    with pytest.raises(Exception):
+        T.load_text_folders(spark, folders, ["03/07/2018", "03/08/2018"]).count()
