@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.llm import (context_model, language_mixture, licenses, passage_dedup, personal_data, repetition,
-                          shingle_join, template_leaks, training_order, unsplit_bpe)
+from feedyard.llm import (context_model, language_mixture, licenses, merkle_manifest, passage_dedup, personal_data, rank_bpe, repetition,
+                          shingle_join, template_leaks, token_alignment, training_order, unsplit_bpe)
 from feedyard.session import new_run_dir
 
 
@@ -43,7 +43,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_order_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token shards in training order; one row for each sequence with its place."""
-    ranks = training_order.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = rank_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     folder = new_run_dir(spark, "training-order")
     return training_order.write_training_order(_documents(spark, tables_dir), folder, ranks, key=20240229)
 
@@ -86,3 +86,30 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [counted(kind) for kind in ("email", "ip", "card", "phone")]
     return found.select("doc_id", *counts, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def token_alignment_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's tokens in two tokenizers: counts, a digest of the aligned groups, and how usual its links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks = rank_bpe.load_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        aligned = token_alignment.align_texts(_documents(spark, tables_dir), ranks, file.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = token_alignment.with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in a Merkle tree over the table, and whether a changed character count shows."""
+    docs = _documents(spark, tables_dir)
+
+    def leaf(n_chars):
+        return merkle_manifest.record_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text")])
+
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("digest"),
+                         F.when(tampered, leaf(F.col("n_chars") + 1)).alias("changed"))
+    proofs = merkle_manifest.merkle_proofs(leaves, "lang", ["doc_id"], ["doc_id", "digest", "changed"])
+    folded = merkle_manifest.folded_root(F.coalesce("changed", "digest"), F.col("path"))
+    return proofs.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", merkle_manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -9,21 +9,18 @@ reader can start or resume at any slot by its offset.
 
 from __future__ import annotations
 
-import base64
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.llm.batches import blocks
+from feedyard.llm.rank_bpe import text_encoder
 
 LENGTH = 2048  # tokens of a sequence
 SHARD_RECORDS = 16384  # sequences of a shard: 64 MiB with 16-bit tokens
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 INDEX = "slot bigint, shard int, offset bigint, sequence bigint, n_tokens int, doc_ids array<bigint>"
 
@@ -48,12 +45,6 @@ def permuted(index: np.ndarray, size: int, key: int, rounds: int = 6) -> np.ndar
     return slots.astype(np.int64)
 
 
-def load_ranks(path: str) -> dict[bytes, int]:
-    """Vocabulary of a rank file: one token in base64 and its id on each line."""
-    with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-
-
 def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int], key: int,
                          length: int = LENGTH, shard_records: int = SHARD_RECORDS) -> DataFrame:
     """Tokenize all texts and write them as shards in ``folder``; returns one row for each sequence.
@@ -72,11 +63,8 @@ def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int],
         .where("text is not null")
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def encoder():
-        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=vocabulary.value, special_tokens={}).encode_ordinary
-
     def count(batches):
-        encode, n = encoder(), 0
+        encode, n = text_encoder(vocabulary.value), 0
         for _, texts in blocks(batches):
             n += sum(len(encode(t.decode("utf-8"))) + 1 for t in texts)
         yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()),
@@ -90,7 +78,7 @@ def write_training_order(docs: DataFrame, folder: str, ranks: dict[bytes, int],
 
     def pack(batches):
         part = TaskContext.get().partitionId()
-        encode, sequence, n = encoder(), first.get(part, 0), 0
+        encode, sequence, n = text_encoder(vocabulary.value), first.get(part, 0), 0
         waiting, ids, held = [], [], 0  # texts of the sequence that is not full yet: tokens, documents, length
 
         def records(last: bool) -> pa.RecordBatch:
