@@ -15,6 +15,7 @@ missed, while a group of copies costs as many comparisons as it has members.
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -68,6 +69,24 @@ def most_different(small: int, percent: int) -> int:
     return together * (100 - percent) // (100 + percent)
 
 
+def _spare_cells(size: int, differ: int) -> int:
+    """Empty cells that hardly any set of ``size`` elements exceeds: the expected number and three deviations.
+
+    Sets that exceed it need a tile for their empty cells, where unrelated
+    texts meet. Small sets have few cells, so for them one spare cell costs least.
+    """
+    spare = 1
+    while size >= 60:
+        cells = differ + 1 + spare
+        load = size / cells
+        empty = cells * math.exp(-load)
+        likely = math.ceil(empty + 3 * math.sqrt(empty * (1 - (1 + load) * math.exp(-load))))
+        if likely <= spare:
+            break
+        spare = likely
+    return spare
+
+
 @lru_cache(4)
 def bands(percent: int, largest: int = 1 << 28) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First size of each band, cells of its sets, and empty cells that a set may have without a tile for them."""
@@ -75,8 +94,8 @@ def bands(percent: int, largest: int = 1 << 28) -> tuple[np.ndarray, np.ndarray,
     while size <= largest:
         first.append(size)
         size = max(size + 1, int(size * BAND))
-    spare = [1 if s < 60 else 3 for s in first]
     differ = [most_different(end - 1, percent) for end in [*first[1:], size]]
+    spare = [_spare_cells(s, d) for s, d in zip(first, differ)]
     return np.array(first), np.array([d + 1 + s for d, s in zip(differ, spare)]), np.array(spare)
 
 
