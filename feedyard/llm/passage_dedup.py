@@ -5,8 +5,10 @@ it stands. A suffix array over all texts would show such strings as its
 common-prefix intervals, but one array does not fit one machine. So the starts
 of a text are cut into runs by the smallest piece hash in reach: equal strings
 always fall into runs with the same key. Equal runs are merged first; where a
-key has different runs, a task builds the suffix array of their texts, scans it
-for intervals at least ``LENGTH`` deep, and finds each string's first place.
+key has different runs, a task builds the suffix array of their texts and scans
+it with a stack for the tree of common-prefix intervals at least ``LENGTH`` deep.
+Those that no single byte always precedes are the repeat groups; all but the
+first place of each are removed.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedyard.llm.batches import BLOCK_BYTES, blocks
-from feedyard.llm.repeats import share_prefix, sorted_suffixes
+from feedyard.llm.repeats import UNLIKE, repeat_groups as scan_groups, shared_bytes, sorted_suffixes
 from feedyard.session import shared_root
 
 LENGTH = 100  # bytes
@@ -67,48 +69,69 @@ def _runs(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return least[first], first, np.r_[first[1:], n] - 1, again
 
 
-def _first_places(texts: list[bytes], groups: np.ndarray, places: np.ndarray, length: int) -> list[list[tuple[int, int]]]:
-    """Of each run text, the spans of strings that another place shows earlier.
+def _repeats(texts: list[bytes], groups: np.ndarray, places: np.ndarray, length: int, listed: bool) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]:
+    """Repeat groups of run texts that share a key, and the spans that an earlier place shows.
 
     ``groups`` number the keys, ``places`` order the runs by document and
     start. Runs of one key never overlap in a document, so the order of runs is
     the order of the strings in them; within a run the earlier start wins.
+    Returns the groups as (length, parent, a text that has it, text and start of each own place),
+    then text, start and end of each span.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8)
     n = int(ends[-1])
     text = np.repeat(np.arange(len(texts)), sizes)
-    end = ends[text]
+    end, start = ends[text], (ends - sizes)[text]
     at = np.arange(n)
     packed = np.zeros(n, np.uint64)  # eight bytes at once as one symbol, zeros after the end of a run
     for k in range(8):
         packed = (packed << np.uint64(8)) | np.where(at + k < end, data[k:n + k], 0).astype(np.uint64)
-    suffixes, levels = sorted_suffixes(packed, groups[text], end, width=8, most=length)
-    deep = share_prefix(suffixes, levels, end, width=8, length=length)
-    # an interval of depth ``length`` is a stretch of deep neighbours: all occurrences of one string
-    interval = np.cumsum(~deep)
-    inside = np.flatnonzero(deep | np.r_[deep[1:], False])
-    who, where = interval[inside], suffixes[inside]
-    order = np.lexsort((where, places[text[where]], who))
-    who, where = who[order], where[order]
-    later = where[np.r_[False, who[1:] == who[:-1]]] if len(who) else where
-    later.sort()
-    spans: list[list[tuple[int, int]]] = [[] for _ in texts]
-    if len(later):
-        opens = np.flatnonzero(np.r_[True, (later[1:] > later[:-1] + length) | (text[later[1:]] != text[later[:-1]])])
-        closes = np.r_[opens[1:], len(later)] - 1
-        for a, b in zip(later[opens].tolist(), later[closes].tolist()):
-            start = int(ends[text[a]] - sizes[text[a]])
-            spans[text[a]].append((a - start, b - start + length))
-    return spans
-
-
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, start, end) in bytes of what every text repeats from an earlier place; spans may overlap."""
-    shared_root(docs.sparkSession)  # names the folder that checkpoint() writes to
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .where("doc_id is not null and text is not null")
+    suffixes, levels = sorted_suffixes(packed, groups[text], end, width=8, most=int(sizes.max()))
+    shared = shared_bytes(suffixes, levels, end, data, width=8)
+    left = np.where(at > start, data[at - 1].astype(np.int64), UNLIKE)[suffixes]
+    order = np.empty(n, np.int64)
+    order[np.lexsort((at, places[text]))] = at
+    place = order[suffixes]
+
+    # stretches of suffixes that share at least ``length`` bytes with a neighbour
+    deep = shared >= length
+    opens = np.flatnonzero(~deep[:-1] & deep[1:]) if n else np.zeros(0, np.int64)
+    closes = np.flatnonzero(deep & ~np.r_[deep[1:], False]) + 1
+    earlier = np.zeros(n, np.int64)
+    # most stretches are two suffixes, which need no scan
+    two = closes - opens == 2
+    a = opens[two]
+    alone = (left[a] != left[a + 1]) | (left[a] == UNLIKE)
+    a = a[alone]
+    earlier[np.where(place[a] > place[a + 1], a, a + 1)] = shared[a + 1]
+    found = [(depth, None, k, [k, k + 1]) for k, depth in zip(a.tolist(), shared[a + 1].tolist())]
+    for x, y in zip(opens[~two].tolist(), closes[~two].tolist()):
+        tree, again = scan_groups([0, *shared[x + 1:y].tolist()], left[x:y].tolist(), place[x:y].tolist())
+        earlier[x:y] = again
+        base = len(found)
+        found += [(depth, None if parent is None else base + parent, x, [x + k for k in own]) for depth, parent, own in tree]
+    found = found if listed else []
+    of_suffix, offset = text[suffixes].tolist(), (suffixes - start[suffixes]).tolist()
+    tree = [(depth, parent, of_suffix[some], [(of_suffix[k], offset[k]) for k in own]) for depth, parent, some, own in found]
+
+    by_suffix = np.zeros(n, np.int64)
+    by_suffix[suffixes] = earlier
+    begin = np.flatnonzero(by_suffix)
+    until = np.maximum.accumulate(begin + by_suffix[begin])
+    first = np.flatnonzero(np.r_[True, (begin[1:] > until[:-1]) | (text[begin[1:]] != text[begin[:-1]])]) if len(begin) else begin
+    last = np.r_[first[1:], len(begin)][:len(first)] - 1
+    of = text[begin[first]]
+    return tree, of, begin[first] - start[begin[first]], until[last] - start[begin[first]]
+
+
+def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
+    """Runs whose key occurs again: (key, code, doc_id, start, end), the first of equal runs with ``copy`` false.
+
+    ``several`` tells that the key has different runs, or one that repeats itself.
+    """
+    shared_root(texts.sparkSession)  # names the folder that checkpoint() writes to
 
     def runs(batches):
         for part, block in blocks(batches):
@@ -122,69 +145,102 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 repeats.append(again)
                 codes += [xxhash.xxh3_64_intdigest(t[a:b]) for a, b in zip(first.tolist(), stop.tolist())]
                 ids.append(np.full(len(key), doc_id))
+            # start, size and the mark of a run that repeats itself share one number
+            place = np.concatenate(starts) << 32 | (np.concatenate(ends) - np.concatenate(starts)) << 1 | np.concatenate(repeats)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).astype(np.int64)), pa.array(np.array(codes, np.uint64).astype(np.int64)),
-                 pa.array(np.concatenate(ids).astype(np.int64)), pa.array(np.concatenate(starts).astype(np.int32)),
-                 pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(repeats))],
-                names=["key", "code", "doc_id", "start", "end", "again"])
+                 pa.array(np.concatenate(ids).astype(np.int64)), pa.array(place)], names=["key", "code", "doc_id", "place"])
 
     of_key = Window.partitionBy("key")
-    equal = Window.partitionBy("key").orderBy("code", "doc_id", "start")
-    found = texts.mapInArrow(runs, "key bigint, code bigint, doc_id bigint, start int, end int, again boolean") \
-        .select("*", F.min("code").over(of_key).alias("low"), F.max("code").over(of_key).alias("high"),
-                F.lag("code").over(equal).alias("before"), F.lag("doc_id").over(equal).alias("before_id"),
-                F.lag("start").over(equal).alias("before_start")) \
-        .withColumn("copy", F.coalesce(F.col("before") == F.col("code"), F.lit(False))) \
-        .where("copy or again or low <> high")
-    # a repeated row shows the same place again, which is no earlier one
-    same_place = F.col("copy") & (F.col("before_id") == F.col("doc_id")) & (F.col("before_start") == F.col("start"))
-    found = found.where(~same_place).select("key", "doc_id", "start", "end", "copy").checkpoint()
-    copies = found.where("copy").select("doc_id", "start", "end")
-
-    # first runs of keys with several: their bytes are read from the texts again
-    wanted = found.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end")).alias("runs"))
-    with_runs = texts.join(_small(wanted, "runs"), "doc_id").select("doc_id", "text", "runs")
-    cut = with_runs.withColumn("data", F.col("text").cast("binary")).select("doc_id", "data", F.explode("runs").alias("run")) \
-        .select("run.key", "doc_id", "run.start", F.substring("data", F.col("run.start") + 1, F.col("run.end") - F.col("run.start")).alias("data"))
+    equal = of_key.orderBy("code", "doc_id", "place")
+    again = F.max(F.col("place").bitwiseAND(F.lit(1))).over(of_key) > 0
+    before = F.lag(F.struct("code", "doc_id", "place")).over(equal)
+    found = texts.mapInArrow(runs, "key bigint, code bigint, doc_id bigint, place bigint") \
+        .select("*", F.count(F.lit(1)).over(of_key).alias("n"), again.alias("again"),
+                (F.min("code").over(of_key) != F.max("code").over(of_key)).alias("differ"), before.alias("before")) \
+        .where("n > 1 or again") \
+        .where(~F.struct("code", "doc_id", "place").eqNullSafe(F.col("before")))  # a repeated row shows the same place again
+    start = F.shiftright("place", 32).cast("int")
+    size = F.shiftright(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)), 1).cast("int")
+    return found.select("key", "code", "doc_id", start.alias("start"), (start + size).alias("end"), (F.col("differ") | F.col("again")).alias("several"),
+                        F.coalesce(F.col("before.code") == F.col("code"), F.lit(False)).alias("copy")).checkpoint()
 
-    def intervals(batches):
-        held: list[pa.RecordBatch] = []
-
-        def solved(rows: pa.Table):
-            key, ids, start = (rows[c].to_numpy() for c in ("key", "doc_id", "start"))
-            group = np.cumsum(np.r_[0, key[1:] != key[:-1]])
-            # rows come ordered by key, document and start
-            spans = _first_places(rows["data"].to_pylist(), group, np.arange(len(key)), length)
-            at = np.repeat(np.arange(len(key)), [len(s) for s in spans])
-            flat = np.array([x for s in spans for x in s], np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(ids[at]), pa.array((start[at] + flat[:, 0]).astype(np.int32)),
-                 pa.array((start[at] + flat[:, 1]).astype(np.int32))], names=["doc_id", "start", "end"])
 
+GROUPS = "key bigint, group int, parent int, length int, code bigint, offset int"
+SPANS = "doc_id bigint, start int, end int"
+
+
+def _solve_keys(texts: DataFrame, found: DataFrame, length: int, small: bool, groups: bool) -> DataFrame:
+    """Suffix arrays of the keys with different runs: their repeat groups (``GROUPS``) or the repeated ``SPANS``."""
+    # the bytes of runs are read from the texts again
+    wanted = found.where("several and not copy").groupBy("doc_id").agg(F.collect_list(F.struct("key", "code", "start", "end")).alias("runs"))
+    cut = texts.join(F.broadcast(wanted) if small else wanted, "doc_id") \
+        .withColumn("data", F.col("text").cast("binary")).select("doc_id", "data", F.explode("runs").alias("run")) \
+        .select("run.key", "run.code", "doc_id", "run.start", F.substring("data", F.col("run.start") + 1, F.col("run.end") - F.col("run.start")).alias("data"))
+
+    def solved(rows: pa.Table) -> pa.RecordBatch:
+        key, ids, start = (rows[c].to_numpy() for c in ("key", "doc_id", "start"))
+        # rows come ordered by key, document and start; a repeated row of the table gives the same place again
+        new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (ids[1:] != ids[:-1]) | (start[1:] != start[:-1])])
+        rows, key, ids, start = rows.take(new), key[new], ids[new], start[new]
+        number = np.cumsum(np.r_[0, key[1:] != key[:-1]])
+        tree, text, begin, end = _repeats(rows["data"].to_pylist(), number, np.arange(len(key)), length, groups)
+        if not groups:
+            return pa.RecordBatch.from_arrays([pa.array(ids[text]), pa.array((start[text] + begin).astype(np.int32)),
+                                               pa.array((start[text] + end).astype(np.int32))], names=["doc_id", "start", "end"])
+        code = rows["code"].to_numpy()
+        own = [(key[some], k, parent, size, None if t is None else code[t], at)
+               for k, (size, parent, some, places) in enumerate(tree) for t, at in places or [(None, None)]]
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
+        columns = zip(*own) if own else [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
+                                          names=["key", "group", "parent", "length", "code", "offset"])
+
+    def intervals(batches):
+        held, size = [], 0
         for batch in batches:
             if not batch.num_rows:
                 continue
             held.append(batch)
-            if sum(b.nbytes for b in held) > INTERVAL_BYTES:
+            size += batch.nbytes
+            if size > INTERVAL_BYTES:
                 rows = pa.Table.from_batches(held)
                 key = rows["key"].to_numpy()
                 whole = int(np.searchsorted(key, key[-1]))  # the last key may go on in the next batch
                 if whole:
                     yield solved(rows.slice(0, whole))
                     held = rows.slice(whole).to_batches()
+                    size = sum(b.nbytes for b in held)
         if held:
             yield solved(pa.Table.from_batches(held))
 
-    shared = cut.repartition("key").sortWithinPartitions("key", "doc_id", "start") \
-        .mapInArrow(intervals, "doc_id bigint, start int, end int")
-    return copies.unionByName(shared)
+    return cut.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(intervals, GROUPS if groups else SPANS)
 
 
-def _small(rows: DataFrame, spans: str) -> DataFrame:
-    """Marked for broadcast when its lists of spans are short together; otherwise the join shuffles."""
-    rows = rows.checkpoint()
-    total = rows.agg(F.sum(F.size(spans).cast("long"))).first()[0] or 0
-    return F.broadcast(rows) if total <= BROADCAST_SPANS else rows
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def repeat_groups(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Groups of equal strings of at least ``length`` bytes, with all their places.
+
+    Returns one row for each place: ``group``, ``parent``, ``length`` in bytes,
+    ``doc_id`` and ``start``. Groups form trees: a shorter string has, besides its own
+    rows, the places of all groups below it; without any of its own, it has one row
+    without a place. A string that always follows the same byte is part of a
+    longer one and no group. A passage much longer than ``length`` comes as several groups that
+    overlap, one for each stretch between landmarks of the text.
+    """
+    texts = _texts(docs).where("doc_id is not null and text is not null")
+    found = _repeated_runs(texts, length)
+    name = lambda column: F.concat_ws("-", F.hex("key"), column)
+    trees = _solve_keys(texts, found, length, False, True).join(found.select("key", "code", "doc_id", "start"), ["key", "code"], "left") \
+        .select(name(F.col("group")).alias("group"), F.when(F.col("parent").isNotNull(), name(F.col("parent"))).alias("parent"), "length", "doc_id",
+                (F.col("start") + F.col("offset")).alias("start"))
+    alike = found.where("copy").select("key", "code").distinct()
+    whole = found.join(alike, ["key", "code"]).select(name(F.hex("code")).alias("group"), F.lit(None).cast("string").alias("parent"),
+                                                       (F.col("end") - F.col("start")).alias("length"), "doc_id", "start")
+    return trees.unionByName(whole)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -197,9 +253,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     whole and removes nothing elsewhere; rows that repeat a ``doc_id`` are the
     same document.
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = texts.join(_small(spans, "found"), "doc_id", "left")
+    texts = _texts(docs)
+    known = texts.where("doc_id is not null and text is not null")
+    found = _repeated_runs(known, length)
+    small = found.count() <= BROADCAST_SPANS
+    if not small:  # both joins with the texts then use the same shuffle
+        known = known.repartition("doc_id")
+    spans = found.where("copy").select("doc_id", "start", "end").unionByName(_solve_keys(known, found, length, small, False)) \
+        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
+    rows = known.join(F.broadcast(spans) if small else spans, "doc_id", "left") \
+        .unionByName(texts.where("doc_id is null or text is null"), allowMissingColumns=True)
 
     def cut(batches):
         for part, block in blocks(batches):

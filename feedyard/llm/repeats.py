@@ -58,20 +58,70 @@ def _ties(ranks: np.ndarray) -> np.ndarray:
     return np.r_[same, False] | np.r_[False, same]
 
 
-def share_prefix(suffixes: np.ndarray, levels: list[np.ndarray], end: np.ndarray, width: int, length: int) -> np.ndarray:
-    """Whether each suffix has ``length`` elements in common with the one before it in order.
+def shared_bytes(suffixes: np.ndarray, levels: list[np.ndarray], end: np.ndarray, data: np.ndarray, width: int) -> np.ndarray:
+    """Bytes that each suffix has in common with the one before it in order (0 for the first).
 
-    Two overlapping comparisons of the largest power below ``length`` decide it.
+    ``levels`` compare ``width`` bytes and its doubles; the last few bytes are compared one by one.
     """
-    deep = np.zeros(len(suffixes), bool)
-    level = (length // width).bit_length() - 1
-    if level >= len(levels) or len(suffixes) < 2:
-        return deep
-    rank, rest = levels[level], length - (width << level)
-    a, b = suffixes[:-1], suffixes[1:]
-    pairs = np.flatnonzero((rank[a] == rank[b]) & (a + length <= end[a]) & (b + length <= end[b]))
-    deep[pairs + 1] = rank[a[pairs] + rest] == rank[b[pairs] + rest]
-    return deep
+    shared = np.zeros(len(suffixes), np.int64)
+    pairs = np.flatnonzero(levels[0][suffixes[1:]] == levels[0][suffixes[:-1]]) + 1 if len(suffixes) > 1 else np.zeros(0, np.int64)
+    first, second = suffixes[pairs - 1], suffixes[pairs]
+    most = np.minimum(end[first] - first, end[second] - second)
+    length, last = np.zeros(len(pairs), np.int64), len(end) - 1
+    for k in range(len(levels) - 1, -1, -1):
+        a, b = np.minimum(first + length, last), np.minimum(second + length, last)
+        length += np.where((length + (width << k) <= most) & (levels[k][a] == levels[k][b]), width << k, 0)
+    open_ = np.ones(len(pairs), bool)
+    for _ in range(width - 1):
+        a, b = np.minimum(first + length, last), np.minimum(second + length, last)
+        open_ &= (length < most) & (data[a] == data[b])
+        length += open_
+    shared[pairs] = length
+    return shared
+
+
+UNLIKE = -1  # what stands before the occurrences of a string differs, or is not known
+
+
+def repeat_groups(shared: list[int], left: list[int], place: list[int]) -> tuple[list[list], list[int]]:
+    """Scan a stretch of the suffix array for its tree of common-prefix intervals.
+
+    ``shared`` is each suffix's common prefix with the one before (0 for the
+    first), ``left`` the byte before it or ``UNLIKE``, ``place`` the order of
+    the places. An interval whose occurrences all have the same byte before
+    them belongs to a longer string one place earlier and is no group. Returns
+    the groups as [length, parent or None, suffixes that no deeper group has],
+    and for each suffix the longest prefix that an earlier place shows too.
+    """
+    groups, earlier, stack = [], [0] * len(shared), []
+    for i in range(len(shared)):
+        below = shared[i + 1] if i + 1 < len(shared) else 0
+        # an interval: length, byte before, suffix at the earliest place, own suffixes, groups within, suffixes at later places
+        node = [0, left[i], i, [i], [], []]
+        while stack and stack[-1][0] >= below:
+            top = stack[-1]
+            if top[1] != node[1]:
+                top[1] = UNLIKE
+            first, later = sorted((top[2], node[2]), key=place.__getitem__)
+            top[2] = first
+            top[5].append(later)
+            top[3] += node[3]
+            top[4] += node[4]
+            if top[0] == below:
+                node = None
+                break
+            node = stack.pop()
+            if node[1] == UNLIKE:
+                for k in node[4]:
+                    groups[k][1] = len(groups)
+                for k in node[5]:
+                    earlier[k] = max(earlier[k], node[0])
+                groups.append([node[0], None, node[3]])
+                node[3], node[4] = [], [len(groups) - 1]
+            node[5] = []
+        if node and below:
+            stack.append([below, *node[1:5], []])
+    return groups, earlier
 
 
 def common_prefixes(suffixes: np.ndarray, levels: list[np.ndarray], end: np.ndarray) -> np.ndarray:

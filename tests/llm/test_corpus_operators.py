@@ -126,3 +126,41 @@ def test_slots_are_a_permutation_and_shards_hold_all_tokens(spark, tmp_path):
     read = training_order.read_sequences(folder, 0, 1000, length=8, shard_records=4)
     tokens = np.concatenate([read[r["slot"]][:r["n_tokens"]] for r in sorted(index, key=lambda r: r["sequence"])])
     assert tokens.tolist() == [*b"hello", 256, 256, *b"x" * 99, 256]
+
+
+def _made_passages(seed):
+    rng = random.Random(seed)
+    parts = ["".join(rng.choice("abé ") for _ in range(rng.randint(40, 300))) for _ in range(8)]
+    rows = [(i, "".join(rng.choice([rng.choice(parts), rng.choice(parts)[20:150], "ab" * 90, str(i)]) for _ in range(4))) for i in range(30)]
+    return rows + [(30, None), (31, ""), (None, parts[0])]
+
+
+def test_repeated_rows_are_one_document(spark):
+    rows = _made_passages(5)
+    once, twice = ({(r["doc_id"], bytes(r["kept"])) for r in passage_dedup.remove_repeats(spark.createDataFrame(r, SCHEMA)).collect()}
+                   for r in (rows, rows + rows))
+    assert once == twice
+
+
+def test_repeat_groups_list_all_their_places(spark):
+    docs = {i: (t or "").encode() for i, t in _made_passages(6) if i is not None}
+    found = passage_dedup.repeat_groups(spark.createDataFrame(_made_passages(6), SCHEMA)).collect()
+    own, parent, length = {}, {}, {}
+    for r in found:
+        own.setdefault(r["group"], set()).update([] if r["doc_id"] is None else [(r["doc_id"], r["start"])])
+        parent[r["group"]], length[r["group"]] = r["parent"], r["length"]
+    places = {g: set(p) for g, p in own.items()}
+    for g in own:
+        above = parent.get(g)
+        while above is not None:
+            places.setdefault(above, set()).update(own[g])
+            above = parent.get(above)
+    removed = {i: bytearray(len(t)) for i, t in docs.items()}
+    for g, at in places.items():
+        strings = {docs[i][k:k + length[g]] for i, k in at}
+        assert len(strings) == 1 and len(strings.pop()) == length[g] >= 100 and len(at) > 1
+        for i, k in sorted(at)[1:]:
+            removed[i][k:k + length[g]] = b"\1" * length[g]
+    kept = {i: bytes(x for x, gone in zip(t, removed[i]) if not gone) for i, t in docs.items()}
+    cut = passage_dedup.remove_repeats(spark.createDataFrame(_made_passages(6), SCHEMA)).where("doc_id is not null").collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in cut} == kept
