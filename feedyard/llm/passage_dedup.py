@@ -25,7 +25,6 @@ from feedyard.session import shared_root
 
 LENGTH = 100  # bytes
 PIECE = 36  # bytes of the pieces whose hashes cut a text into runs
-BROADCAST_SPANS = 2_000_000  # spans that may travel to every task, about 100 MB; more are joined by a shuffle
 INTERVAL_BYTES = BLOCK_BYTES // 4  # run texts of one suffix array, which takes some 200 bytes for each of theirs
 
 
@@ -106,12 +105,12 @@ def _repeats(texts: list[bytes], groups: np.ndarray, places: np.ndarray, length:
     alone = (left[a] != left[a + 1]) | (left[a] == UNLIKE)
     a = a[alone]
     earlier[np.where(place[a] > place[a + 1], a, a + 1)] = shared[a + 1]
-    found = [(depth, None, k, [k, k + 1]) for k, depth in zip(a.tolist(), shared[a + 1].tolist())]
+    found = [(depth, None, k, [k, k + 1]) for k, depth in zip(a.tolist(), shared[a + 1].tolist())] if listed else []
     for x, y in zip(opens[~two].tolist(), closes[~two].tolist()):
         tree, again = scan_groups([0, *shared[x + 1:y].tolist()], left[x:y].tolist(), place[x:y].tolist())
         earlier[x:y] = again
         base = len(found)
-        found += [(depth, None if parent is None else base + parent, x, [x + k for k in own]) for depth, parent, own in tree]
+        found += [] if not listed else [(depth, None if parent is None else base + parent, x, [x + k for k in own]) for depth, parent, own in tree]
     found = found if listed else []
     of_suffix, offset = text[suffixes].tolist(), (suffixes - start[suffixes]).tolist()
     tree = [(depth, parent, of_suffix[some], [(of_suffix[k], offset[k]) for k in own]) for depth, parent, some, own in found]
@@ -170,11 +169,11 @@ GROUPS = "key bigint, group int, parent int, length int, code bigint, offset int
 SPANS = "doc_id bigint, start int, end int"
 
 
-def _solve_keys(texts: DataFrame, found: DataFrame, length: int, small: bool, groups: bool) -> DataFrame:
+def _solve_keys(texts: DataFrame, found: DataFrame, length: int, groups: bool) -> DataFrame:
     """Suffix arrays of the keys with different runs: their repeat groups (``GROUPS``) or the repeated ``SPANS``."""
     # the bytes of runs are read from the texts again
     wanted = found.where("several and not copy").groupBy("doc_id").agg(F.collect_list(F.struct("key", "code", "start", "end")).alias("runs"))
-    cut = texts.join(F.broadcast(wanted) if small else wanted, "doc_id") \
+    cut = texts.join(wanted, "doc_id") \
         .withColumn("data", F.col("text").cast("binary")).select("doc_id", "data", F.explode("runs").alias("run")) \
         .select("run.key", "run.code", "doc_id", "run.start", F.substring("data", F.col("run.start") + 1, F.col("run.end") - F.col("run.start")).alias("data"))
 
@@ -218,7 +217,9 @@ def _solve_keys(texts: DataFrame, found: DataFrame, length: int, small: bool, gr
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # a column that needs no cast stays as it is, so that Spark finds the joins' shuffles of it equal
+    kinds, given = {"doc_id": "bigint", "text": "string"}, dict(docs.select("doc_id", "text").dtypes)
+    return docs.select(*[F.col(c) if given[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in kinds.items()])
 
 
 def repeat_groups(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -234,7 +235,7 @@ def repeat_groups(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = _texts(docs).where("doc_id is not null and text is not null")
     found = _repeated_runs(texts, length)
     name = lambda column: F.concat_ws("-", F.hex("key"), column)
-    trees = _solve_keys(texts, found, length, False, True).join(found.select("key", "code", "doc_id", "start"), ["key", "code"], "left") \
+    trees = _solve_keys(texts, found, length, True).join(found.select("key", "code", "doc_id", "start"), ["key", "code"], "left") \
         .select(name(F.col("group")).alias("group"), F.when(F.col("parent").isNotNull(), name(F.col("parent"))).alias("parent"), "length", "doc_id",
                 (F.col("start") + F.col("offset")).alias("start"))
     alike = found.where("copy").select("key", "code").distinct()
@@ -256,12 +257,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = _texts(docs)
     known = texts.where("doc_id is not null and text is not null")
     found = _repeated_runs(known, length)
-    small = found.count() <= BROADCAST_SPANS
-    if not small:  # both joins with the texts then use the same shuffle
-        known = known.repartition("doc_id")
-    spans = found.where("copy").select("doc_id", "start", "end").unionByName(_solve_keys(known, found, length, small, False)) \
+    known = known.repartition("doc_id")  # both joins with the texts use this shuffle
+    spans = found.where("copy").select("doc_id", "start", "end").unionByName(_solve_keys(known, found, length, False)) \
         .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
-    rows = known.join(F.broadcast(spans) if small else spans, "doc_id", "left") \
+    rows = known.join(spans, "doc_id", "left") \
         .unionByName(texts.where("doc_id is null or text is null"), allowMissingColumns=True)
 
     def cut(batches):
