@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.batches import blocks, map_texts
 from feedyard.operators.components import connected_components
-from feedyard.session import shared_root
+from feedyard.session import release_shuffles, shared_root
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 BITMAP_WORDS = 64  # 64-bit words of a bitmap
@@ -214,6 +214,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dic
         .select("cell", "code", F.min("code").over(tile).alias("low"), F.max("code").over(tile).alias("high")) \
         .where("low <> high").select("cell", "code").distinct().checkpoint()
 
+    release_shuffles(docs.sparkSession)  # the cells of all texts are most of what this join ever writes
+
     # only texts in tiles of several sets are looked at again, one for each set
     wanted = tiles.select("code").distinct()
     first = profiles.join(wanted, "code", "left_semi").groupBy("code").agg(F.min("doc_id").alias("doc_id"))
@@ -280,5 +282,8 @@ def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     Rows that repeat a ``doc_id`` are one document and stay or go together;
     rows without a ``doc_id`` stay.
     """
-    spare = similar_groups(docs, width, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    spare = similar_groups(docs, width, percent).where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
+    release_shuffles(docs.sparkSession)
+    if spare.count() <= BROADCAST_ROWS:
+        spare = F.broadcast(spare)
+    return docs.join(spare, "doc_id", "left_anti").select(*[docs[f"`{c}`"] for c in docs.columns])
