@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Bytes of text that a function gets at once, unless one text alone is longer.
 BLOCK_BYTES = 2 << 20
@@ -39,7 +40,7 @@ def map_texts(docs: DataFrame, function: Callable[[list[bytes]], dict], schema:
     keep = {"doc_id": F.col("doc_id")} if keep is None else keep
     rows = docs.select(*[c.alias(n) for n, c in keep.items()], F.col(text).cast("string").alias("text"))
     names = list(keep)
-    carried = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]]
+    result = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(schema).fields])
 
     def run(batches):
         for part, texts in blocks(batches):
@@ -48,4 +49,4 @@ def map_texts(docs: DataFrame, function: Callable[[list[bytes]], dict], schema:
                 a if isinstance(a, (pa.Array, pa.ChunkedArray)) else pa.array(a) for a in made.values()]
             yield pa.RecordBatch.from_arrays(arrays, names=[*names, *made])
 
-    return rows.mapInArrow(run, ", ".join([*carried, schema]))
+    return rows.mapInArrow(run, result)

@@ -21,7 +21,6 @@ from feedyard.llm.batches import blocks, map_texts
 
 CELLS = 1 << 16  # trigram cells of a language
 MOST_LANGUAGES = 1000  # labels that a model may have; more are a mistake in the labels
-LARGEST_SET = 4  # languages that one document is tested for
 ROUNDS = 8  # expectation-maximisation rounds for each set
 
 PREDICTED = "lang_pred string, score double, languages map<string,double>"
@@ -110,7 +109,7 @@ def _mixtures(texts: list[bytes], model: LanguageModel, penalty: float) -> tuple
     full, _ = fitted(np.full((len(there), k), 1 / k, np.float32), ROUNDS)
     order = np.argsort(-full, axis=1)
     value = np.full(len(there), -np.inf)
-    for members in range(1, min(k, LARGEST_SET) + 1):
+    for members in range(1, k + 1):  # one language more, until no text gains by it
         shares = np.zeros_like(full)
         chosen = order[:, :members]
         np.put_along_axis(shares, chosen, np.maximum(np.take_along_axis(full, chosen, 1), 1e-6), 1)
@@ -118,6 +117,8 @@ def _mixtures(texts: list[bytes], model: LanguageModel, penalty: float) -> tuple
         shares, likely = fitted(shares, ROUNDS if members > 1 else 0)
         likely = likely - penalty * (members - 1) * np.log(size[:, 0] + 1)
         better = likely > value
+        if not better.any():
+            break
         value = np.where(better, likely, value)
         best[there[better]] = shares[better]
     return best, words

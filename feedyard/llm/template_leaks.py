@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 WINDOW = 5  # words
 LEAST_LITERAL = 3  # words of a window that must not be placeholders
 LEAST_COVERED = 0.6  # share of an item's words inside matching windows
-MOST_SHIFT = 10  # words by which insertions and deletions may move parts of an item
+MOST_SHIFT = 100  # words by which insertions and deletions may move parts of an item
 BROADCAST_WINDOWS = 2_000_000  # benchmark windows that may travel to every task: below 100 MB
 
 UNITS = ("mm cm m km in inch inches ft feet yard yards mile miles g kg mg lb lbs pound pounds ounce ounces ton tons "
@@ -116,6 +116,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: dict[str, Column] |
     # all of a diagonal is bounded by the item's length
     diagonals = hits.groupBy("key", "item_id", "item_words", "diagonal").agg(
         F.sort_array(F.collect_set("item_at")).alias("starts"),
+        F.sort_array(F.collect_set(F.when(F.col("pairs").isNull(), F.col("item_at")))).alias("alike"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
     step = lambda acc, at: F.struct(
         (acc["n"] + F.least(F.lit(WINDOW), at + WINDOW - acc["end"])).alias("n"), (at + WINDOW).alias("end"))
@@ -124,6 +125,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: dict[str, Column] |
     def one_to_one(pairs: Column) -> Column:
         return (F.size(F.array_distinct(pairs["here"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["there"])) == F.size(pairs))
 
+    # where exchanged words do not map one to one, windows that hold the item's own words still count
+    strict = one_to_one(F.col("pairs"))
+    diagonals = diagonals.select("key", "item_id", "item_words", "diagonal", F.when(strict, F.col("starts")).otherwise(F.col("alike")).alias("starts"),
+                                 F.when(strict, F.col("pairs")).otherwise(F.slice("pairs", 1, 0)).alias("pairs")).where(F.size("starts") > 0)
+
     def unite(acc: Column, other: Column) -> Column:
         # a neighbour joins when the exchanged words still map one to one
         pairs = F.array_union(acc["pairs"], other["pairs"])
@@ -135,7 +141,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: dict[str, Column] |
     near = Window.partitionBy("key", "item_id").orderBy("diagonal").rangeBetween(-MOST_SHIFT, MOST_SHIFT)
     # the neighbours that cover most come first
     ranked = F.sort_array(F.collect_list(F.struct(F.size("starts").alias("n"), part.alias("part"))).over(near), asc=False)
-    united = diagonals.where(one_to_one(F.col("pairs"))).select("key", "item_id", "item_words", part.alias("part"), ranked.alias("near")) \
+    united = diagonals.select("key", "item_id", "item_words", part.alias("part"), ranked.alias("near")) \
         .select("key", "item_id", "item_words", F.when(F.size("near") == 1, F.col("part")).otherwise(
             F.aggregate(F.col("near.part"), F.col("part"), unite)).alias("part")) \
         .select("key", "item_id", "item_words", "part.first_word", F.sort_array("part.starts").alias("starts"), "part.pairs")

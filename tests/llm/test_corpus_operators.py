@@ -6,7 +6,8 @@ import random
 
 import numpy as np
 
-from feedyard.llm import context_model, passage_dedup, shingle_join, template_leaks, training_order
+from feedyard.llm import (context_model, language_mixture, passage_dedup, personal_data, repetition, shingle_join, template_leaks,
+                          training_order)
 
 SCHEMA = "doc_id long, text string"
 
@@ -164,3 +165,34 @@ def test_repeat_groups_list_all_their_places(spark):
     kept = {i: bytes(x for x, gone in zip(t, removed[i]) if not gone) for i, t in docs.items()}
     cut = passage_dedup.remove_repeats(spark.createDataFrame(_made_passages(6), SCHEMA)).where("doc_id is not null").collect()
     assert {r["doc_id"]: bytes(r["kept"]) for r in cut} == kept
+
+
+def test_leaks_with_long_insertions_and_values_that_coincide(spark):
+    item = "Tom has 12 apples and gives 5 apples to Anna before he walks 3 km to school and buys two red pens for his sister."
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    half = len(item.split()) // 2
+    inserted = " ".join([*item.split()[:half], *(f"word{k}" for k in range(50)), *item.split()[half:]])
+    docs = spark.createDataFrame([(1, inserted), (2, item.replace("12", "5")), (3, "Tom has two red pens for school.")], SCHEMA)
+    assert {r["doc_id"] for r in template_leaks.find_leaks(docs, items).collect()} == {1, 2}
+
+
+def test_columns_with_odd_names_stay(spark):
+    long = " ".join(f"w{k}" for k in range(30))
+    docs = spark.createDataFrame([(1, long, 7, "x"), (2, long, None, None)], "doc_id long, text string, `a b.c` int, code string")
+    for step in (repetition.drop_repetitive, personal_data.mask_personal_data, shingle_join.drop_similar):
+        kept = step(docs)
+        assert kept.columns == docs.columns
+        assert [tuple(r) for r in kept.where("doc_id = 1").collect()] == [(1, long, 7, "x")]
+
+
+def test_a_text_in_six_languages_has_six(spark):
+    # made-up languages: each has letters of its own
+    letters = ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+    rng = random.Random(8)
+    text = lambda some, n: " ".join("".join(rng.choices(some, k=5)) for _ in range(n))
+    labelled = spark.createDataFrame([(k, text(some, 3000), f"l{k}") for k, some in enumerate(letters)], SCHEMA + ", lang string")
+    model = language_mixture.learn(labelled)
+    mixed = spark.createDataFrame([(1, " ".join(text(some, 200) for some in letters)), (2, text(letters[3], 50))], SCHEMA)
+    found = {r["doc_id"]: r for r in language_mixture.predict(mixed, model).collect()}
+    assert set(found[1]["languages"]) == {f"l{k}" for k in range(6)} and abs(found[1]["score"] - 1 / 6) < 0.05
+    assert set(found[2]["languages"]) == {"l3"}
