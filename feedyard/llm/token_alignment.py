@@ -89,12 +89,12 @@ class Aligner:
         of_a, of_b = [], []
         words = [t.decode("utf-8") for t in texts]
         for k, (t, text, b) in enumerate(zip(texts, words, self.pieces.encode(words, num_threads=1))):
-            a = self.encode(" " + text) if t else []
-            whole = b" " + t
-            if t and b"".join([self.bytes_a[i] for i in a]) == whole and b"".join([self.bytes_b[i] for i in b]) == whole:
+            # A keeps every byte; B may change characters that its pieces cannot tell
+            if t and b"".join(map(self.bytes_b.__getitem__, b)) == b" " + t:
+                a = self.encode(" " + text)
                 n_a[k], n_b[k] = len(a), len(b)
-                of_a.append(np.array(a, "<u4"))
-                of_b.append(np.array(b, "<u4"))
+                of_a.append(np.frombuffer(array("I", a), "<u4"))
+                of_b.append(np.frombuffer(array("I", b), "<u4"))
         a, b = (np.concatenate([np.zeros(0, "<u4"), *side]) for side in (of_a, of_b))
         start_a, start_b = (np.cumsum(n) - n for n in (self.length_a[a], self.length_b[b]))
         # every text begins with a space, so texts never share a window
@@ -112,9 +112,9 @@ class Aligner:
 
         # windows of each text, then links of each text
         last = np.searchsorted(cut_a[:-1], np.cumsum(n_a)).tolist()
-        groups = [b";".join([self.groups[w] for w in found[x:y]]) for x, y in zip([0, *last], last)]
-        linked = np.concatenate([[0], np.cumsum([self.sizes[w] for w in found])]).astype(np.int64)[[0, *last]]
-        pairs = np.frombuffer(b"".join([self.links[w] for w in found]), np.int64)
+        groups = [b";".join(map(self.groups.__getitem__, found[x:y])) for x, y in zip([0, *last], last)]
+        linked = np.concatenate([[0], np.cumsum(np.array(self.sizes, np.int64)[np.array(found, np.int64)])]).astype(np.int64)[[0, *last]]
+        pairs = np.frombuffer(b"".join(map(self.links.__getitem__, found)), np.int64)
         text = np.repeat(np.arange(len(texts)), np.diff(linked))
         order = np.lexsort((pairs, text))
         pairs, text = pairs[order], text[order]
