@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -63,6 +64,55 @@ def test_model_finds_what_the_patterns_miss():
     assert [text[a:b] for a, b, k in spans if k == "phone"] == ["(545) 555-9193"]
 
 
+def test_segment_chances_equal_all_segmentations():
+    rng, pieces, longest = np.random.default_rng(5), 5, personal_data.LONGEST
+    scores = np.full((1, pieces, longest), -1e9)
+    for last in range(pieces):
+        for first in range(last + 1):
+            scores[0, last, first - last - 1 + longest] = rng.normal()
+    weight = {}
+
+    def extend(done, chosen, total):
+        if done == pieces:
+            weight[chosen] = math.exp(total)
+            return
+        extend(done + 1, chosen, total)
+        for last in range(done, pieces):
+            extend(last + 1, chosen + ((done, last),), total + scores[0, last, done - last - 1 + longest])
+
+    extend(0, (), 0.0)
+    chances, whole = personal_data.segment_chances(scores)
+    assert math.isclose(math.exp(whole[0]), sum(weight.values()))
+    for last in range(pieces):
+        for first in range(last + 1):
+            wanted = sum(w for chosen, w in weight.items() if (first, last) in chosen) / sum(weight.values())
+            assert math.isclose(chances[0, last, first - last - 1 + longest], wanted)
+
+
+def test_span_model_on_made_up_texts_it_has_not_seen():
+    model, rng = personal_data.trained_model(), random.Random(99)
+    right = found = wanted = 0
+    for _ in range(500):
+        text, spans = personal_data.made_up_text(rng)
+        got = {s for pieces in personal_data.stretches(text) for s in model.best(text, pieces)}
+        right, found, wanted = right + len(got & set(spans)), found + len(got), wanted + len(spans)
+    assert right > 0.98 * found and right > 0.98 * wanted
+
+
+def test_number_tables_hold_no_personal_data():
+    rng = random.Random(6)
+    for table in ("12 " * 20_000, " ".join(str(rng.randint(0, 999)) for _ in range(5000))):
+        assert personal_data.find_spans(table, personal_data.trained_model()) == ([], [])
+
+
+def test_masks_of_many_and_of_overlapping_spans(spark):
+    # made-up addresses
+    rows = [(1, "to a@b.example, " * 20_000, "x", 1), (2, None, "x", None), (3, "", None, 0), (4, "jo@10.0.0.1 and more", "x", 20)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", n_chars int")
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in personal_data.mask_personal_data(docs).collect()}
+    assert got == {1: ("to <email>, " * 20_000, 240_000), 2: (None, None), 3: ("", 0), 4: ("<email> and more", 16)}
+
+
 def test_licence_expressions():
     assert licenses.evaluate("MIT OR GPL-2.0-only") == (True, {"mit", "gpl"})
     assert licenses.evaluate("(MIT OR GPL-2.0-only) AND GPL-3.0 WITH Some-exception")[0] is False
