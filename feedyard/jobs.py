@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedyard.feeds import BOOKS, CLIENTS, POSITION_A_COLUMNS, POSITIONS_A, POSITIONS_B, SECURITIES
 from feedyard.functions.rundate import RunDate
 from feedyard.plans import deliveries as D
+from feedyard.plans import inventory as I
 from feedyard.plans import landing as L
 from feedyard.plans import masters as M
 from feedyard.plans import positions as P
@@ -277,6 +278,14 @@ def explain_book_value_changes(spark, tables_dir):
     return V.explain_book_value_changes(_history(spark, tables_dir))
 
 
+def aged_inventory(spark, tables_dir):
+    return I.aged_inventory(_history(spark, tables_dir))
+
+
+def internal_netting_matches(spark, tables_dir):
+    return I.internal_netting_matches(_history(spark, tables_dir))
+
+
 def historical_var_by_book(spark, tables_dir):
     return V.historical_var_by_book(_history(spark, tables_dir))
 

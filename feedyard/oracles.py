@@ -6,7 +6,7 @@ under their own names. The statements live next to the plans they restate.
 
 from __future__ import annotations
 
-from feedyard.plans import deliveries, landing, positions, quotes, reference, ticker_files, valuation
+from feedyard.plans import deliveries, inventory, landing, positions, quotes, reference, ticker_files, valuation
 
 
 def oracle_queries() -> dict[str, str]:
@@ -49,6 +49,8 @@ def oracle_queries() -> dict[str, str]:
         "restated_book_exposure": positions.RESTATED_BOOK_EXPOSURE_SQL,
         "value_unpriced_positions": positions.VALUE_UNPRICED_POSITIONS_SQL,
         "position_limit_breaches": positions.POSITION_LIMIT_BREACHES_SQL,
+        "aged_inventory": inventory.AGED_INVENTORY_SQL,
+        "internal_netting_matches": inventory.INTERNAL_NETTING_MATCHES_SQL,
         "late_deliveries": deliveries.LATE_DELIVERIES_SQL,
         "dedupe_position_lines": deliveries.DEDUPE_POSITION_LINES_SQL,
         "validate_position_lines": deliveries.VALIDATE_POSITION_LINES_SQL,

@@ -15,6 +15,8 @@ import gc
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "feedyard") -> SparkSession:
@@ -76,6 +80,21 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark deletes the shuffle files of DataFrames made in this block as soon as their action has ended.
+
+    For jobs of many large steps that checkpoint each result they use again.
+    A DataFrame made here without a checkpoint would shuffle anew for each action.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files that no DataFrame refers to any more.
 
