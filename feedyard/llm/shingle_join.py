@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.batches import blocks, map_texts
 from feedyard.operators.components import connected_components
-from feedyard.session import release_shuffles, shared_root
+from feedyard.session import brief_shuffles, shared_root
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 BITMAP_WORDS = 64  # 64-bit words of a bitmap
@@ -185,24 +185,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return close.join(full("a"), "a").join(full("b"), "b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dict[str, Column] | None = None) -> DataFrame:
-    """Groups of texts that are linked by similar shingle sets.
-
-    Words are runs of characters other than ASCII white space, A-Z in lower
-    case. Two texts link when their sets of ``width``-word shingles have a
-    Jaccard similarity of at least ``percent`` / 100; a shorter text is one
-    shingle. Returns the kept columns, ``n_shingles`` and ``component_id``, the
-    smallest ``doc_id`` reachable by links. A text that is null or has no word
-    is linked with nothing. Rows with a null ``doc_id`` link too, but never
-    name a group unless no other row can.
-    """
-    shared_root(docs.sparkSession)  # names the folder that checkpoint() writes to
-    keep = keep or {}
-    names = list(keep)
-    profiles = map_texts(docs, lambda texts: _profiles(texts, width), "n_shingles bigint, code bigint",
-                         {"doc_id": F.col("doc_id"), "kept": F.struct(F.lit(0).alias("_"), *[c.alias(n) for n, c in keep.items()])}
-                         ).checkpoint()
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+def _linked_sets(texts: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
+    """(code, label) of all sets with a link; sets of one component have the same label."""
 
     def cells(batches):
         for _, block in blocks(batches):
@@ -214,8 +198,6 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dic
         .select("cell", "code", F.min("code").over(tile).alias("low"), F.max("code").over(tile).alias("high")) \
         .where("low <> high").select("cell", "code").distinct().checkpoint()
 
-    release_shuffles(docs.sparkSession)  # the cells of all texts are most of what this join ever writes
-
     # only texts in tiles of several sets are looked at again, one for each set
     wanted = tiles.select("code").distinct()
     first = profiles.join(wanted, "code", "left_semi").groupBy("code").agg(F.min("doc_id").alias("doc_id"))
@@ -266,7 +248,28 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dic
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     if not rest.isEmpty():
         labels = connected_components(links.unionByName(_similar(rest, sets, percent)))
-    labels = labels.select(F.col("node").alias("code"), "label")
+    return labels.select(F.col("node").alias("code"), "label")
+
+
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, keep: dict[str, Column] | None = None) -> DataFrame:
+    """Groups of texts that are linked by similar shingle sets.
+
+    Words are runs of characters other than ASCII white space, A-Z in lower
+    case. Two texts link when their sets of ``width``-word shingles have a
+    Jaccard similarity of at least ``percent`` / 100; a shorter text is one
+    shingle. Returns the kept columns, ``n_shingles`` and ``component_id``, the
+    smallest ``doc_id`` reachable by links. A text that is null or has no word
+    is linked with nothing. Rows with a null ``doc_id`` link too, but never
+    name a group unless no other row can.
+    """
+    shared_root(docs.sparkSession)  # names the folder that checkpoint() writes to
+    keep = keep or {}
+    names = list(keep)
+    with brief_shuffles(docs.sparkSession):  # the cells of all texts are most of what this join ever writes
+        profiles = map_texts(docs, lambda texts: _profiles(texts, width), "n_shingles bigint, code bigint",
+                             {"doc_id": F.col("doc_id"), "kept": F.struct(F.lit(0).alias("_"), *[c.alias(n) for n, c in keep.items()])}
+                             ).checkpoint()
+        labels = _linked_sets(docs.select("doc_id", F.col("text").cast("string").alias("text")), profiles, width, percent)
 
     # a set without a link is its own group; texts without a word stay alone
     grouped = profiles.join(labels, "code", "left").withColumn("label", F.coalesce("label", "code"))
@@ -282,8 +285,8 @@ def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     Rows that repeat a ``doc_id`` are one document and stay or go together;
     rows without a ``doc_id`` stay.
     """
-    spare = similar_groups(docs, width, percent).where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
-    release_shuffles(docs.sparkSession)
+    with brief_shuffles(docs.sparkSession):
+        spare = similar_groups(docs, width, percent).where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
     if spare.count() <= BROADCAST_ROWS:
         spare = F.broadcast(spare)
     return docs.join(spare, "doc_id", "left_anti").select(*[docs[f"`{c}`"] for c in docs.columns])
