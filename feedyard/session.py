@@ -11,7 +11,6 @@ driver's disk.
 from __future__ import annotations
 
 import datetime as _dt
-import gc
 import os
 import tempfile
 import uuid
@@ -95,16 +94,6 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files that no DataFrame refers to any more.
-
-    It does so when the driver's JVM collects their owners, which can take half
-    an hour. A job of many steps calls this once a large one has been checkpointed.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.java.lang.System.gc()
-
-
 def new_run_id() -> str:
     """A sortable, unique run id: UTC time then a random suffix."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
