@@ -8,18 +8,18 @@ the final state equals it.
 Daily statistics use an explicit event-time watermark: when a group of files
 arrives, lines dated before (latest quote date of all earlier groups - 10
 days) are late. Late lines go to a side table instead of being dropped
-silently, which Spark's built-in watermark cannot do. The watermark state is
-one row per micro-batch, so a replayed batch recomputes exactly the same split.
+silently, which Spark's built-in watermark cannot do. A micro-batch may hold
+many groups. The watermark state is one row per micro-batch, so a replayed batch recomputes exactly the same split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedyard.plans import quotes as Q
-from feedyard.session import join_path
+from feedyard.session import apply_job_conf, join_path, shared_root
 from feedyard.sinks.writes import path_exists
 
 
@@ -59,25 +59,29 @@ def watermark_path(root: str) -> str:
 
 
 def apply_quote_batch(batch: DataFrame, batch_id: int, root: str, delay_days: int = 10) -> None:
-    """Split one group of quote files into accepted and late lines by the watermark."""
+    """Split quote files into accepted and late lines by the watermark.
+
+    A micro-batch holds one or more whole groups of files that arrived at the same
+    moment. Each group meets the watermark of all groups before it.
+    """
     spark = batch.sparkSession
-    rows = Q.quote_history(batch)
+    apply_job_conf(spark)  # a stream turns adaptive execution off: every small step would run and write in 200 tasks
     marks = watermark_path(root)
+    latest = None
     if path_exists(spark, marks):
         earlier = spark.read.parquet(marks).where(F.col("batch_id") < batch_id)
         latest = earlier.agg(F.max("max_date")).collect()[0][0]
-    else:
-        latest = None
-    if latest is None:
-        flagged = rows.withColumn("late", F.lit(False))
-    else:
-        wm = F.date_sub(F.lit(latest), delay_days)
-        flagged = rows.withColumn("late", F.col("quote_date") < wm)
-    flagged = flagged.withColumn("batch_id", F.lit(batch_id))
-    accepted = flagged.where(~F.col("late")).drop("late")
-    late = flagged.where(F.col("late")).drop("late")
-    for df, path in ((accepted, accepted_path(root)), (late, late_path(root))):
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    shared_root(spark)  # names the folder that checkpoint() writes to
+    rows = Q.quote_history(batch, keep=("delivered_at",)).checkpoint()
+    # One row for each moment at which files arrived.
+    before = Window.orderBy("delivered_at").rowsBetween(Window.unboundedPreceding, -1)
+    groups = rows.groupBy("delivered_at").agg(F.max("quote_date").alias("max_date")).select(
+        "delivered_at", F.greatest(F.lit(latest).cast("date"), F.max("max_date").over(before)).alias("seen"))
+    late = F.coalesce(F.col("quote_date") < F.date_sub("seen", delay_days), F.lit(False))
+    flagged = rows.join(F.broadcast(groups), "delivered_at", "left").select(
+        "line_id", "ticker", "quote_date", "price", late.alias("late"), F.lit(batch_id).alias("batch_id"))
+    for df, path in ((flagged.where("not late"), accepted_path(root)), (flagged.where("late"), late_path(root))):
+        (df.drop("late").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))
     (rows.agg(F.max("quote_date").alias("max_date")).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -219,3 +219,12 @@ def test_no_late_quotes_is_an_empty_table(spark, workdir):
     line = "ABC,2018-03-01,,,,,,,,1.5"
     streamed_quotes.apply_quote_batch(lines_df(spark, delivery([line]), drop_feed=True), 0, workdir)
     assert streamed_quotes.late_quotes(spark, workdir).collect() == []
+
+
+def test_groups_of_one_micro_batch_meet_the_watermark_of_earlier_ones(spark, workdir):
+    # made-up quotes: the second file brings a day 20 days before the first file's
+    first = delivery(["ABC,2018-03-21,,,,,,,,1.5"], arrived=dt.datetime(2018, 3, 22), name="a.csv")
+    second = delivery(["ABC,2018-03-01,,,,,,,,2.5", "ABC,2018-03-12,,,,,,,,3.5"], arrived=dt.datetime(2018, 3, 23), name="b.csv")
+    streamed_quotes.apply_quote_batch(lines_df(spark, first, second, drop_feed=True), 0, workdir)
+    assert [r["price"] for r in streamed_quotes.late_quotes(spark, workdir).collect()] == [2.5]
+    assert sorted(r["daily_price"] for r in streamed_quotes.daily_quote_stats(spark, workdir).collect()) == [1.5, 3.5]
