@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -73,3 +74,12 @@ def test_drawdown_peak_and_trough(spark):
     r = T.single_ticker_drawdown(quotes).collect()[0]
     assert (r["peak_date"], r["trough_date"]) == ("2018-03-02", "2018-03-04")
     assert abs(r["max_drawdown"] - 0.5) < 1e-12
+
+
+@pytest.mark.parametrize("daily", [False, True])
+def test_report_folders_are_written_by_several_tasks(spark, workdir, daily):
+    lines = _quotes(spark, [_q(f"T{i}", str(i)) for i in range(40)])
+    folder = Q.write_ticker_average_report(lines, "03/07/2018", f"{workdir}/run=", daily=daily)
+    files = [name for _, _, names in os.walk(folder) for name in names if name.startswith("part-")]
+    assert len(files) == 40
+    assert len({name.split("-")[1] for name in files}) > 1
