@@ -7,6 +7,7 @@ import random
 
 from feedyard.plans import inventory as I
 from feedyard.plans import positions as P
+from feedyard.plans.valuation import readable_rows
 from helpers import delivery, lines_df
 
 
@@ -68,3 +69,21 @@ def test_matches_equal_two_queues(spark):
 def test_no_positions_give_no_rows(spark):
     empty = _history(spark, {dt.date(2018, 3, 1): {("B", "I"): 1}}).limit(0)
     assert I.aged_inventory(empty).collect() == I.internal_netting_matches(empty).collect() == []
+
+
+def test_choosing_readable_lines_does_not_split_them(spark):
+    history = _history(spark, {dt.date(2018, 3, 1): {("B", "I"): 1}})
+    plan = readable_rows(history).select("line_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan
+
+
+def test_a_line_is_readable_when_all_its_numbers_are(spark):
+    good = _line("B", "I", "-12").split(",")
+    cases = [(good, True), (good + [""], True)]
+    for place in (5, 6, 11, 20, 21, 22):
+        cases += [(good[:place] + [text] + good[place + 1:], ok) for text, ok in (("", False), ("1.5", False), ("+7", True), ("x", False))]
+    for place in (7, 8, 9, 10, 12, 13, 17, 26):
+        cases += [(good[:place] + [text] + good[place + 1:], ok) for text, ok in (("", True), ("-1.5", True), (".5", False), ("1e3", False))]
+    rows = P.position_history(lines_df(spark, delivery([",".join(fields) for fields, _ in cases])))
+    found = {r["line"] for r in readable_rows(rows).collect()}
+    assert found == {",".join(fields) for fields, ok in cases if ok}
