@@ -68,7 +68,7 @@ def test_landing_records_input_lines_per_day(spark, data_dir, workdir):
     tables_dir = os.path.join(data_dir, "sf0.001")
     lines = read_table(spark, tables_dir, "position_lines")
     L.land_feed_days(spark, lines, POSITIONS_B, workdir)
-    L.record_landed_days(spark, workdir, POSITIONS_B, "landing_positions_b")
+    L.record_landed_days(spark, L.feed_lines(lines, POSITIONS_B), workdir, POSITIONS_B, "landing_positions_b")
     log = {r["run_date"]: r["input_lines"] for r in L.read_run_log(spark, workdir).collect()}
     per_day = {r[0]: r[1] for r in latest_lines(lines.where("feed = 'B'")).groupBy("business_date").count().collect()}
     assert log == per_day
