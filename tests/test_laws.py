@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import delivery, lines_df
@@ -40,6 +41,24 @@ def test_late_older_version_does_not_replace_newer(spark, workdir):
     assert identifiers == {"firm_identifier", "new"}
 
 
+def test_each_file_is_landed_once_however_many_senders_share_a_day(spark, workdir, monkeypatch):
+    files = [delivery([HEADER_A, _line(f"{i}")], sender=f"S{i}", arrived=dt.datetime(2018, 3, 7, 10 + i)) for i in range(5)]
+    files.append(delivery([HEADER_A, _line("new"), _line("new2")], sender="S0", version=2, arrived=dt.datetime(2018, 3, 8, 9)))
+    landed, land = [], L.land_lines
+    monkeypatch.setattr(L, "land_lines", lambda *args, **kw: landed.append(land(*args, **kw).input_lines))
+    out = L.reland_in_arrival_order(spark, lines_df(spark, *files), workdir).collect()
+    assert [(r["version"], r["rows"]) for r in out] == [(2, 11)]
+    assert sum(landed) == sum(map(len, files))
+
+
+def test_a_table_landed_by_whole_days_is_not_mixed_with_senders(spark, workdir):
+    lines = lines_df(spark, delivery([HEADER_A, _line("1")]))
+    L.land_lines(spark, lines, POSITIONS_A, workdir)
+    with pytest.raises(L.LoadError):
+        L.land_lines(spark, lines, POSITIONS_A, workdir, by_sender=True)
+    assert L.read_landing(spark, workdir, POSITIONS_A).count() == 2
+
+
 def test_landed_rows_equal_input_lines(spark, data_dir):
     tables_dir = os.path.join(data_dir, "sf0.001")
     landed = jobs.land_positions_a(spark, tables_dir).count()
