@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import delivery, lines_df
 from feedyard import jobs
@@ -215,6 +216,21 @@ def test_a_file_with_a_short_line_leaves_the_streamed_day_as_it_was(spark, workd
     assert [(r["version"], r["short_lines"]) for r in streamed.rejected_files(spark, workdir).collect()] == [(2, 1)]
 
 
+def test_a_streamed_file_leaves_other_senders_of_its_day_in_place(spark, workdir):
+    def landed_files(sender):
+        rows = L.read_landing(spark, workdir, POSITIONS_A).where(F.col("firm_identifier") == sender)
+        return {r[0] for r in rows.select(F.input_file_name()).collect()}
+
+    first = [delivery([HEADER_A, position_line(s)], day=D07, sender=s) for s in ("S1", "S2")]
+    streamed.apply_position_batch(lines_df(spark, *first), workdir, with_exposure=True, batch_id=0)
+    before = landed_files("S1")
+    assert sum(r["positions"] for r in streamed.streamed_book_exposure(spark, workdir).collect()) == 2
+    # made up: a correction that withdraws all positions of its sender
+    streamed.apply_position_batch(lines_df(spark, delivery([HEADER_A], day=D07, sender="S2", version=2)), workdir, with_exposure=True, batch_id=1)
+    assert before and landed_files("S1") == before and not landed_files("S2")
+    assert sum(r["positions"] for r in streamed.streamed_book_exposure(spark, workdir).collect()) == 1
+
+
 def test_no_late_quotes_is_an_empty_table(spark, workdir):
     line = "ABC,2018-03-01,,,,,,,,1.5"
     streamed_quotes.apply_quote_batch(lines_df(spark, delivery([line]), drop_feed=True), 0, workdir)
